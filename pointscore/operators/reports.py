@@ -203,7 +203,8 @@ def spearman(scored: DataFrame, x: str = "age", y: str = "risk_score") -> DataFr
     )
     rho = F.when((F.col("n") >= 3) & (F.col("sxx") > 0) & (F.col("syy") > 0),
                  F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
-    rho = F.least(F.greatest(rho, F.lit(-1.0)), F.lit(1.0))
+    # Clamp rounding overshoot; greatest/least skip NULLs, so leave an undefined rho NULL.
+    rho = F.when(rho.isNotNull(), F.least(F.greatest(rho, F.lit(-1.0)), F.lit(1.0)))
     out = agg.select(F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), rho.alias("rho"))
     dof = (F.col("n") - F.lit(2)).cast("double")
     t = F.col("rho") * F.sqrt(dof / (F.lit(1.0) - F.col("rho") * F.col("rho")))

@@ -260,8 +260,9 @@ def coefficient_points(coefs: DataFrame, lo: int = preset.POINTS_MIN, hi: int =
     table only (one row per feature).
     """
     m = F.min(F.when(F.col("Coef") != 0, F.abs(F.col("Coef")))).over(Window.partitionBy())
-    pts = F.least(F.greatest(F.rint(F.col("Coef") / m), F.lit(float(lo))), F.lit(float(hi)))
-    return coefs.select("Feature", "Coef", F.coalesce(pts, F.lit(0.0)).cast("int").alias("Points"))
+    clipped = F.least(F.greatest(F.rint(F.col("Coef") / m), F.lit(float(lo))), F.lit(float(hi)))
+    pts = F.when(m.isNull() | F.col("Coef").isNull(), F.lit(0.0)).otherwise(clipped)
+    return coefs.select("Feature", "Coef", pts.cast("int").alias("Points"))
 
 
 def label_features(coefs: DataFrame, labels: Mapping[str, str] = preset.FEATURE_LABELS) -> DataFrame:
