@@ -247,3 +247,52 @@ def percent_text(col: Column) -> Column:
 def signed_text(col: Column, digits: int) -> Column:
     r = round_half_even(col, digits)
     return F.concat(F.when(r >= 0, F.lit("+")).otherwise(F.lit("")), F.format_string(f"%.{digits}f", r))
+
+
+def tier_drift_by_year(scored: DataFrame, tiers: Sequence[str], label: str = "MDR",
+                       year: str = "year") -> DataFrame:
+    """Per sample year and tier: n, share of that year's isolates and outcome %.
+
+    One grouped aggregate by year (map-side combined, so a hot year is one
+    partial row per task) carries every tier's conditional counts; the row is
+    then unfolded per tier, so each tier appears for each observed year (n 0,
+    NULL rate when empty). Isolates without a year form the NULL year.
+    """
+    y = F.col(label).cast("double")
+    per_year = scored.groupBy(F.col(year).alias("year")).agg(
+        F.count(F.lit(1)).alias("_total"),
+        *_tier_aggs(tiers, "risk_tier", {
+            "n": lambda at: F.count_if(at),
+            "r": lambda at: F.avg(F.when(at, y)) * F.lit(100.0),
+        }),
+    )
+    return per_year.select("year", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_pos"), F.lit(t).alias("risk_tier"), F.col(f"_n{i}").alias("n"),
+                 F.try_divide(F.col(f"_n{i}") * F.lit(100.0), F.col("_total").cast("double")).alias("share_pct"),
+                 F.col(f"_r{i}").alias("mdr_pct"))
+        for i, t in enumerate(tiers)
+    ]))).orderBy(F.asc_nulls_last("year"), "_pos").drop("_pos")
+
+
+def calibration_by_tier(cells: DataFrame, card: Scorecard, weight: str = "n", label: str = "MDR",
+                        score: str = "risk_score", prob: str = "prob") -> DataFrame:
+    """Per tier of a card: n, mean predicted probability, observed rate and their gap.
+
+    ``cells`` holds out-of-fold probabilities per (score, label) cell with a copy
+    count; one global aggregate of conditional weighted sums gives every tier.
+    """
+    w, y, p = F.col(weight).cast("double"), F.col(label).cast("double"), F.col(prob)
+    tiers = card.tier_names
+    row = cells.withColumn("_tier", card.tier_expr(F.col(score))).agg(*_tier_aggs(tiers, "_tier", {
+        "n": lambda at: F.coalesce(F.sum(F.when(at, w)), F.lit(0.0)),
+        "p": lambda at: F.sum(F.when(at, w * p)),
+        "y": lambda at: F.sum(F.when(at, w * y)),
+    }))
+    mean_p = [F.try_divide(F.col(f"_p{i}"), F.col(f"_n{i}")) for i in range(len(tiers))]
+    rate = [F.try_divide(F.col(f"_y{i}"), F.col(f"_n{i}")) for i in range(len(tiers))]
+    return _unfold(row, [
+        F.struct(F.lit(t).alias("risk_tier"), F.col(f"_n{i}").cast("bigint").alias("n"),
+                 mean_p[i].alias("mean_predicted"), rate[i].alias("observed_rate"),
+                 (mean_p[i] - rate[i]).alias("gap"))
+        for i, t in enumerate(tiers)
+    ])

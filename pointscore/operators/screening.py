@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pointscore import preset
 from pointscore.functions.numeric import chi_square_1df_upper_tail, round_half_even
+from pointscore.operators.features import top_level_values
 
 # (report text, column, levels in report order) of the screened variables.
 SCREENED = (
@@ -175,3 +176,16 @@ def prevalence(df: DataFrame, label: str = "MDR") -> DataFrame:
         F.coalesce(F.sum(F.col(label)), F.lit(0)).cast("bigint").alias("positives"),
         (F.avg(F.col(label).cast("double")) * F.lit(100.0)).alias("mdr_pct"),
     )
+
+
+def species_screen(df: DataFrame, label: str = "MDR", col: str = "mo", k: int = preset.TOP_SPECIES,
+                   variable: str = "Species") -> DataFrame:
+    """The screening table for the k most frequent species codes, each versus the rest.
+
+    Only the k codes reach the driver; the counts come from the same single
+    global aggregate as the other screens, so a hot species costs nothing extra.
+    Rows are in frequency order, with odds ratios.
+    """
+    screened = ((variable, col, tuple(top_level_values(df, col, k))),)
+    cells = contingency_cells(df, label, screened)
+    return risk_factor_report(cells, with_odds_ratio=(variable,), screened=screened)

@@ -160,6 +160,11 @@ def chi_square_yates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return screening.chi_square_yates(contingency_cells(spark, tables_dir))
 
 
+def screening_by_species(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each of the most frequent species versus the rest: size, rate, odds ratio and p."""
+    return screening.species_screen(labelled(spark, tables_dir))
+
+
 def risk_factor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The screening table, also written as one ordered CSV."""
     report = screening.risk_factor_report(contingency_cells(spark, tables_dir))
@@ -268,6 +273,12 @@ def score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.score_histogram(scored, c.tier_names)
 
 
+def tier_drift_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a saved card still separates risk in later years: tier shares and rates per year."""
+    scored, c = scored_with_card(spark, tables_dir)
+    return reports.tier_drift_by_year(scored, c.tier_names)
+
+
 def tier_share_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored, c = scored_with_card(spark, tables_dir, with_label=False)
     return reports.tier_share_crosstab(scored, c.tier_names)
@@ -349,6 +360,14 @@ def calibration_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.calibration_curve(sv.cells, weight="n")
 
 
+def card_calibration_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tier of a saved card: mean out-of-fold predicted probability beside the observed rate."""
+    scored, c = scored_with_card(spark, tables_dir)
+    cells = wf.fold_input_cells(scored, fx.matrix_spec(scored), preset.FOLDS, preset.FOLD_SEED,
+                                shuffle_partitions(spark))
+    return reports.calibration_by_tier(wf.validate_score_model(cells).cells, c)
+
+
 def _forest(spark: SparkSession, tables_dir: str):
     lab = labelled(spark, tables_dir)
     scored = lab.withColumn("risk_score", F.lit(0))
