@@ -131,7 +131,7 @@ def score_histogram(scored: DataFrame, tiers: Sequence[str], bins: int = preset.
 
 
 def tier_share_crosstab(scored: DataFrame, tiers: Sequence[str], row_col: str = "ward") -> DataFrame:
-    """Per observed (non-NULL) ward and tier: percentage of the ward's rows."""
+    """Per observed (non-NULL) row level (ward by default) and tier: percentage of the level's rows."""
     per = scored.where(F.col(row_col).isNotNull()).groupBy(row_col).agg(
         F.count(F.lit(1)).alias("_total"),
         *[F.count_if(F.col("risk_tier") == F.lit(t)).alias(f"_n{i}") for i, t in enumerate(tiers)],

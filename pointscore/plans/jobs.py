@@ -273,6 +273,12 @@ def score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.score_histogram(scored, c.tier_names)
 
 
+def species_tier_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which organisms fill each tier: per species group, the percentage of its isolates per tier."""
+    scored, c = scored_with_card(spark, tables_dir, with_label=False)
+    return reports.tier_share_crosstab(fx.lump_rare_levels(scored), c.tier_names, row_col="sp_grp")
+
+
 def tier_drift_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether a saved card still separates risk in later years: tier shares and rates per year."""
     scored, c = scored_with_card(spark, tables_dir)
