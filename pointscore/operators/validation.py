@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pointscore import preset
 from pointscore.operators.ranking import ordered_running_totals
 from pointscore.operators.scorecard import fit_weighted_logistic
-from pointscore.session import shuffle_partitions
+from pointscore.session import shuffle_partitions, task_memory_budget_mb
 
 COPY_CHUNK = 100_000
 
@@ -222,20 +222,25 @@ def forest_class_weights(train: DataFrame, label: str = "MDR") -> Column:
 
 def fit_forests(cells: DataFrame, feature_cols: Sequence[str], k: int = preset.FOLDS, label: str = "MDR",
                 trees: int = preset.FOREST_TREES, max_depth: int = 12, max_bins: int = 128,
-                seed: int = preset.FOREST_SEED, parallel: int | None = None) -> DataFrame:
+                seed: int = preset.FOREST_SEED, parallel: int | None = None,
+                max_memory_mb: int | None = None) -> DataFrame:
     """Out-of-fold forest probabilities per (fold, inputs) cell.
 
     ``cells`` holds (fold, feature columns, label, n). For each fold, a forest is
     trained on the other folds' cells, weighted by count x balanced class weight
     of that training set (Gini, bootstrap, sqrt features per split), and scores
     the fold's own cells. The k fits run as concurrent Spark jobs. Returns the
-    cells with ``prob``.
+    cells with ``prob``. ``max_memory_mb`` bounds the node statistics one task
+    aggregates per pass (default: half the heap per core, see
+    ``task_memory_budget_mb``); a larger budget splits more nodes per pass over
+    the data without changing the trees.
     """
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
     assembler = VectorAssembler(inputCols=list(feature_cols), outputCol="_x", handleInvalid="keep")
+    max_memory_mb = max_memory_mb or task_memory_budget_mb(cells.sparkSession)
 
     def one(f: int):
         train = (
@@ -249,7 +254,7 @@ def fit_forests(cells: DataFrame, feature_cols: Sequence[str], k: int = preset.F
             rf = RandomForestClassifier(
                 featuresCol="_x", labelCol=label, weightCol="_w", numTrees=trees, impurity="gini",
                 featureSubsetStrategy="sqrt", bootstrap=True, maxDepth=max_depth, maxBins=max_bins,
-                seed=seed + f, minInstancesPerNode=1, cacheNodeIds=True, maxMemoryInMB=512,
+                seed=seed + f, minInstancesPerNode=1, cacheNodeIds=True, maxMemoryInMB=max_memory_mb,
             )
             return rf.fit(data)
         finally:

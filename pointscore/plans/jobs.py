@@ -19,7 +19,7 @@ from pointscore.operators import reports, screening, validation
 from pointscore.operators import scorecard as sc
 from pointscore.operators.target import merge_into_target, read_target
 from pointscore.plans import workflow as wf
-from pointscore.session import run_folder, shuffle_partitions
+from pointscore.session import reliable_checkpoint, run_folder, shuffle_partitions
 from pointscore.sources import tables
 from pointscore.sources.sinks import write_parquet, write_report_csv, write_rows_csv
 from pointscore.streaming.feed_scoring import run_feed_scoring
@@ -36,7 +36,15 @@ def classes(spark: SparkSession, tables_dir: str) -> dict:
 
 
 def labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wf.labelled(isolates(spark, tables_dir), classes(spark, tables_dir))
+    """Labelled isolates without the test-result columns, which nothing after labelling reads."""
+    raw = isolates(spark, tables_dir)
+    return wf.labelled(raw, classes(spark, tables_dir)).drop(*fx.result_columns(raw))
+
+
+def labelled_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``labelled`` written once to the shared checkpoint folder, for jobs that pass over it
+    several times: later passes read the narrow labelled rows instead of parsing the extract again."""
+    return reliable_checkpoint(spark, labelled(spark, tables_dir))
 
 
 def card(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> sc.Scorecard:
@@ -44,9 +52,13 @@ def card(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> sc
 
 
 def scored_with_card(spark: SparkSession, tables_dir: str, card_id: int | None = None,
-                     with_label: bool = True) -> tuple[DataFrame, sc.Scorecard]:
+                     with_label: bool = True, once: bool = False) -> tuple[DataFrame, sc.Scorecard]:
+    """Isolates scored with a saved card; ``once`` checkpoints the labelled rows first."""
     c = card(spark, tables_dir, card_id)
-    base = labelled(spark, tables_dir) if with_label else fx.parse_date_year(isolates(spark, tables_dir))
+    if with_label:
+        base = labelled_once(spark, tables_dir) if once else labelled(spark, tables_dir)
+    else:
+        base = fx.parse_date_year(isolates(spark, tables_dir))
     return sc.score_with_card(base, c), c
 
 
@@ -166,8 +178,8 @@ def screening_by_species(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def risk_factor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The screening table, also written as one ordered CSV."""
-    report = screening.risk_factor_report(contingency_cells(spark, tables_dir))
+    """The screening table, also written as one ordered CSV (computed once, then checkpointed)."""
+    report = reliable_checkpoint(spark, screening.risk_factor_report(contingency_cells(spark, tables_dir)))
     write_report_csv(report, run_folder(spark, "univariate_analysis"))
     return report
 
@@ -209,7 +221,7 @@ def zero_based_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the card; write coefficients, scored rows, tier summary and the card bundle."""
-    lab = labelled(spark, tables_dir)
+    lab = labelled_once(spark, tables_dir)
     fit = sc.fit_scorecard(fx.indicator_features(lab))
     out = run_folder(spark, "fit_scorecard")
     table = fit.coefficient_table(spark)
@@ -345,7 +357,7 @@ def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _score_validation(spark: SparkSession, tables_dir: str):
-    scored, _ = scored_with_card(spark, tables_dir)
+    scored, _ = scored_with_card(spark, tables_dir, once=True)
     spec = fx.matrix_spec(scored)
     cells = wf.fold_input_cells(scored, spec, preset.FOLDS, preset.FOLD_SEED, shuffle_partitions(spark))
     return scored, spec, cells, wf.validate_score_model(cells)
@@ -368,14 +380,14 @@ def calibration_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def card_calibration_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tier of a saved card: mean out-of-fold predicted probability beside the observed rate."""
-    scored, c = scored_with_card(spark, tables_dir)
+    scored, c = scored_with_card(spark, tables_dir, once=True)
     cells = wf.fold_input_cells(scored, fx.matrix_spec(scored), preset.FOLDS, preset.FOLD_SEED,
                                 shuffle_partitions(spark))
     return reports.calibration_by_tier(wf.validate_score_model(cells).cells, c)
 
 
 def _forest(spark: SparkSession, tables_dir: str):
-    lab = labelled(spark, tables_dir)
+    lab = labelled_once(spark, tables_dir)
     scored = lab.withColumn("risk_score", F.lit(0))
     spec = fx.matrix_spec(scored)
     cells = wf.fold_input_cells(scored, spec, preset.FOLDS, preset.FOLD_SEED, shuffle_partitions(spark))
@@ -399,7 +411,7 @@ def forest_roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score model vs forest on shared folds; also writes both models' ROC and calibration tables."""
-    scored, _ = scored_with_card(spark, tables_dir)
+    scored, _ = scored_with_card(spark, tables_dir, once=True)
     result = wf.validate(scored)
     out = run_folder(spark, "validation")
     buckets = shuffle_partitions(spark)
@@ -411,13 +423,13 @@ def validate_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored, c = scored_with_card(spark, tables_dir)
+    scored, c = scored_with_card(spark, tables_dir, once=True)
     return wf.validation_summary(scored, c, wf.validate(scored))
 
 
 def save_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit, validate, save the bundle with its true offset, and return it as read back."""
-    lab = labelled(spark, tables_dir)
+    lab = labelled_once(spark, tables_dir)
     fit = sc.fit_scorecard(fx.indicator_features(lab))
     result = wf.validate(sc.score_with_card(lab, fit.card))
     bundle = sc.with_validation(fit.card, result.auc_score, result.auc_forest)

@@ -58,3 +58,31 @@ def reliable_checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def _size_mb(text: str) -> float:
+    """A JVM memory setting such as '16g' or '512m' in megabytes."""
+    text = text.strip().lower()
+    units = {"k": 1 / 1024, "m": 1.0, "g": 1024.0, "t": 1024.0 * 1024.0}
+    if text and text[-1] == "b":
+        text = text[:-1]
+    if text and text[-1] in units:
+        return float(text[:-1]) * units[text[-1]]
+    return float(text) / (1024.0 * 1024.0)
+
+
+def task_memory_budget_mb(spark: SparkSession, share: float = 0.5, lo: int = 256, hi: int = 2048) -> int:
+    """A per-task working-memory budget: ``share`` of an executor's heap per core, clamped.
+
+    In local mode the driver's heap is shared by all cores; on a cluster each
+    executor's heap by its cores. Used for per-task buffers that Spark's memory
+    manager does not track, such as tree-node statistics.
+    """
+    conf = spark.sparkContext.getConf()
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        heap, cores = conf.get("spark.driver.memory", "1g"), sc.defaultParallelism
+    else:
+        heap, cores = conf.get("spark.executor.memory", "1g"), int(conf.get("spark.executor.cores", "1"))
+    per_core = _size_mb(heap) / max(1, cores)
+    return int(min(hi, max(lo, per_core * share)))
