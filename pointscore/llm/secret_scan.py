@@ -65,6 +65,19 @@ def find_secrets(spark: SparkSession, docs: DataFrame, ledger_path: str | None =
     return blobs.join(hits, "blob", "left").select("doc_id", "blob", F.coalesce("spans", none).alias("spans"))
 
 
+def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
+    """The text with every span replaced by ``mark``; overlapping spans become one."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+
+    def cut(state: Column, span: Column) -> Column:
+        before = F.concat(state["text"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(mark))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
+                        F.when(span["start"] >= state["at"], before).otherwise(state["text"]).alias("text"))
+
+    whole = F.aggregate(spans, start, cut, lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, whole).otherwise(text)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     at = spark._jvm.org.apache.hadoop.fs.Path(path)
     return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)

@@ -6,20 +6,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+BEFORE = 24
+
+
 def match_spans(text: Column, pattern: str, kind: str) -> Column:
-    """array<struct<kind, start, end, value>> of the non-overlapping matches, leftmost first.
+    """array<struct<kind, start, end, value, before>> of the non-overlapping matches, leftmost first.
 
-    Positions count code points; the end is exclusive. A match starts where the text before it
+    Positions count code points; the end is exclusive. ``before`` holds up to BEFORE characters
+    in front of the match. A match starts where the text before it
     ends, and the texts between matches come from splitting by the same pattern.
     """
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
-    none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
+    none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string,before:string>>")
 
     def place(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["value"].alias("value"))
+        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["value"].alias("value"),
+                        F.right(pair["gap"], F.lit(BEFORE)).alias("before"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     pairs = F.zip_with(F.slice(between, F.lit(1), F.size(values)), values, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))

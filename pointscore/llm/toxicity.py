@@ -173,6 +173,17 @@ def score_toxicity(docs: DataFrame, model: WordModel) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
+def without_toxic(docs: DataFrame, model: WordModel) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores below THRESHOLD."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = docs.columns.index("text")
+        for b in batches:
+            yield b.filter(pa.array([model.score(word_counts(t.as_py() or "")) < THRESHOLD for t in b.column(at)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled two thirds."""
     docs = read_table(spark, tables_dir, "documents")
