@@ -4,7 +4,7 @@ A word scores its relative frequency after the word before it, or, where that pa
 twice, 0.4 times its overall frequency. Documents are exploded into word pairs, and pairs are dealt by
 a hash of the pair. One task thus holds every occurrence of its pairs: it counts them, joins the counts
 to the occurrences and adds up what its pairs contribute to each document; a last sum per document
-completes the score. Occurrences travel packed, a task's documents with the same text as one.
+completes the score. Pairs and sums travel packed by chunks of documents, in which equal texts are one.
 
 The model knows the VOCABULARY most frequent words of the corpus; all other words count as one unknown
 word. That table is the only thing sent to all tasks, a few megabytes at any corpus size.
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -78,64 +79,79 @@ def word_table(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
 def score_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """doc_id, n_words, log_score (the sum over its words) and mean_log_score for every document.
 
-    A null, empty or blank text has no words, a log_score of 0 and no mean. Rows that repeat an id
-    are scored as one document whose words are all of theirs. Other columns are not read.
+    A null, empty or blank text has no words, a log_score of 0 and no mean. Repeated rows get
+    one result each. Columns other than doc_id and text are not read.
     """
     words, counts, total = word_table(docs)
     unknown = max(1, total - int(counts[words != START].sum()))
     parts = shuffle_partitions(spark)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, chunk in _chunks(batches):
-            sizes = np.array([len(w) for w in chunk])
+        for k, (ids, chunk) in enumerate(_chunks(batches)):
+            name = (TaskContext.get().partitionId() << 32) + k
+            sizes, copies = np.array([len(w) for w in chunk]), np.array([len(i) for i in ids], "<u4")
+            yield _packed(name % parts, name, ids=[i for d in ids for i in d], first=copies, second=np.maximum(sizes, 1) - 1)
             flat = np.concatenate(chunk)
-            at = np.minimum(np.searchsorted(words, flat), max(0, len(words) - 1))
-            number = np.where(words[at] == flat, at + 1, 0).astype(np.uint64) if len(words) else flat
-            owner = np.repeat(np.arange(len(chunk)), sizes)
+            if not len(flat):
+                continue
+            at = np.minimum(np.searchsorted(words, flat), len(words) - 1)
+            number = np.where(words[at] == flat, at + 1, 0).astype(np.uint64)
             inside = flat[1:] != START
             pair = ((number[:-1] << np.uint64(32)) | number[1:])[inside]
-            owner = owner[1:][inside].astype(np.uint32)
+            owner = np.repeat(np.arange(len(chunk)), sizes)[1:][inside]
             part = ((pair * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(parts)
             order = np.lexsort((pair, part))
-            pair, owner, part = pair[order], owner[order], part[order]
-            bounds = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-            for p in range(parts):
-                own, refs = np.unique(owner[bounds[p]:bounds[p + 1]], return_inverse=True)
-                some = pair[bounds[p]:bounds[p + 1]]
-                if len(some):
-                    yield pa.RecordBatch.from_pydict({
-                        "part": pa.array([p], pa.int32()), "first": [np.diff(some >> np.uint64(32), prepend=np.uint64(0)).astype("<u4").tobytes()],
-                        "second": [some.astype("<u4").tobytes()], "owner": [refs.astype("<u4").tobytes()],
-                        "doc_ids": pa.array([[ids[k] for k in own]], pa.list_(pa.list_(pa.int64())))})
+            pair, owner, bounds = pair[order], owner[order], np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+            for p in np.flatnonzero(np.diff(bounds)):
+                some, own = pair[bounds[p]:bounds[p + 1]], owner[bounds[p]:bounds[p + 1]]
+                yield _packed(int(p), name, first=np.diff(some >> np.uint64(32), prepend=np.uint64(0)), second=some, owner=own, copies=copies[own])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [r for b in batches for r in b.to_pylist()]
+        rows = []
+        for r in (r for b in batches for r in b.to_pylist()):
+            if r["ids"] is None:
+                rows.append(r)
+            else:
+                yield pa.RecordBatch.from_pylist([{"chunk": r["chunk"], "ids": r["ids"], "first": r["first"], "second": r["second"]}], sums)
         if not rows:
             return
-        read = lambda r, c: np.frombuffer(r[c], "<u4").astype(np.uint64)
-        pair = np.concatenate([(np.cumsum(read(r, "first"), dtype=np.uint64) << np.uint64(32)) | read(r, "second") for r in rows])
-        copies = np.concatenate([np.array([len(d) for d in r["doc_ids"]])[read(r, "owner").astype(np.int64)] for r in rows])
-        found, where = np.unique(pair, return_inverse=True)
-        seen = np.bincount(where, copies, len(found))
+        read = lambda c: np.concatenate([np.frombuffer(r[c], "<u4") for r in rows])
+        before = np.concatenate([np.cumsum(np.frombuffer(r["first"], "<u4"), dtype=np.uint64) for r in rows])
+        found, where = np.unique((before << np.uint64(32)) | read("second"), return_inverse=True)
+        seen = np.bincount(where, read("copies"), len(found))
         table = np.append(unknown, counts).astype(float)
         before, word = table[(found >> np.uint64(32)).astype(np.int64)], table[(found & np.uint64(0xFFFFFFFF)).astype(np.int64)]
         value = np.where(seen >= LEAST_COUNT, np.log(seen / before), np.log(BACKOFF * word / max(1, total)))[where]
         start = 0
         for r in rows:
-            owner = read(r, "owner").astype(np.int64)
-            sums, n = np.bincount(owner, value[start:start + len(owner)]), np.bincount(owner)
-            start += len(owner)
-            repeat = [len(d) for d in r["doc_ids"]]
-            yield pa.RecordBatch.from_pydict({"doc_id": pa.array([i for d in r["doc_ids"] for i in d], pa.int64()),
-                                              "n_words": np.repeat(n, repeat), "log_score": np.repeat(sums, repeat)})
-
-    packed = texts(docs).mapInArrow(explode, "part int, first binary, second binary, owner binary, doc_ids array<array<long>>")
-    scored = packed.repartitionById(parts, F.col("part")).mapInArrow(score, "doc_id long, n_words long, log_score double")
-    everyone = texts(docs).select("doc_id", F.lit(0).cast("long").alias("n_words"), F.lit(0.0).alias("log_score"))
-    return scored.unionByName(everyone).groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score")).withColumn(
+            own, at = np.unique(np.frombuffer(r["owner"], "<u4"), return_inverse=True)
+            part = np.bincount(at, value[start:start + len(at)])
+            start += len(at)
+            yield pa.RecordBatch.from_pylist([{"chunk": r["chunk"], "first": own.tobytes(), "second": part.tobytes()}], sums)
+
+    def add(rows: pa.Table) -> pa.Table:
+        home = next(r for r in rows.to_pylist() if r["ids"] is not None)
+        copies, n_words = np.frombuffer(home["first"], "<u4"), np.frombuffer(home["second"], "<u4")
+        total_log = np.zeros(len(copies))
+        for r in rows.to_pylist():
+            if r["ids"] is None:
+                total_log[np.frombuffer(r["first"], "<u4")] += np.frombuffer(r["second"], np.float64)
+        return pa.table({"doc_id": pa.array(home["ids"], pa.int64()), "n_words": pa.array(np.repeat(n_words, copies), pa.int64()),
+                         "log_score": np.repeat(total_log, copies)})
+
+    sums = pa.schema({"chunk": pa.int64(), "ids": pa.list_(pa.int64()), "first": pa.binary(), "second": pa.binary()})
+    packed = texts(docs).mapInArrow(explode, "part int, chunk long, ids array<long>, first binary, second binary, owner binary, copies binary")
+    scored = packed.repartitionById(parts, F.col("part")).mapInArrow(score, "chunk long, ids array<long>, first binary, second binary")
+    return scored.groupBy("chunk").applyInArrow(add, "doc_id long, n_words long, log_score double").withColumn(
         "mean_log_score", F.col("log_score") / F.nullif("n_words", F.lit(0)))
 
 
+def _packed(part: int, chunk: int, ids: list[int] | None = None, **numbers: np.ndarray) -> pa.RecordBatch:
+    """One row whose number columns are packed as 32-bit integers."""
+    layout = pa.schema({"part": pa.int32(), "chunk": pa.int64(), "ids": pa.list_(pa.int64()), **dict.fromkeys(("first", "second", "owner", "copies"), pa.binary())})
+    return pa.RecordBatch.from_pylist([{"part": part, "chunk": chunk, "ids": ids} | {k: v.astype("<u4").tobytes() for k, v in numbers.items()}], layout)
+
+
 def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language-model score of every document against the whole corpus."""
     return score_documents(spark, read_table(spark, tables_dir, "documents"))
