@@ -12,6 +12,7 @@ import hashlib
 import heapq
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,6 +27,15 @@ from pointscore.llm.tokens import RememberedWords, unpack
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
 
+UNITS = re.compile(" ?[^ ]+")
+
+
+def spaced_units(text: str) -> list[str]:
+    """The text cut before single spaces, where no word of the vocabulary goes on; uncut if spaces repeat or end it."""
+    units = UNITS.findall(text)
+    return units if sum(map(len, units)) == len(text) else [text]
+
+
 def byte_letters() -> list[str]:
     """The printable letter that stands for each byte in a byte-level vocabulary."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -51,7 +61,7 @@ class PairIndexBpe:
         self.pieces |= {i: content.encode() for i, content in special.items()}
         self.specials = {content: i for i, content in special.items()}
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")") if special else None
-        self.words = RememberedWords(self.split, self.encode_words)
+        self.words = RememberedWords(spaced_units, RememberedWords(self.split, self.encode_words).ids)
 
     def split(self, text: str) -> list[str]:
         if self.special is None or not self.special.search(text):

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 1_200_000
 CHARS_AT_ONCE = 2_000_000
 
 
@@ -35,7 +35,7 @@ class RememberedWords:
     def _joined(self, documents: list[list[str]]) -> Iterator[bytes]:
         if len(self.known) > MAX_REMEMBERED:
             self.known.clear()
-        new = list(set().union(*documents) - self.known.keys())
+        new = [w for w in set().union(*documents) if w not in self.known]
         self.known.update(zip(new, self.encode(new)))
         for words in documents:
             yield b"".join(map(self.known.__getitem__, words))
