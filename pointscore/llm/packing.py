@@ -9,7 +9,6 @@ dealt over shards that pack independently.
 from __future__ import annotations
 
 import os
-import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,6 +27,11 @@ from pointscore.session import reliable_checkpoint
 SEQUENCE = 2048
 SHARD_PIECES = 20_000
 
+#: White space as the vocabulary sees it; str.split would also cut at these four control characters.
+CONTROLS = regex.compile("[\x1c-\x1f]")
+SPACES = regex.compile(r"\p{White_Space}+")
+PIECES = 20_000
+
 #: How the vocabulary splits lower-cased text into words; white space is dropped.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -35,24 +39,35 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> RememberedWords:
-    """Ids of a vocabulary with word ends, for texts split into words here and encoded by its own file."""
+    """Ids of a vocabulary that drops white space: what stands between it is encoded once each."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    whole = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
 
     def split(text: str) -> list[str]:
-        if "Σ" in text or any(w in text for w in whole):  # lower case depends on the place, or added tokens stand in the text
-            return [text]
-        return WORDS.findall(unicodedata.normalize("NFC", text).lower())
+        return SPACES.split(text) if CONTROLS.search(text) else text.split()
+
+    def ids(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    mark = "\x01"  # encoded between words, it shows where the ids of each end
+    end = int(ids(mark)[0])
 
     def encode(words: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(words), 10_000):
-            for e in tokenizer.encode_batch_fast(words[at:at + 10_000], add_special_tokens=False):
-                yield np.array(e.ids, "<u4").tobytes()
+        for at in range(0, len(words), 5000):
+            some = words[at:at + 5000]
+            together = ids(f" {mark} ".join(some))
+            stops = np.append(np.flatnonzero(together == end), len(together))
+            if len(stops) != len(some):  # a word holds the mark itself
+                yield from (ids(w).tobytes() for w in some)
+                continue
+            start = 0
+            for stop in stops.tolist():
+                yield together[start:stop].tobytes()
+                start = stop + 1
 
     return RememberedWords(split, encode)
 
