@@ -6,10 +6,10 @@ all documents in one common order, two sets that are similar enough have a 5-gra
 the first fifth of both. The order puts 5-grams of many documents last, so that license lines and
 quotes seldom make a column. Columns are blocks of rows with one key, dealt over the tasks by it.
 
-A long column isn't expanded into all its pairs. First each document is compared with one leader of
-its columns, and documents found similar form a group. What is left are pairs across groups: their
-overlaps in the columns are summed, pairs whose sum can't reach the threshold for their sizes are
-dropped, and the others are compared in full.
+Large groups of near-duplicates make long columns, which aren't expanded into all their pairs: first
+each of their documents is compared with leaders of its columns, and documents found similar form a
+group. Then the overlaps of all pairs across groups are summed over the columns, pairs whose sum can't
+reach the threshold for their sizes are dropped, and the others are compared in full.
 """
 
 from __future__ import annotations
@@ -27,11 +27,15 @@ from pointscore.session import reliable_checkpoint
 
 WORDS = 5
 PERCENT = 80
-#: 5-grams that are put last: at most so many, each in at least so many documents.
-MAX_FREQUENT = 1 << 16
-FREQUENT_DOCUMENTS = 32
-FREQUENT_BITS = 22
-LEADER_ROUNDS = 4
+#: 5-grams that are put last: at most so many, each seen at least so often beside another document that has it.
+MAX_FREQUENT = 1 << 20
+FREQUENT_DOCUMENTS = 8
+FREQUENT_BITS = 24
+#: Columns of more documents are long, and so many times their documents are compared with a leader.
+LONG = 16
+LEADER_ROUNDS = 8
+#: Slots of the bitmap that marks documents whose whole sets are compared.
+WANTED_SLOTS = 1 << 23
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
@@ -65,7 +69,7 @@ def frequent_slots(docs: DataFrame) -> np.ndarray:
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted(sets):
             values, counts = np.unique(np.concatenate(sets), return_counts=True)
-            often = counts >= 4
+            often = counts >= 2
             return pa.RecordBatch.from_pydict({"ngram": values[often].view(np.int64), "documents": counts[often]})
 
         sets, size = [], 0
@@ -94,24 +98,45 @@ def ordered_ngrams(text: str, frequent: np.ndarray) -> np.ndarray:
     return np.sort((hashes >> np.uint64(1)) | (late.astype(np.uint64) << np.uint64(63)))
 
 
-def ngram_sets(docs: DataFrame, frequent: np.ndarray, whole: bool) -> DataFrame:
-    """doc_id, n, set_id (a digest of the whole set) and ngrams: all of them, or those a partner must share."""
+def _slot():
+    return F.pmod(F.xxhash64("doc_id"), F.lit(WANTED_SLOTS)) + 1
+
+
+def wanted_slots(documents: DataFrame) -> np.ndarray:
+    """A bitmap of WANTED_SLOTS bits (1 MB) with a bit for each doc_id; unwanted documents can share one."""
+    marked = documents.select(_slot().alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    parts = np.zeros((WANTED_SLOTS >> 15, 4096), np.uint8)
+    for row in marked.collect():
+        parts[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return parts.ravel()
+
+
+def ngram_sets(docs: DataFrame, frequent: np.ndarray, wanted: np.ndarray | None = None) -> DataFrame:
+    """doc_id, n, set_id (a digest of the whole set) and ngrams.
+
+    ngrams are those of which a similar document must share one, or with ``wanted`` the whole sets of
+    the documents that it marks.
+    """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = np.unpackbits(frequent).astype(bool)
         for b in batches:
+            if wanted is not None:
+                slot = b["slot"].to_numpy() - 1
+                b = b.filter(pa.array((wanted[slot >> 3] >> (slot & 7)) & 1 == 1))
             for at in range(0, b.num_rows, 512):
                 part = b.slice(at, 512)
                 sets = [ordered_ngrams(t.as_py(), marked) for t in part["text"]]
                 sizes = [len(s) for s in sets]
-                shown = sets if whole else [s[:n - -(-PERCENT * n // 100) + 1] for s, n in zip(sets, sizes)]
+                shown = [s[:n - -(-PERCENT * n // 100) + 1] for s, n in zip(sets, sizes)] if wanted is None else sets
                 ends = np.cumsum([0, *map(len, shown)]).astype(np.int32)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part["doc_id"], "n": pa.array(sizes, pa.int64()),
                     "set_id": pa.array([xxh3_128_hexdigest(s.tobytes()) for s in sets], pa.string()),
                     "ngrams": pa.ListArray.from_arrays(ends, np.concatenate(shown).view(np.int64))})
 
-    return texts(docs).mapInArrow(extract, "doc_id long, n long, set_id string, ngrams array<long>")
+    return texts(docs).withColumn("slot", _slot()).mapInArrow(extract, "doc_id long, n long, set_id string, ngrams array<long>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -133,10 +158,13 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.select("a", "b").join(one, "a").join(two, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
-def _regroup(spark: SparkSession, columns: DataFrame, links: DataFrame) -> DataFrame:
-    """The columns with the group of each document after joining the groups that ``links`` connect."""
-    found = linked_groups(spark, links).select(F.col("id").alias("group"), "component")
-    return columns.join(found, "group", "left").withColumn("group", F.coalesce("component", "group")).drop("component")
+def _regroup(columns: DataFrame, found: DataFrame) -> DataFrame:
+    """The columns after each group joined that of the leader which one of its documents resembles.
+
+    Groups only spare comparisons, so a chain of groups may take more than one turn to become one.
+    """
+    joined = found.groupBy(F.col("ga").alias("group")).agg(F.min("gb").alias("leading"))
+    return columns.join(joined, "group", "left").withColumn("group", F.coalesce("leading", "group")).drop("leading")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -147,52 +175,64 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     repeat an id are one document. Columns other than doc_id and text are not read.
     """
     frequent = frequent_slots(docs)
-    sets = reliable_checkpoint(spark, ngram_sets(docs, frequent, whole=False))
+    sets = reliable_checkpoint(spark, ngram_sets(docs, frequent))
     alike = reliable_checkpoint(spark, sets.where("n > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id")))
     firsts = sets.join(alike.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     entries = firsts.select("doc_id", "n", F.explode("ngrams").alias("ngram"))
-    column = Window.partitionBy("ngram")
-    columns = reliable_checkpoint(spark, entries.withColumn("size", F.count("*").over(column)).where("size > 1").drop("size"))
-    members = columns.groupBy("doc_id").agg(F.count("*").alias("shared"))
-    whole = reliable_checkpoint(spark, ngram_sets(docs.join(members.select("doc_id"), "doc_id", "left_semi"), frequent, whole=True)
-                                .select("doc_id", "ngrams").dropDuplicates(["doc_id"]))
+    columns = entries.withColumn("size", F.count("*").over(Window.partitionBy("ngram"))).where("size > 1")
+    columns = reliable_checkpoint(spark, columns.select("ngram", "doc_id", "n", (F.col("size") > LONG).alias("long")))
+    members = columns.groupBy("doc_id").agg(F.count(F.when(F.col("long"), 1)).alias("in_long"))
     columns = reliable_checkpoint(spark, columns.join(members, "doc_id").withColumn("group", F.col("doc_id")))
-    sized = F.least("n", "lead.n") * 100 >= F.greatest("n", "lead.n") * PERCENT
-    links = None
+    columns, links = _group_long(spark, docs, frequent, columns)
+    rest = reliable_checkpoint(spark, _pairs_across(columns))
+    links = links.unionByName(_similar(rest, _whole_sets(spark, docs, frequent, rest.select(F.explode(F.array("a", "b")).alias("doc_id")))))
+    found = linked_groups(spark, links).select(F.col("id").alias("first_id"), "component")
+    named = alike.join(found, "first_id", "left").select("set_id", F.coalesce("component", "first_id").alias("component"))
+    return sets.select("doc_id", "n", "set_id").join(reliable_checkpoint(spark, named), "set_id", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
+
+
+def _whole_sets(spark: SparkSession, docs: DataFrame, frequent: np.ndarray, documents: DataFrame) -> DataFrame:
+    return reliable_checkpoint(spark, ngram_sets(docs, frequent, wanted_slots(documents)).select("doc_id", "ngrams"))
+
+
+def _group_long(spark: SparkSession, docs: DataFrame, frequent: np.ndarray, columns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The columns with a group for each document of a long one, and the links that made the groups."""
+    whole = _whole_sets(spark, docs, frequent, columns.where("long").select("doc_id"))
+    links = spark.createDataFrame([], "a long, b long")
     for turn in range(LEADER_ROUNDS):
-        rank = F.struct((-F.col("shared") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))).alias("rank"), "doc_id", "n", "group")
-        led = columns.withColumn("lead", F.min(rank).over(column)).where((F.col("group") != F.col("lead.group")) & sized)
+        rank = F.struct((-F.col("in_long") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))).alias("rank"), "doc_id", "n", "group")
+        led = columns.where("long").withColumn("lead", F.min(rank).over(Window.partitionBy("ngram"))).where(
+            (F.col("group") != F.col("lead.group")) & _sized("n", "lead.n"))
         pairs = led.groupBy(F.col("doc_id").alias("a"), F.col("lead.doc_id").alias("b"), F.col("group").alias("ga"), F.col("lead.group").alias("gb")).count()
         best = pairs.groupBy("a").agg(F.max(F.struct("count", "b", "ga", "gb")).alias("p")).select("a", "p.*")
         best = reliable_checkpoint(spark, best)
         found = reliable_checkpoint(spark, _similar(best, whole).join(best, ["a", "b"]).select("a", "b", "ga", "gb"))
         if found.isEmpty():
             break
-        links = found if links is None else links.unionByName(found)
-        columns = reliable_checkpoint(spark, _regroup(spark, columns, found.select(F.col("ga").alias("a"), F.col("gb").alias("b"))))
-    rest = _similar(_pairs_across(columns), whole)
-    links = rest if links is None else links.select("a", "b").unionByName(rest)
-    found = linked_groups(spark, links).select(F.col("id").alias("first_id"), "component")
-    named = alike.join(found, "first_id", "left").select("set_id", F.coalesce("component", "first_id").alias("component"))
-    return sets.select("doc_id", "n", "set_id").join(named, "set_id", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
+        links = links.unionByName(found.select("a", "b"))
+        columns = reliable_checkpoint(spark, _regroup(columns, found))
+    return columns, links
+
+
+def _sized(one: str, two: str):
+    return F.least(one, two) * 100 >= F.greatest(one, two) * PERCENT
 
 
 def _pairs_across(columns: DataFrame) -> DataFrame:
-    """Pairs of documents in different groups whose summed overlap can still reach the threshold.
+    """Pairs (a, b) of documents in different groups whose summed overlap can still reach the threshold.
 
-    Of each column the documents outside its first group are paired with all others, so a column
-    of one group makes no pair however long it is.
+    Of each column the documents outside its first group are paired with all others, so a column of
+    one group makes no pair however long it is. Beyond the columns that two documents share, at most
+    the part of the longer set after its first fifth can overlap.
     """
-    first = columns.groupBy("ngram").agg(F.min("group").alias("home"), F.max("group").alias("other")).where("home <> other")
-    mixed = columns.join(first.select("ngram", "home"), "ngram").select("ngram", "doc_id", "n", "group", "home")
-    outside = mixed.where("group <> home").select("ngram", F.col("doc_id").alias("a"), F.col("n").alias("na"), F.col("group").alias("ga"))
-    others = mixed.select("ngram", F.col("doc_id").alias("b"), F.col("n").alias("nb"), F.col("group").alias("gb"), "home")
-    sized = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * PERCENT
-    pairs = outside.join(others, "ngram").where(F.expr("ga <> gb and (gb = home or a < b)") & sized)
-    summed = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), (F.col("na") + F.col("nb")).alias("both"),
-                           F.greatest("na", "nb").alias("longer")).count()
-    # beyond the shared columns, at most the part of the longer set after its first fifth can overlap
+    mixed = columns.groupBy("ngram").agg(F.min("group").alias("home"), F.max("group").alias("last")).where("home <> last")
+    mixed = columns.join(mixed.select("ngram", "home"), "ngram").select("ngram", "home", "doc_id", "n", "group")
+    outside = mixed.where("group <> home").drop("home").toDF("ngram", "doc_a", "n_a", "group_a")
+    others = mixed.toDF("ngram", "home", "doc_b", "n_b", "group_b")
+    pairs = outside.join(others, "ngram").where(F.expr("group_a <> group_b and (group_b = home or doc_a < doc_b)") & _sized("n_a", "n_b"))
+    summed = pairs.groupBy(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b"),
+                           (F.col("n_a") + F.col("n_b")).alias("both"), F.greatest("n_a", "n_b").alias("longer")).count()
     most = F.col("count") + F.ceil(F.col("longer") * PERCENT / 100) - 1
     return summed.where(most * (100 + PERCENT) >= F.col("both") * PERCENT).select("a", "b")
 
