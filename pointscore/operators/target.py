@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +27,10 @@ def latest_version(spark: SparkSession, target: str) -> tuple[int, str | None]:
     """(version, state folder) of the newest commit; (0, None) for a new target."""
     try:
         log = spark.read.parquet(_log_path(target))
-    except Exception:  # no commit log yet: a target that was never written
-        return 0, None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, None  # no commit log yet: a target that was never written
     row = log.orderBy(F.desc("version")).limit(1).collect()
     return (int(row[0]["version"]), row[0]["path"]) if row else (0, None)
 

@@ -37,7 +37,9 @@ def fold_groups(df: DataFrame, label: str = "MDR", payload: Sequence[str] = (),
     buckets = buckets or shuffle_partitions(df.sparkSession)
     g = df.groupBy(id_col, label, *payload).agg(F.count(F.lit(1)).alias("c"))
     h = F.xxhash64(F.lit(int(seed)), F.col(id_col))
-    g = g.withColumn("_h", h).withColumn("_bk", F.pmod(F.col("_h"), F.lit(int(buckets))))
+    # Buckets are ranges of the hash, so the order over all of them is the same for any number of buckets.
+    top = F.shiftright("_h", 32) + F.lit(1 << 31)
+    g = g.withColumn("_h", h).withColumn("_bk", F.shiftright(top * F.lit(int(buckets)), 32))
     within = Window.partitionBy(label, "_bk").orderBy("_h", id_col).rowsBetween(Window.unboundedPreceding, 0)
     g = g.withColumn("_local", F.sum("c").over(within) - F.col("c"))
     totals = g.groupBy(label, "_bk").agg(F.sum("c").alias("_t"))

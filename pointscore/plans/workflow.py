@@ -285,7 +285,7 @@ def card_tier_comparison(lab: DataFrame, cards: list[Scorecard]) -> DataFrame:
                 F.sum("pos").alias("P"), F.sum("neg").alias("N"),
                 F.sum(F.col("pos") * (F.col("_below") + F.col("neg") / 2.0)).alias("_s"))
             .select("card_id", F.when((F.col("P") > 0) & (F.col("N") > 0),
-                                      F.col("_s") / (F.col("P") * F.col("N"))).alias("auc"))
+                                      F.col("_s") / F.col("P").cast("double") / F.col("N")).alias("auc"))
         )
         grid = spark.createDataFrame(
             [(c.card_id, c.card_name, t, i) for c in cards for i, t in enumerate(c.tier_names)],

@@ -7,7 +7,6 @@ NULL and everything else kept byte for byte.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,6 +103,12 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return apply_record_schema(spark.read.parquet(path), FEED_MESSAGE_TYPES)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, in any store that Spark reads, is a folder."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory()
+
+
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the record feed as a stream of Parquet files.
 
@@ -114,7 +119,7 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if path.endswith(".parquet") and not _is_folder(spark, path):
         folder, name = path.rsplit("/", 1)
         stream = reader.option("pathGlobFilter", name).parquet(folder)
     else:

@@ -140,3 +140,11 @@ def test_forest_finds_signal_and_not_noise(spark, data_root):
     cells_s = wf.fold_input_cells(shuffled, spec, 5, 42, 8)
     auc_s = validation.roc_auc(wf.validate_forest(cells_s, spec), "prob", weight="n").collect()[0]["auc"]
     assert abs(auc_s - 0.5) < 0.02
+
+
+def test_folds_do_not_depend_on_the_number_of_buckets(spark):
+    rows = [(i, i % 3 == 0) for i in range(400)] + [(7, False)] * 3
+    df = spark.createDataFrame([(i, int(m)) for i, m in rows], "isolate_id bigint, MDR int")
+    folds = [sorted(map(tuple, validation.stratified_folds(df, buckets=n).select("isolate_id", "MDR", "fold").collect()))
+             for n in (1, 4, 16, 37)]
+    assert all(f == folds[0] for f in folds)
