@@ -83,7 +83,9 @@ def frequent_slots(docs: DataFrame) -> np.ndarray:
         if sets:
             yield counted(sets)
 
-    found = texts(docs).select("text").mapInArrow(repeated, "ngram long, documents long").groupBy("ngram").agg(
+    # few tasks that read much each see a 5-gram beside its repeats more often
+    tasks = 4 * docs.sparkSession.sparkContext.defaultParallelism
+    found = texts(docs).select("text").coalesce(tasks).mapInArrow(repeated, "ngram long, documents long").groupBy("ngram").agg(
         F.sum("documents").alias("documents")).where(F.col("documents") >= FREQUENT_DOCUMENTS)
     top = found.orderBy(F.desc("documents"), "ngram").limit(MAX_FREQUENT).select("ngram").toArrow()["ngram"].to_numpy()
     marked = np.zeros(1 << FREQUENT_BITS, bool)
@@ -198,11 +200,12 @@ def _whole_sets(spark: SparkSession, docs: DataFrame, frequent: np.ndarray, docu
 
 def _group_long(spark: SparkSession, docs: DataFrame, frequent: np.ndarray, columns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The columns with a group for each document of a long one, and the links that made the groups."""
-    whole = _whole_sets(spark, docs, frequent, columns.where("long").select("doc_id"))
+    every, columns = columns, reliable_checkpoint(spark, columns.where("long"))
+    whole = _whole_sets(spark, docs, frequent, columns.select("doc_id"))
     links = spark.createDataFrame([], "a long, b long")
     for turn in range(LEADER_ROUNDS):
         rank = F.struct((-F.col("in_long") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))).alias("rank"), "doc_id", "n", "group")
-        led = columns.where("long").withColumn("lead", F.min(rank).over(Window.partitionBy("ngram"))).where(
+        led = columns.withColumn("lead", F.min(rank).over(Window.partitionBy("ngram"))).where(
             (F.col("group") != F.col("lead.group")) & _sized("n", "lead.n"))
         pairs = led.groupBy(F.col("doc_id").alias("a"), F.col("lead.doc_id").alias("b"), F.col("group").alias("ga"), F.col("lead.group").alias("gb")).count()
         best = pairs.groupBy("a").agg(F.max(F.struct("count", "b", "ga", "gb")).alias("p")).select("a", "p.*")
@@ -212,7 +215,8 @@ def _group_long(spark: SparkSession, docs: DataFrame, frequent: np.ndarray, colu
             break
         links = links.unionByName(found.select("a", "b"))
         columns = reliable_checkpoint(spark, _regroup(columns, found))
-    return columns, links
+    groups = columns.groupBy("doc_id").agg(F.min("group").alias("joined"))
+    return reliable_checkpoint(spark, every.join(groups, "doc_id", "left").withColumn("group", F.coalesce("joined", "group")).drop("joined")), links
 
 
 def _sized(one: str, two: str):
