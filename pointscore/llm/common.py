@@ -64,7 +64,7 @@ def linked_groups(spark: SparkSession, links: DataFrame) -> DataFrame:
         links = _follow(_follow(links, hooks, "hi"), hooks, "lo")
         links = reliable_checkpoint(spark, links.select(F.greatest("hi", "lo").alias("hi"), F.least("hi", "lo").alias("lo"))
                                     .where("hi <> lo").distinct())
-    return found
+    return found.select("id", "component")
 
 
 def _follow(rows: DataFrame, hooks: DataFrame, column: str) -> DataFrame:

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -86,7 +87,7 @@ class WordModel:
         return 1 / (1 + math.exp(-min(30.0, max(-30.0, total))))
 
 
-def telling_features(rows: list[Counter], labels: np.ndarray, least: int, most: int) -> list[str]:
+def telling_features(rows: Iterable[Counter], labels: np.ndarray, least: int, most: int) -> list[str]:
     """The ``most`` features whose share of texts differs most, in standard errors, between the labels."""
     toxic, clean = Counter(), Counter()
     for row, label in zip(rows, labels):
@@ -100,7 +101,7 @@ def telling_features(rows: list[Counter], labels: np.ndarray, least: int, most:
     return sorted((f for f in toxic.keys() | clean.keys() if toxic[f] + clean[f] >= least), key=lambda f: (-distance(f), f))[:most]
 
 
-def _table(rows: list[Counter], at: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _table(rows: Iterable[Counter], at: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     found = [(r, at[f], math.log1p(n)) for r, row in enumerate(rows) for f, n in row.items() if f in at]
     r, c, v = zip(*found) if found else ((), (), ())
     return np.array(r, np.int64), np.array(c, np.int64), np.array(v, np.float64)
@@ -117,12 +118,11 @@ def fit(documents: list[Counter], labels: list[int], penalty: float = 1.0, shrin
         return WordModel(-30.0, {})
     y = np.asarray(labels, np.float64)
     weight = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
-    rows = [features(d) for d in documents]
-    known = telling_features(rows, y, least, most)
+    known = telling_features(map(features, documents), y, least, most)  # features are made anew each time, to hold few at once
     at = {f: i for i, f in enumerate(known)}
-    r, c, v = _table(rows, at)
-    pairs = [(i, features(other)) for i, d in enumerate(documents) for other in counterfactuals(d)]
-    first, second = _table([rows[i] for i, _ in pairs], at), _table([other for _, other in pairs], at)
+    r, c, v = _table(map(features, documents), at)
+    pairs = [(i, other) for i, d in enumerate(documents) for other in counterfactuals(d)]
+    first, second = _table((features(documents[i]) for i, _ in pairs), at), _table((features(other) for _, other in pairs), at)
     weights, slopes, squares = (np.zeros(len(known) + 1) for _ in range(3))  # the last is the bias
     for step in range(1, steps + 1):
         raw = weights[-1] + np.bincount(r, weights[c] * v, len(y))
@@ -152,7 +152,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
                 "counts": pa.array([list(d.values()) for d in found], pa.list_(pa.int32()))})
 
     found = sample.select("text", "label").mapInArrow(count, "label int, words string, counts array<int>").toArrow()
-    documents = [Counter(dict(zip(w.as_py().split(" "), n.as_py()))) if len(n) else Counter()
+    documents = [Counter(dict(zip(map(sys.intern, w.as_py().split(" ")), n.as_py()))) if len(n) else Counter()
                  for w, n in zip(found["words"], found["counts"])]
     return fit(documents, found["label"].to_pylist())
 
