@@ -27,8 +27,7 @@ from pointscore.session import reliable_checkpoint
 
 WORDS = 5
 PERCENT = 80
-#: 5-grams that are put last: at most so many, each seen at least so often beside another document that has it.
-MAX_FREQUENT = 1 << 20
+#: 5-grams seen at least so often beside another document that has them are put last.
 FREQUENT_DOCUMENTS = 8
 FREQUENT_BITS = 24
 #: Columns of more documents are long, and so many times their documents are compared with a leader.
@@ -87,10 +86,7 @@ def frequent_slots(docs: DataFrame) -> np.ndarray:
     tasks = 4 * docs.sparkSession.sparkContext.defaultParallelism
     found = texts(docs).select("text").coalesce(tasks).mapInArrow(repeated, "ngram long, documents long").groupBy("ngram").agg(
         F.sum("documents").alias("documents")).where(F.col("documents") >= FREQUENT_DOCUMENTS)
-    top = found.orderBy(F.desc("documents"), "ngram").limit(MAX_FREQUENT).select("ngram").toArrow()["ngram"].to_numpy()
-    marked = np.zeros(1 << FREQUENT_BITS, bool)
-    marked[top.view(np.uint64) >> np.uint64(64 - FREQUENT_BITS)] = True
-    return np.packbits(marked)
+    return _bitmap(found.select((F.shiftrightunsigned("ngram", 64 - FREQUENT_BITS) + 1).alias("slot")), 1 << FREQUENT_BITS)
 
 
 def ordered_ngrams(text: str, frequent: np.ndarray) -> np.ndarray:
@@ -106,9 +102,13 @@ def _slot():
 
 def wanted_slots(documents: DataFrame) -> np.ndarray:
     """A bitmap of WANTED_SLOTS bits (1 MB) with a bit for each doc_id; unwanted documents can share one."""
-    marked = documents.select(_slot().alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
-    parts = np.zeros((WANTED_SLOTS >> 15, 4096), np.uint8)
+    return _bitmap(documents.select(_slot().alias("slot")), WANTED_SLOTS)
+
+
+def _bitmap(slots: DataFrame, size: int) -> np.ndarray:
+    """A bitmap of ``size`` bits, packed from the lowest bit, with those of ``slots`` (from 1) set."""
+    marked = slots.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    parts = np.zeros((size >> 15, 4096), np.uint8)
     for row in marked.collect():
         parts[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
     return parts.ravel()
@@ -122,7 +122,7 @@ def ngram_sets(docs: DataFrame, frequent: np.ndarray, wanted: np.ndarray | None
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = np.unpackbits(frequent).astype(bool)
+        marked = np.unpackbits(frequent, bitorder="little").astype(bool)
         for b in batches:
             if wanted is not None:
                 slot = b["slot"].to_numpy() - 1
