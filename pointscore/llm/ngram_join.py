@@ -1,20 +1,24 @@
 """Near-duplicate documents by the Jaccard similarity of their word 5-grams, in full.
 
-Documents and 5-grams form a sparse 0/1 matrix; its product with itself holds the overlap of every
-pair. Only columns that a pair above the threshold must share are multiplied: with the 5-grams of
-all documents in one common order, two sets that are similar enough have a 5-gram in common among
-the first fifth of both. The order puts 5-grams of many documents last, so that license lines and
-quotes seldom make a column. Columns are blocks of rows with one key, dealt over the tasks by it.
-
-Large groups of near-duplicates make long columns, which aren't expanded into all their pairs: first
-each of their documents is compared with leaders of its columns, and documents found similar form a
-group. Then the overlaps of all pairs across groups are summed over the columns, pairs whose sum can't
-reach the threshold for their sizes are dropped, and the others are compared in full.
+Documents and 5-grams form a sparse 0/1 matrix, whose columns are dealt by hash into blocks, about one
+for four of a document's 5-grams. Two sets of n and m 5-grams that are similar enough differ in at most
+(n + m) / 9 of them, and each difference spoils one block, so the other blocks are equal in both. Equal
+blocks of two documents are counted, and pairs with fewer than their sizes call for are dropped; the
+overlaps of the others are counted over their whole rows. Blocks need the same number of columns on both
+sides, so sizes fall into classes, and a document that could resemble one of the next class takes part
+there too. Blocks of nothing but frequent 5-grams, such as license lines, aren't compared. A document
+left with too few blocks to be sure also shows its first fifth of 5-grams in a common order, of which
+two similar documents share one.
+
+Large groups of near-duplicates have the same blocks, which aren't expanded into all their pairs: first
+each of their documents is compared with leaders of its blocks, and documents found similar form a
+group. Then pairs are made across groups only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +31,15 @@ from pointscore.session import reliable_checkpoint
 
 WORDS = 5
 PERCENT = 80
-#: 5-grams seen at least so often beside another document that has them are put last.
+#: The largest set of each size class, in a ratio above that of two similar sets.
+CLASS_LIMITS = [int(4 * 1.5**k) for k in range(60)]
+#: A key's top bits hold its size class, or this mark for a single 5-gram.
+CLASS_SHIFT = 58
+SINGLE = 63
+#: 5-grams seen at least so often beside another document that has them are frequent.
 FREQUENT_DOCUMENTS = 8
 FREQUENT_BITS = 24
-#: Columns of more documents are long, and so many times their documents are compared with a leader.
+#: Keys of more documents are long, and so many times their documents are compared with a leader.
 LONG = 16
 LEADER_ROUNDS = 8
 #: Slots of the bitmap that marks documents whose whole sets are compared.
@@ -62,7 +71,7 @@ def ngram_hashes(text: str) -> np.ndarray:
 def frequent_slots(docs: DataFrame) -> np.ndarray:
     """A bitmap of 2**FREQUENT_BITS slots that marks the hashes of frequent 5-grams.
 
-    It only decides the order of 5-grams, so a slot marked by chance costs nothing but time.
+    It only decides which keys are compared, so a slot marked by chance costs nothing but time.
     """
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,11 +98,42 @@ def frequent_slots(docs: DataFrame) -> np.ndarray:
     return _bitmap(found.select((F.shiftrightunsigned("ngram", 64 - FREQUENT_BITS) + 1).alias("slot")), 1 << FREQUENT_BITS)
 
 
-def ordered_ngrams(text: str, frequent: np.ndarray) -> np.ndarray:
-    """The hashes of a text in the common order: the top bit is set for frequent ones."""
-    hashes = ngram_hashes(text)
-    late = frequent[hashes >> np.uint64(64 - FREQUENT_BITS)]
-    return np.sort((hashes >> np.uint64(1)) | (late.astype(np.uint64) << np.uint64(63)))
+def _key(values: np.ndarray, size_class: int) -> np.ndarray:
+    return ((values * _MIX[0]) >> np.uint64(64 - CLASS_SHIFT)) | np.uint64(size_class << CLASS_SHIFT)
+
+
+def block_keys(hashes: np.ndarray, late: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """The keys of a set, and how many of them are blocks of its own size class and of the next.
+
+    ``late`` marks frequent 5-grams. Of two sets similar enough at least one key is the same.
+    """
+    n = len(hashes)
+    if n == 0:
+        return hashes, [0, 0]
+    rare, often = hashes[~late], hashes[late]
+    own, largest = bisect_left(CLASS_LIMITS, n), 100 * n // PERCENT
+    keys, counts, sure = [], [0, 0], True
+    for k in range(1 + (largest > CLASS_LIMITS[own])):
+        limit = CLASS_LIMITS[own + k]
+        blocks = np.uint64(limit // 4 + 2)
+        at, other = (((h >> np.uint64(32)) * blocks) >> np.uint64(32) for h in (rare, often))
+        starts = np.flatnonzero(np.append(True, at[1:] != at[:-1])) if len(at) else np.array([], np.int64)
+        if len(starts):
+            filled, sums = at[starts], np.add.reduceat(rare, starts)
+            place = np.minimum(np.searchsorted(filled, other), len(filled) - 1)
+            inside = filled[place] == other
+            np.add.at(sums, place[inside], often[inside])
+            keys.append(_key(sums, own + k))
+        counts[k] = len(starts)
+        sure &= len(starts) > _differences(n, min(largest, limit))
+    if not sure:
+        keys.append(_key(np.concatenate([rare, often])[:n - -(-PERCENT * n // 100) + 1], SINGLE))
+    return np.concatenate(keys), counts
+
+
+def _differences(n: int, m: int) -> int:
+    """The most 5-grams that only one of two similar sets of these sizes can have."""
+    return (n + m) * (100 - PERCENT) // (100 + PERCENT)
 
 
 def _slot():
@@ -114,31 +154,44 @@ def _bitmap(slots: DataFrame, size: int) -> np.ndarray:
     return parts.ravel()
 
 
-def ngram_sets(docs: DataFrame, frequent: np.ndarray, wanted: np.ndarray | None = None) -> DataFrame:
-    """doc_id, n, set_id (a digest of the whole set) and ngrams.
-
-    ngrams are those of which a similar document must share one, or with ``wanted`` the whole sets of
-    the documents that it marks.
-    """
+def keyed_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """doc_id, n, set_id (a digest of the whole set), size_class, and keys with their counts by ``block_keys``."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = np.unpackbits(frequent, bitorder="little").astype(bool)
         for b in batches:
-            if wanted is not None:
-                slot = b["slot"].to_numpy() - 1
-                b = b.filter(pa.array((wanted[slot >> 3] >> (slot & 7)) & 1 == 1))
             for at in range(0, b.num_rows, 512):
                 part = b.slice(at, 512)
-                sets = [ordered_ngrams(t.as_py(), marked) for t in part["text"]]
-                sizes = [len(s) for s in sets]
-                shown = [s[:n - -(-PERCENT * n // 100) + 1] for s, n in zip(sets, sizes)] if wanted is None else sets
-                ends = np.cumsum([0, *map(len, shown)]).astype(np.int32)
+                sets = [ngram_hashes(t.as_py()) for t in part["text"]]
+                keys, counts = zip(*(block_keys(s, marked[s >> np.uint64(64 - FREQUENT_BITS)]) for s in sets))
+                own, further = zip(*counts)
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": part["doc_id"], "n": pa.array(sizes, pa.int64()),
+                    "doc_id": part["doc_id"], "n": pa.array(map(len, sets), pa.int64()),
                     "set_id": pa.array([xxh3_128_hexdigest(s.tobytes()) for s in sets], pa.string()),
-                    "ngrams": pa.ListArray.from_arrays(ends, np.concatenate(shown).view(np.int64))})
+                    "size_class": pa.array([bisect_left(CLASS_LIMITS, len(s)) for s in sets], pa.int64()),
+                    "blocks": pa.array(own, pa.int64()), "next_blocks": pa.array(further, pa.int64()), "keys": _lists(keys)})
+
+    return texts(docs).mapInArrow(extract, "doc_id long, n long, set_id string, size_class long, blocks long, next_blocks long, keys array<long>")
+
+
+def _lists(arrays: Sequence[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate(arrays).view(np.int64))
 
-    return texts(docs).withColumn("slot", _slot()).mapInArrow(extract, "doc_id long, n long, set_id string, ngrams array<long>")
+
+def _whole_sets(spark: SparkSession, docs: DataFrame, documents: DataFrame) -> DataFrame:
+    """doc_id and ngrams, the whole set, of at least the documents named."""
+    wanted = wanted_slots(documents)
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            slot = b["slot"].to_numpy() - 1
+            b = b.filter(pa.array((wanted[slot >> 3] >> (slot & 7)) & 1 == 1))
+            for at in range(0, b.num_rows, 512):
+                part = b.slice(at, 512)
+                yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "ngrams": _lists([ngram_hashes(t.as_py()) for t in part["text"]])})
+
+    return reliable_checkpoint(spark, texts(docs).withColumn("slot", _slot()).mapInArrow(extract, "doc_id long, ngrams array<long>"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -176,36 +229,34 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     included. Null, empty and blank texts have no 5-grams and are linked with nothing. Rows that
     repeat an id are one document. Columns other than doc_id and text are not read.
     """
-    frequent = frequent_slots(docs)
-    sets = reliable_checkpoint(spark, ngram_sets(docs, frequent))
+    sets = reliable_checkpoint(spark, keyed_sets(docs, frequent_slots(docs)))
     alike = reliable_checkpoint(spark, sets.where("n > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id")))
     firsts = sets.join(alike.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    entries = firsts.select("doc_id", "n", F.explode("ngrams").alias("ngram"))
-    columns = entries.withColumn("size", F.count("*").over(Window.partitionBy("ngram"))).where("size > 1")
-    columns = reliable_checkpoint(spark, columns.select("ngram", "doc_id", "n", (F.col("size") > LONG).alias("long")))
+    columns = firsts.select("doc_id", F.explode("keys").alias("key")).withColumn("size", F.count("*").over(Window.partitionBy("key"))).where("size > 1")
+    columns = reliable_checkpoint(spark, columns.select("key", "doc_id", (F.col("size") > LONG).alias("long")))
     members = columns.groupBy("doc_id").agg(F.count(F.when(F.col("long"), 1)).alias("in_long"))
-    columns = reliable_checkpoint(spark, columns.join(members, "doc_id").withColumn("group", F.col("doc_id")))
-    columns, links = _group_long(spark, docs, frequent, columns)
+    members = members.join(sets.select("doc_id", "n", "size_class", "blocks", "next_blocks").dropDuplicates(["doc_id"]), "doc_id")
+    shift = F.shiftrightunsigned("key", CLASS_SHIFT) - F.col("size_class")
+    blocks = F.when(shift == 0, F.col("blocks")).when(shift == 1, F.col("next_blocks")).otherwise(0)
+    columns = reliable_checkpoint(spark, columns.join(members, "doc_id").select(
+        "key", "doc_id", "long", "in_long", "n", blocks.alias("blocks"), F.col("doc_id").alias("group")))
+    columns, links = _group_long(spark, docs, columns)
     rest = reliable_checkpoint(spark, _pairs_across(columns))
-    links = links.unionByName(_similar(rest, _whole_sets(spark, docs, frequent, rest.select(F.explode(F.array("a", "b")).alias("doc_id")))))
+    links = links.unionByName(_similar(rest, _whole_sets(spark, docs, rest.select(F.explode(F.array("a", "b")).alias("doc_id")))))
     found = linked_groups(spark, links).select(F.col("id").alias("first_id"), "component")
     named = alike.join(found, "first_id", "left").select("set_id", F.coalesce("component", "first_id").alias("component"))
     return sets.select("doc_id", "n", "set_id").join(reliable_checkpoint(spark, named), "set_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def _whole_sets(spark: SparkSession, docs: DataFrame, frequent: np.ndarray, documents: DataFrame) -> DataFrame:
-    return reliable_checkpoint(spark, ngram_sets(docs, frequent, wanted_slots(documents)).select("doc_id", "ngrams"))
-
-
-def _group_long(spark: SparkSession, docs: DataFrame, frequent: np.ndarray, columns: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _group_long(spark: SparkSession, docs: DataFrame, columns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The columns with a group for each document of a long one, and the links that made the groups."""
     every, columns = columns, reliable_checkpoint(spark, columns.where("long"))
-    whole = _whole_sets(spark, docs, frequent, columns.select("doc_id"))
+    whole = _whole_sets(spark, docs, columns.select("doc_id"))
     links = spark.createDataFrame([], "a long, b long")
     for turn in range(LEADER_ROUNDS):
         rank = F.struct((-F.col("in_long") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))).alias("rank"), "doc_id", "n", "group")
-        led = columns.withColumn("lead", F.min(rank).over(Window.partitionBy("ngram"))).where(
+        led = columns.withColumn("lead", F.min(rank).over(Window.partitionBy("key"))).where(
             (F.col("group") != F.col("lead.group")) & _sized("n", "lead.n"))
         pairs = led.groupBy(F.col("doc_id").alias("a"), F.col("lead.doc_id").alias("b"), F.col("group").alias("ga"), F.col("lead.group").alias("gb")).count()
         best = pairs.groupBy("a").agg(F.max(F.struct("count", "b", "ga", "gb")).alias("p")).select("a", "p.*")
@@ -224,21 +275,20 @@ def _sized(one: str, two: str):
 
 
 def _pairs_across(columns: DataFrame) -> DataFrame:
-    """Pairs (a, b) of documents in different groups whose summed overlap can still reach the threshold.
+    """Pairs (a, b) of documents in different groups with enough equal blocks for their sizes.
 
-    Of each column the documents outside its first group are paired with all others, so a column of
-    one group makes no pair however long it is. Beyond the columns that two documents share, at most
-    the part of the longer set after its first fifth can overlap.
+    Of each key the documents outside its first group are paired with all others, so a key of one
+    group makes no pair however many documents have it.
     """
-    mixed = columns.groupBy("ngram").agg(F.min("group").alias("home"), F.max("group").alias("last")).where("home <> last")
-    mixed = columns.join(mixed.select("ngram", "home"), "ngram").select("ngram", "home", "doc_id", "n", "group")
-    outside = mixed.where("group <> home").drop("home").toDF("ngram", "doc_a", "n_a", "group_a")
-    others = mixed.toDF("ngram", "home", "doc_b", "n_b", "group_b")
-    pairs = outside.join(others, "ngram").where(F.expr("group_a <> group_b and (group_b = home or doc_a < doc_b)") & _sized("n_a", "n_b"))
-    summed = pairs.groupBy(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b"),
-                           (F.col("n_a") + F.col("n_b")).alias("both"), F.greatest("n_a", "n_b").alias("longer")).count()
-    most = F.col("count") + F.ceil(F.col("longer") * PERCENT / 100) - 1
-    return summed.where(most * (100 + PERCENT) >= F.col("both") * PERCENT).select("a", "b")
+    mixed = columns.groupBy("key").agg(F.min("group").alias("home"), F.max("group").alias("last")).where("home <> last")
+    mixed = columns.join(mixed.select("key", "home"), "key").select("key", "home", "doc_id", "n", "blocks", "group")
+    outside = mixed.where("group <> home").drop("home").toDF("key", "doc_a", "n_a", "blocks_a", "group_a")
+    others = mixed.toDF("key", "home", "doc_b", "n_b", "blocks_b", "group_b")
+    pairs = outside.join(others, "key").where(F.expr("group_a <> group_b and (group_b = home or doc_a < doc_b)") & _sized("n_a", "n_b"))
+    differences = F.floor((F.col("n_a") + F.col("n_b")) * (100 - PERCENT) / (100 + PERCENT))
+    equal = pairs.groupBy(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b"), F.shiftrightunsigned("key", CLASS_SHIFT).alias("class"),
+                          (F.greatest("blocks_a", "blocks_b") - differences).alias("least")).count()
+    return equal.where("count >= least").select("a", "b").distinct()
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,6 +47,21 @@ def test_directory_splits_overfull_buckets():
     assert exact_dedup.directory({}, 6, 4) == [(0, 0)]
 
 
+def test_similar_sets_share_a_key():
+    """Random sets, some mostly of frequent 5-grams, with changes up to and past the threshold."""
+    rng, similar = np.random.default_rng(7), 0
+    for size in rng.choice([3, 9, 40, 300, 900], 3000):
+        base = np.unique(rng.integers(0, 2**64, rng.integers(1, size + 1), dtype=np.uint64))
+        kept = rng.permutation(base)[rng.integers(0, len(base) // 5 + 1):]
+        other = np.union1d(kept, rng.integers(0, 2**64, rng.integers(0, len(base) // 5 + 2), dtype=np.uint64))
+        if 100 * len(np.intersect1d(base, other)) >= 80 * len(np.union1d(base, other)):
+            similar += 1
+            share = rng.choice([0, 50, 1000])
+            one, two = (ngram_join.block_keys(s, s % np.uint64(1000) < share)[0] for s in (base, other))
+            assert len(np.intersect1d(one, two))
+    assert similar > 1000
+
+
 def test_near_duplicates_match_brute_force(spark, odd):
     sets = []
     for t in odd:
