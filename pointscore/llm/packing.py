@@ -9,6 +9,7 @@ dealt over shards that pack independently.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,16 +31,22 @@ SHARD_PIECES = 20_000
 #: White space as the vocabulary sees it; str.split would also cut at these four control characters.
 CONTROLS = regex.compile("[\x1c-\x1f]")
 SPACES = regex.compile(r"\p{White_Space}+")
-PIECES = 20_000
 
 #: How the vocabulary splits lower-cased text into words; white space is dropped.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+#: Words of these characters alone stay the same under Unicode normalisation.
+PLAIN = re.compile("[!-;=-~À-ÿ]+").fullmatch
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> RememberedWords:
-    """Ids of a vocabulary that drops white space: what stands between it is encoded once each."""
+    """Ids of a vocabulary that drops white space: what stands between it is encoded once each.
+
+    Of plain words the letters and the marks around them are remembered apart, in lower case, since
+    most new words are known ones with other marks or capitals.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -50,6 +57,12 @@ def word_encoder(path: str) -> RememberedWords:
     def split(text: str) -> list[str]:
         return SPACES.split(text) if CONTROLS.search(text) else text.split()
 
+    def parts(word: str) -> list[str]:
+        if not PLAIN(word):
+            return [word]
+        word = word.lower()
+        return [word] if word.isalpha() else WORDS.findall(word)
+
     def ids(text: str) -> np.ndarray:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
@@ -69,7 +82,7 @@ def word_encoder(path: str) -> RememberedWords:
                 yield together[start:stop].tobytes()
                 start = stop + 1
 
-    return RememberedWords(split, encode)
+    return RememberedWords(split, RememberedWords(parts, encode).ids)
 
 
 def cut_documents(docs: DataFrame, path: str, sequence: int = SEQUENCE) -> DataFrame:
