@@ -275,8 +275,10 @@ def _sized(one: str, two: str):
 
 
 def _pairs_across(columns: DataFrame) -> DataFrame:
-    """Pairs (a, b) of documents in different groups with enough equal blocks for their sizes.
+    """Pairs (a, b) of documents in different groups with enough equal keys for their sizes.
 
+    A pair whose blocks are too few to promise an equal one is judged by its single 5-grams alone:
+    beyond those shown by both, at most the longer set's last four fifths can overlap.
     Of each key the documents outside its first group are paired with all others, so a key of one
     group makes no pair however many documents have it.
     """
@@ -285,9 +287,13 @@ def _pairs_across(columns: DataFrame) -> DataFrame:
     outside = mixed.where("group <> home").drop("home").toDF("key", "doc_a", "n_a", "blocks_a", "group_a")
     others = mixed.toDF("key", "home", "doc_b", "n_b", "blocks_b", "group_b")
     pairs = outside.join(others, "key").where(F.expr("group_a <> group_b and (group_b = home or doc_a < doc_b)") & _sized("n_a", "n_b"))
-    differences = F.floor((F.col("n_a") + F.col("n_b")) * (100 - PERCENT) / (100 + PERCENT))
+    both, longer = F.col("n_a") + F.col("n_b"), F.greatest("n_a", "n_b")
+    blocks = F.greatest("blocks_a", "blocks_b") - F.floor(both * (100 - PERCENT) / (100 + PERCENT))
+    singles = F.ceil(both * PERCENT / (100 + PERCENT)) - F.ceil(longer * PERCENT / 100) + 1
+    single = F.shiftrightunsigned("key", CLASS_SHIFT) == SINGLE
+    pairs = pairs.withColumn("least", F.when(single, singles).otherwise(blocks)).where(single | (F.col("least") > 0))
     equal = pairs.groupBy(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b"), F.shiftrightunsigned("key", CLASS_SHIFT).alias("class"),
-                          (F.greatest("blocks_a", "blocks_b") - differences).alias("least")).count()
+                          "least").count()
     return equal.where("count >= least").select("a", "b").distinct()
 
 
