@@ -238,6 +238,7 @@ def logistic_coefficients(cells: DataFrame, features: Sequence[str] = preset.IND
                           max_iter: int = preset.SCORECARD_MAX_ITER) -> DataFrame:
     """Class-balanced L2 logistic fit on indicator cells: (Feature, Coef, intercept)."""
     spark = cells.sparkSession
+    kept_by_caller = cells.is_cached
     cells = cells.persist()
     try:
         if balanced:
@@ -247,7 +248,8 @@ def logistic_coefficients(cells: DataFrame, features: Sequence[str] = preset.IND
             weighted = cells.withColumn("_w", F.col("n").cast("double"))
         coefs, intercept = fit_weighted_logistic(weighted, features, label, "_w", C, max_iter)
     finally:
-        cells.unpersist()
+        if not kept_by_caller:
+            cells.unpersist()
     return spark.createDataFrame(
         [(f, c, intercept) for f, c in zip(features, coefs)], "Feature string, Coef double, intercept double"
     )

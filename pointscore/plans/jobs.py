@@ -243,103 +243,103 @@ def refit_on_current_isolates(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---------------------------------------------------------------- saved cards
 
 
-def score_isolates_with_card(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored, _ = scored_with_card(spark, tables_dir, with_label=False)
+def score_isolates_with_card(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
+    scored, _ = scored_with_card(spark, tables_dir, card_id, with_label=False)
     return scored.select("isolate_id", "raw_score", "risk_score", "risk_tier")
 
 
-def export_scored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored, _ = scored_with_card(spark, tables_dir)
-    rows = wf.scored_rows(scored)
+def export_scored_rows(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
+    scored, _ = scored_with_card(spark, tables_dir, card_id)
+    rows = reliable_checkpoint(spark, wf.scored_rows(scored))
     write_rows_csv(rows, run_folder(spark, "patient_risk_scores"))
     return rows
 
 
-def cohort_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored, _ = scored_with_card(spark, tables_dir, with_label=False)
-    return reports.cohort_filter(scored, "High")
+def cohort_filter(spark: SparkSession, tables_dir: str, card_id: int | None = None, tier: str = "High") -> DataFrame:
+    scored, _ = scored_with_card(spark, tables_dir, card_id, with_label=False)
+    return reports.cohort_filter(scored, tier)
 
 
-def score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored, _ = scored_with_card(spark, tables_dir, with_label=False)
+def score_summary(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
+    scored, _ = scored_with_card(spark, tables_dir, card_id, with_label=False)
     return reports.score_summary(scored)
 
 
-def tier_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored, c = scored_with_card(spark, tables_dir)
+def tier_profile(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
+    scored, c = scored_with_card(spark, tables_dir, card_id)
     return reports.tier_profile(scored, c.tier_names)
 
 
-def tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored, c = scored_with_card(spark, tables_dir)
+def tier_summary(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
+    scored, c = scored_with_card(spark, tables_dir, card_id)
     return reports.tier_summary(scored, c.tier_names)
 
 
-def tier_vs_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored, c = scored_with_card(spark, tables_dir)
+def tier_vs_overall(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
+    scored, c = scored_with_card(spark, tables_dir, card_id)
     return reports.tier_vs_overall(scored, c.tier_names)
 
 
-def score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored, c = scored_with_card(spark, tables_dir, with_label=False)
+def score_histogram(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
+    scored, c = scored_with_card(spark, tables_dir, card_id, with_label=False)
     return reports.score_histogram(scored, c.tier_names)
 
 
-def species_tier_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+def species_tier_mix(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
     """Which organisms fill each tier: per species group, the percentage of its isolates per tier."""
-    scored, c = scored_with_card(spark, tables_dir, with_label=False)
+    scored, c = scored_with_card(spark, tables_dir, card_id, with_label=False)
     return reports.tier_share_crosstab(fx.lump_rare_levels(scored), c.tier_names, row_col="sp_grp")
 
 
-def tier_drift_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tier_drift_by_year(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
     """Whether a saved card still separates risk in later years: tier shares and rates per year."""
-    scored, c = scored_with_card(spark, tables_dir)
+    scored, c = scored_with_card(spark, tables_dir, card_id)
     return reports.tier_drift_by_year(scored, c.tier_names)
 
 
-def tier_share_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored, c = scored_with_card(spark, tables_dir, with_label=False)
+def tier_share_crosstab(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
+    scored, c = scored_with_card(spark, tables_dir, card_id, with_label=False)
     return reports.tier_share_crosstab(scored, c.tier_names)
 
 
-def linear_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored, _ = scored_with_card(spark, tables_dir, with_label=False)
+def linear_trend(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
+    scored, _ = scored_with_card(spark, tables_dir, card_id, with_label=False)
     return reports.linear_trend(scored)
 
 
-def trend_line(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored, _ = scored_with_card(spark, tables_dir, with_label=False)
+def trend_line(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
+    scored, _ = scored_with_card(spark, tables_dir, card_id, with_label=False)
     return reports.trend_line(scored)
 
 
-def spearman(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored, _ = scored_with_card(spark, tables_dir, with_label=False)
+def spearman(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
+    scored, _ = scored_with_card(spark, tables_dir, card_id, with_label=False)
     return reports.spearman(scored)
 
 
-def scorecard_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored, c = scored_with_card(spark, tables_dir, with_label=False)
+def scorecard_table(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
+    scored, c = scored_with_card(spark, tables_dir, card_id, with_label=False)
     return reports.scorecard_table(scored, c)
 
 
-def tier_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored, _ = scored_with_card(spark, tables_dir, with_label=False)
+def tier_thresholds(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
+    scored, _ = scored_with_card(spark, tables_dir, card_id, with_label=False)
     return sc.tier_thresholds(scored)
 
 
-def assign_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored, _ = scored_with_card(spark, tables_dir, with_label=False)
+def assign_tier(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
+    scored, _ = scored_with_card(spark, tables_dir, card_id, with_label=False)
     tiers = sc.fitted_tiers(scored)
     return sc.assign_tier(scored.drop("risk_tier"), tiers).select("isolate_id", "risk_score", "risk_tier")
 
 
-def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored, _ = scored_with_card(spark, tables_dir)
+def roc_auc(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
+    scored, _ = scored_with_card(spark, tables_dir, card_id)
     return validation.roc_auc(scored, "risk_score")
 
 
-def roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored, _ = scored_with_card(spark, tables_dir)
+def roc_curve(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
+    scored, _ = scored_with_card(spark, tables_dir, card_id)
     return validation.roc_curve(scored, "risk_score")
 
 
@@ -356,31 +356,31 @@ def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.stratified_folds(lab, "MDR", preset.FOLDS, preset.FOLD_SEED)
 
 
-def _score_validation(spark: SparkSession, tables_dir: str):
-    scored, _ = scored_with_card(spark, tables_dir, once=True)
+def _score_validation(spark: SparkSession, tables_dir: str, card_id: int | None = None):
+    scored, _ = scored_with_card(spark, tables_dir, card_id, once=True)
     spec = fx.matrix_spec(scored)
     cells = wf.fold_input_cells(scored, spec, preset.FOLDS, preset.FOLD_SEED, shuffle_partitions(spark))
     return scored, spec, cells, wf.validate_score_model(cells)
 
 
-def oof_score_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored, _, _, sv = _score_validation(spark, tables_dir)
+def oof_score_probabilities(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
+    scored, _, _, sv = _score_validation(spark, tables_dir, card_id)
     return wf.oof_score_rows(scored, sv.models)
 
 
-def brier_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, _, _, sv = _score_validation(spark, tables_dir)
+def brier_score(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
+    _, _, _, sv = _score_validation(spark, tables_dir, card_id)
     return validation.brier_score(sv.cells, weight="n")
 
 
-def calibration_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, _, _, sv = _score_validation(spark, tables_dir)
+def calibration_curve(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
+    _, _, _, sv = _score_validation(spark, tables_dir, card_id)
     return validation.calibration_curve(sv.cells, weight="n")
 
 
-def card_calibration_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+def card_calibration_by_tier(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
     """Per tier of a saved card: mean out-of-fold predicted probability beside the observed rate."""
-    scored, c = scored_with_card(spark, tables_dir, once=True)
+    scored, c = scored_with_card(spark, tables_dir, card_id, once=True)
     cells = wf.fold_input_cells(scored, fx.matrix_spec(scored), preset.FOLDS, preset.FOLD_SEED,
                                 shuffle_partitions(spark))
     return reports.calibration_by_tier(wf.validate_score_model(cells).cells, c)
@@ -409,9 +409,9 @@ def forest_roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.roc_curve(forest_cells, "prob", weight="n", buckets=shuffle_partitions(spark))
 
 
-def validate_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validate_scorecard(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
     """Score model vs forest on shared folds; also writes both models' ROC and calibration tables."""
-    scored, _ = scored_with_card(spark, tables_dir, once=True)
+    scored, _ = scored_with_card(spark, tables_dir, card_id, once=True)
     result = wf.validate(scored)
     out = run_folder(spark, "validation")
     buckets = shuffle_partitions(spark)
@@ -422,8 +422,8 @@ def validate_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.summary
 
 
-def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored, c = scored_with_card(spark, tables_dir, once=True)
+def validation_summary(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
+    scored, c = scored_with_card(spark, tables_dir, card_id, once=True)
     return wf.validation_summary(scored, c, wf.validate(scored))
 
 
@@ -454,9 +454,12 @@ def feed_current_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feedops.feed_current_records(feed(spark, tables_dir))
 
 
-def upsert_scored_isolates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the feed into a new persistent target and return its scored current rows."""
-    target = run_folder(spark, "current_isolates")
+def upsert_scored_isolates(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the feed into the table kept at ``target`` and return its scored current rows.
+
+    Later runs with the same folder go on from what it holds; without one a new table is begun.
+    """
+    target = target or run_folder(spark, "current_isolates")
     merge_into_target(spark, target, feed(spark, tables_dir), isolates(spark, tables_dir))
     state = feedops.live(read_target(spark, target))
     scored = sc.score_with_card(state, card(spark, tables_dir))
@@ -464,8 +467,11 @@ def upsert_scored_isolates(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "risk_tier")
 
 
-def score_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the scoring stream over the feed until caught up; return its output table."""
-    base = run_folder(spark, "feed_scores")
+def score_feed_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Run the scoring stream over the feed until caught up; return its output table.
+
+    ``folder`` keeps the output and the stream's progress: a later run with it scores new messages only.
+    """
+    base = (folder or run_folder(spark, "feed_scores")).rstrip("/")
     return run_feed_scoring(spark, tables.table_path(tables_dir, "isolate_feed"), card(spark, tables_dir),
                             f"{base}/output", f"{base}/checkpoint")

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointscore import preset
-from pointscore.functions.numeric import fixed_text, flag, round_half_even
+from pointscore.functions.numeric import fixed_text, flag
 from pointscore.operators import features as fx
 from pointscore.operators import reports, screening, validation
 from pointscore.operators.scorecard import (
-    BUNDLE_COLUMNS, FittedScorecard, Scorecard, fit_scorecard, label_features, rank_coefficients,
+    FittedScorecard, Scorecard, fit_scorecard, label_features, rank_coefficients,
     save_scorecard, score_with_card, with_validation,
 )
 from pointscore.session import broadcast_if_small, reliable_checkpoint, run_folder, shuffle_partitions
@@ -139,12 +139,6 @@ def oof_score_rows(scored: DataFrame, models: dict, k: int = preset.FOLDS, seed:
                        validation.fold_probability(models, F.col("risk_score"), F.col("fold")).alias("prob"))
 
 
-def oof_forest_rows(scored: DataFrame, result: Validation, k: int = preset.FOLDS, seed: int = preset.FOLD_SEED,
-                    buckets: int | None = None) -> DataFrame:
-    """Per isolate row: fold, MDR and the forest's out-of-fold probability."""
-    return oof_forest_join(scored, result.spec, result.forest_cells, k, seed, buckets)
-
-
 def oof_forest_join(scored: DataFrame, spec: fx.MatrixSpec, forest_cells: DataFrame, k: int = preset.FOLDS,
                     seed: int = preset.FOLD_SEED, buckets: int | None = None) -> DataFrame:
     """Attach each row's out-of-fold forest probability by its (fold, inputs, label) cell."""
@@ -228,7 +222,8 @@ def analysis_run(spark: SparkSession, isolates: DataFrame, classes: Mapping[str,
     the saved card bundle and the dashboard tables, and returns the tier summary.
     """
     out = out_dir.rstrip("/")
-    lab = labelled(isolates, classes)
+    # the one pass over the extract: everything after reads these narrow rows
+    lab = reliable_checkpoint(spark, labelled(isolates, classes).drop(*fx.result_columns(isolates)))
     report = screening.risk_factor_report(screening.contingency_cells(lab))
     write_report_csv(report, f"{out}/univariate_analysis")
 
@@ -248,10 +243,6 @@ def analysis_run(spark: SparkSession, isolates: DataFrame, classes: Mapping[str,
     return summary
 
 
-def bundle_frame(spark: SparkSession, card: Scorecard) -> DataFrame:
-    return card.to_frame(spark).select(*BUNDLE_COLUMNS)
-
-
 def card_tier_comparison(lab: DataFrame, cards: list[Scorecard]) -> DataFrame:
     """Score every row with every card; per (card, tier): n, outcome %, the card's AUC.
 

@@ -69,33 +69,18 @@ def apply_record_schema(df: DataFrame, leading: dict | None = None) -> DataFrame
     return df.select(*cols)
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores.
-
-    A small extract stored as one file with one row group is read by a single
-    task, and every per-row expression after it (cleaning, class counts,
-    scoring) would run in that task. Only such a scan is spread round-robin
-    over the default parallelism; a large extract already scans in more
-    partitions than there are cores and is left as it is, so no shuffle is
-    added where the scan is parallel.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
+def read_isolates(spark: SparkSession, path: str, fmt: str = "parquet", partitions: int | None = None) -> DataFrame:
+    """Read an isolate extract (Parquet or headed CSV) with the declared schema.
 
-def read_isolates(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read an isolate extract (Parquet or headed CSV) with the declared schema."""
+    In a CSV the missing-value markers mean a missing cell in every column. An extract of one
+    row group is scanned by a single task; ``partitions`` spreads its rows at the price of a shuffle.
+    """
     if fmt == "csv":
-        raw = (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("nullValue", None)
-            .option("emptyValue", "")
-            .csv(path)
-        )
+        raw = spark.read.option("header", True).option("inferSchema", False).option("emptyValue", "").csv(path)
+        raw = raw.select(*(missing_to_null(F.col(f"`{c}`")).alias(c) for c in raw.columns))
     else:
         raw = spark.read.parquet(path)
-    return apply_record_schema(spread_narrow_scan(raw))
+    return apply_record_schema(raw.repartition(partitions) if partitions else raw)
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pointscore.operators import feed as feedops
 from pointscore.operators.scorecard import Factor, Scorecard, Tier, score_with_card
-from pointscore.operators.target import merge_into_target, read_target
+from pointscore.operators.target import latest_version, merge_into_target, read_target
 from pointscore.plans import jobs
 from pointscore.streaming.feed_scoring import run_feed_scoring
 
@@ -64,6 +64,16 @@ def test_current_table_has_one_row_per_isolate(spark, small_dir):
     assert {r[0] for r in out.select("source").distinct().collect()} <= {"batch", "feed"}
 
 
+def test_later_runs_go_on_from_the_folders_named(spark, small_dir, scratch):
+    first = jobs.upsert_scored_isolates(spark, small_dir, f"{scratch}/table").count()
+    assert jobs.upsert_scored_isolates(spark, small_dir, f"{scratch}/table").count() == first
+    assert latest_version(spark, f"{scratch}/table")[0] == 2
+    scored = jobs.score_feed_stream(spark, small_dir, f"{scratch}/stream").count()
+    files = sorted(os.listdir(f"{scratch}/stream/output"))
+    assert jobs.score_feed_stream(spark, small_dir, f"{scratch}/stream").count() == scored
+    assert sorted(os.listdir(f"{scratch}/stream/output")) == files
+
+
 CARD = Scorecard(
     factors=(Factor("gram_neg", "Gram-negative", 4), Factor("era_recent", "Recent", 2), Factor("male", "Male", -1)),
     score_offset=-1,

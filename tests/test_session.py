@@ -1,7 +1,6 @@
-"""Session helpers: memory settings, the per-task budget and spreading a narrow scan."""
+"""Session helpers: memory settings and the per-task budget."""
 
 from pointscore.session import _size_mb, task_memory_budget_mb
-from pointscore.sources.tables import spread_narrow_scan
 
 
 def test_size_mb_units():
@@ -18,13 +17,3 @@ def test_task_memory_budget_is_clamped(spark):
     assert 256 <= budget <= 2048
     assert task_memory_budget_mb(spark, share=1000.0) == 2048
     assert task_memory_budget_mb(spark, share=0.0) == 256
-
-
-def test_spread_narrow_scan_only_when_narrow(spark, scratch):
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(0, 1000, 1, 1)
-    spread = spread_narrow_scan(one)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
-    wide = spark.range(0, 1000, 1, cores + 3)
-    assert spread_narrow_scan(wide).rdd.getNumPartitions() == cores + 3
