@@ -61,7 +61,7 @@ class PairIndexBpe:
         self.pieces |= {i: content.encode() for i, content in special.items()}
         self.specials = {content: i for i, content in special.items()}
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")") if special else None
-        self.words = RememberedWords(spaced_units, RememberedWords(self.split, self.encode_words).ids)
+        self.words = RememberedWords(spaced_units, RememberedWords(self.split, self.encode_words).at_once)
 
     def split(self, text: str) -> list[str]:
         if self.special is None or not self.special.search(text):

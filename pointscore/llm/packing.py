@@ -82,7 +82,7 @@ def word_encoder(path: str) -> RememberedWords:
                 yield together[start:stop].tobytes()
                 start = stop + 1
 
-    return RememberedWords(split, RememberedWords(parts, encode).ids)
+    return RememberedWords(split, RememberedWords(parts, encode).at_once)
 
 
 def cut_documents(docs: DataFrame, path: str, sequence: int = SEQUENCE) -> DataFrame:

@@ -25,20 +25,21 @@ class RememberedWords:
         """The packed ids of each text."""
         waiting, size = [], 0
         for text in texts:
-            waiting.append(self.split(text))
+            waiting.append(text)
             size += len(text)
             if size >= CHARS_AT_ONCE:
-                yield from self._joined(waiting)
+                yield from self.at_once(waiting)
                 waiting, size = [], 0
-        yield from self._joined(waiting)
+        yield from self.at_once(waiting)
 
-    def _joined(self, documents: list[list[str]]) -> Iterator[bytes]:
+    def at_once(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of each of a few texts, whose new words are encoded together."""
         if len(self.known) > MAX_REMEMBERED:
             self.known.clear()
-        new = [w for w in set().union(*documents) if w not in self.known]
-        self.known.update(zip(new, self.encode(new)))
-        for words in documents:
-            yield b"".join(map(self.known.__getitem__, words))
+        known, documents = self.known, list(map(self.split, texts))
+        new = [w for w in set().union(*documents) if w not in known]
+        known.update(zip(new, self.encode(new)))
+        return [known[words[0]] if len(words) == 1 else b"".join(map(known.__getitem__, words)) for words in documents]
 
 
 def unpack(ids: bytes) -> np.ndarray:
