@@ -95,10 +95,6 @@ def mdr_flag(df: DataFrame, classes: Mapping[str, str], min_classes: int = prese
     return counted.withColumn("MDR", flag(F.col("n_resistant_classes") >= F.lit(min_classes)))
 
 
-def mdr_expr(df: DataFrame, classes: Mapping[str, str], min_classes: int = preset.MDR_MIN_CLASSES) -> Column:
-    return flag(resistant_class_count_expr(result_columns(df), classes) >= F.lit(min_classes))
-
-
 def drug_class_lookup(df: DataFrame, catalog: DataFrame, id_col: str = "isolate_id",
                       resistant: str = preset.RESISTANT) -> DataFrame:
     """Long form of the resistant results: one row per (row, resistant catalogued drug)."""

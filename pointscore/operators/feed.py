@@ -64,11 +64,9 @@ def live(state: DataFrame) -> DataFrame:
 
 def feed_current_records(feed: DataFrame) -> DataFrame:
     """Current version of every isolate the feed mentions; withdrawn isolates dropped."""
-    state = live(current_state(None, feed))
-    return state.select(
-        "isolate_id", F.col("last_feed_id").alias("feed_id"), "received_at",
-        "date", "patient", "age", "gender", "ward", "mo",
-    )
+    record = ("date", "patient", "age", "gender", "ward", "mo")
+    state = live(current_state(None, feed.select(*MESSAGE_COLUMNS, *record)))
+    return state.select("isolate_id", F.col("last_feed_id").alias("feed_id"), "received_at", *record)
 
 
 def current_isolates(isolates: DataFrame, feed: DataFrame) -> DataFrame:

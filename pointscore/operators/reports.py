@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointscore import preset
-from pointscore.functions.numeric import fixed_text, int_text, round_half_even, student_t_two_sided
+from pointscore.functions.numeric import chi_square_1df_upper_tail, int_text, round_half_even, student_t_two_sided
 from pointscore.operators.scorecard import Scorecard
+from pointscore.operators.surveillance import known_date
 
 EN_DASH = "–"
 
@@ -240,15 +241,6 @@ def cohort_filter(scored: DataFrame, tier: str = "High") -> DataFrame:
     return scored.where(F.col("risk_tier") == F.lit(tier)).select("isolate_id", "age", "risk_score")
 
 
-def percent_text(col: Column) -> Column:
-    return F.concat(fixed_text(col, 1), F.lit("%"))
-
-
-def signed_text(col: Column, digits: int) -> Column:
-    r = round_half_even(col, digits)
-    return F.concat(F.when(r >= 0, F.lit("+")).otherwise(F.lit("")), F.format_string(f"%.{digits}f", r))
-
-
 def tier_drift_by_year(scored: DataFrame, tiers: Sequence[str], label: str = "MDR",
                        year: str = "year") -> DataFrame:
     """Per sample year and tier: n, share of that year's isolates and outcome %.
@@ -274,6 +266,28 @@ def tier_drift_by_year(scored: DataFrame, tiers: Sequence[str], label: str = "MD
     ]))).orderBy(F.asc_nulls_last("year"), "_pos").drop("_pos")
 
 
+def tier_trend_test(scored: DataFrame, tiers: Sequence[str], label: str = "MDR", year: str = "year") -> DataFrame:
+    """Per tier: the slope of the outcome % over sample years and a chi-square test for trend.
+
+    Rows without a sample date don't count. A tier of fewer than two years or of a single outcome
+    can't be tested: its chi2 is NULL and its p 1.
+    """
+    x, y = F.col(year).cast("double"), F.col(label).cast("double")
+    row = scored.where(known_date().isNotNull()).agg(*_tier_aggs(tiers, "risk_tier", {
+        "n": lambda at: F.count_if(at),
+        "c": lambda at: F.covar_pop(F.when(at, x), F.when(at, y)),
+        "x": lambda at: F.var_pop(F.when(at, x)),
+        "y": lambda at: F.var_pop(F.when(at, y)),
+    }))
+    return _unfold(row, [
+        F.struct(F.lit(t).alias("risk_tier"), F.col(f"_n{i}").alias("n"),
+                 F.when(F.col(f"_x{i}") > 0, F.lit(100.0) * F.col(f"_c{i}") / F.col(f"_x{i}")).alias("slope_pp"),
+                 F.when((F.col(f"_x{i}") > 0) & (F.col(f"_y{i}") > 0),
+                        F.col(f"_n{i}") * F.col(f"_c{i}") * F.col(f"_c{i}") / (F.col(f"_x{i}") * F.col(f"_y{i}"))).alias("chi2"))
+        for i, t in enumerate(tiers)
+    ]).withColumn("p", F.when(F.col("chi2").isNull(), F.lit(1.0)).otherwise(chi_square_1df_upper_tail(F.col("chi2"))))
+
+
 def calibration_by_tier(cells: DataFrame, card: Scorecard, weight: str = "n", label: str = "MDR",
                         score: str = "risk_score", prob: str = "prob") -> DataFrame:
     """Per tier of a card: n, mean predicted probability, observed rate and their gap.

@@ -271,3 +271,30 @@ def fit_forests(cells: DataFrame, feature_cols: Sequence[str], k: int = preset.F
         scored = scored.drop("_x", "rawPrediction", "probability", "prediction")
         out = scored if out is None else out.unionByName(scored)
     return out
+
+
+def decision_curve(cells: DataFrame, model: str, label: str = "MDR", prob: str = "prob", weight: str = "n") -> DataFrame:
+    """Net benefit of treating everyone at or above each risk threshold from 1 to 99 percent.
+
+    The cells are counted by the highest threshold that their probability reaches; what follows has
+    at most 100 rows.
+    """
+    p, w, y = F.col(prob), F.col(weight), F.col(label)
+    near = F.floor(p * 100)
+    reached = F.when(p >= (near + 1) / 100.0, near + 1).when(p < near / 100.0, near - 1).otherwise(near)
+    counts = cells.groupBy(F.least(reached, F.lit(99)).cast("int").alias("reached")).agg(
+        F.sum(w * y).alias("pos"), F.sum(w * (1 - y)).alias("neg"))
+    at = Window.orderBy(F.desc("threshold_pct"))
+    every = cells.sparkSession.range(100).select(F.col("id").cast("int").alias("threshold_pct"))
+    sums = every.join(counts, F.col("threshold_pct") == F.col("reached"), "left").select(
+        "threshold_pct", *[F.coalesce(F.sum(c).over(at), F.lit(0)).cast("bigint").alias(o) for c, o in (("pos", "tp"), ("neg", "fp"))])
+    whole = Window.partitionBy()  # the row of threshold 0 counts everyone
+    sums = sums.withColumn("_p", F.max("tp").over(whole)).withColumn("_n", F.max("fp").over(whole))
+    t = F.col("threshold_pct") / 100.0
+
+    def benefit(tp: str, fp: str) -> Column:
+        n = F.col("_p") + F.col("_n")
+        return F.try_divide(F.col(tp), n) - F.try_divide(F.col(fp), n) * t / (1 - t)
+
+    return sums.where("threshold_pct > 0").select(F.lit(model).alias("model"), "threshold_pct", "tp", "fp",
+                                                  benefit("tp", "fp").alias("net_benefit"), benefit("_p", "_n").alias("treat_all"))

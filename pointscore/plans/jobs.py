@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pointscore import preset
 from pointscore.operators import features as fx
 from pointscore.operators import feed as feedops
-from pointscore.operators import reports, screening, validation
+from pointscore.operators import cell_models, reports, screening, surveillance, validation
 from pointscore.operators import scorecard as sc
 from pointscore.operators.target import merge_into_target, read_target
 from pointscore.plans import workflow as wf
@@ -47,6 +47,17 @@ def labelled_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reliable_checkpoint(spark, labelled(spark, tables_dir))
 
 
+def current_labelled(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """MDR and the named columns of the current record of each isolate, after the feed.
+
+    Records are labelled before they are merged, so that no test results are shuffled.
+    """
+    known = classes(spark, tables_dir)
+    batch, messages = (fx.mdr_flag(df, known) for df in (isolates(spark, tables_dir), feed(spark, tables_dir)))
+    return feedops.current_isolates(batch.select("isolate_id", *columns, "MDR"),
+                                    messages.select(*feedops.MESSAGE_COLUMNS, *columns, "MDR"))
+
+
 def card(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> sc.Scorecard:
     return sc.load_card(tables.read_scorecards(spark, tables_dir), card_id)
 
@@ -184,6 +195,30 @@ def risk_factor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
+def adjusted_odds_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Odds ratios of the eight indicators, each adjusted for the others and for repeated patients."""
+    rows = fx.indicator_features(labelled(spark, tables_dir)).select("patient", *preset.INDICATORS, "MDR")
+    return cell_models.adjusted_odds_ratios(reliable_checkpoint(spark, rows))
+
+
+# ---------------------------------------------------------------- surveillance
+
+
+def patient_repeat_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients with several isolates, to see whether a few of them inflate the rates."""
+    return surveillance.patient_repeat_profile(labelled(spark, tables_dir))
+
+
+def antibiogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The yearly cumulative antibiogram of first isolates."""
+    return surveillance.antibiogram(isolates(spark, tables_dir))
+
+
+def resistance_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which a ward has far more resistant isolates of a species than before."""
+    return surveillance.resistance_alerts(current_labelled(spark, tables_dir, ["date", "ward", "mo"]))
+
+
 # ---------------------------------------------------------------- scorecard fit
 
 
@@ -234,10 +269,8 @@ def fit_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refit_on_current_isolates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    current = feedops.current_isolates(isolates(spark, tables_dir), tables.read_feed(
-        spark, tables.table_path(tables_dir, "isolate_feed")))
-    lab = wf.labelled(current.drop("source", "last_feed_id"), classes(spark, tables_dir))
-    return sc.fit_scorecard(fx.indicator_features(lab)).coefficient_table(spark)
+    current = current_labelled(spark, tables_dir, ["date", "age", "gender", "ward", "mo"])
+    return sc.fit_scorecard(fx.indicator_features(current)).coefficient_table(spark)
 
 
 # ---------------------------------------------------------------- saved cards
@@ -297,6 +330,12 @@ def tier_drift_by_year(spark: SparkSession, tables_dir: str, card_id: int | None
     return reports.tier_drift_by_year(scored, c.tier_names)
 
 
+def tier_trend_test(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
+    """Whether the resistance rate of each tier really drifts over the years, or only by chance."""
+    scored, c = scored_with_card(spark, tables_dir, card_id)
+    return reports.tier_trend_test(scored, c.tier_names)
+
+
 def tier_share_crosstab(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
     scored, c = scored_with_card(spark, tables_dir, card_id, with_label=False)
     return reports.tier_share_crosstab(scored, c.tier_names)
@@ -358,31 +397,29 @@ def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _score_validation(spark: SparkSession, tables_dir: str, card_id: int | None = None):
     scored, _ = scored_with_card(spark, tables_dir, card_id, once=True)
-    spec = fx.matrix_spec(scored)
-    cells = wf.fold_input_cells(scored, spec, preset.FOLDS, preset.FOLD_SEED, shuffle_partitions(spark))
-    return scored, spec, cells, wf.validate_score_model(cells)
+    cells = wf.fold_input_cells(scored, None, preset.FOLDS, preset.FOLD_SEED, shuffle_partitions(spark))
+    return scored, wf.validate_score_model(cells)
 
 
 def oof_score_probabilities(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
-    scored, _, _, sv = _score_validation(spark, tables_dir, card_id)
+    scored, sv = _score_validation(spark, tables_dir, card_id)
     return wf.oof_score_rows(scored, sv.models)
 
 
 def brier_score(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
-    _, _, _, sv = _score_validation(spark, tables_dir, card_id)
+    _, sv = _score_validation(spark, tables_dir, card_id)
     return validation.brier_score(sv.cells, weight="n")
 
 
 def calibration_curve(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
-    _, _, _, sv = _score_validation(spark, tables_dir, card_id)
+    _, sv = _score_validation(spark, tables_dir, card_id)
     return validation.calibration_curve(sv.cells, weight="n")
 
 
 def card_calibration_by_tier(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
     """Per tier of a saved card: mean out-of-fold predicted probability beside the observed rate."""
     scored, c = scored_with_card(spark, tables_dir, card_id, once=True)
-    cells = wf.fold_input_cells(scored, fx.matrix_spec(scored), preset.FOLDS, preset.FOLD_SEED,
-                                shuffle_partitions(spark))
+    cells = wf.fold_input_cells(scored, None, preset.FOLDS, preset.FOLD_SEED, shuffle_partitions(spark))
     return reports.calibration_by_tier(wf.validate_score_model(cells).cells, c)
 
 
@@ -422,6 +459,19 @@ def validate_scorecard(spark: SparkSession, tables_dir: str, card_id: int | None
     return result.summary
 
 
+def decision_curve(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
+    """From which risk on acting on the score or the forest does more good than treating everyone."""
+    scored, _ = scored_with_card(spark, tables_dir, card_id, once=True)
+    result = wf.validate(scored)
+    return validation.decision_curve(result.score_cells, "score").unionByName(
+        validation.decision_curve(result.forest_cells, "forest"))
+
+
+def temporal_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How cards made in each year would have done on the isolates of the next."""
+    return cell_models.temporal_validation(fx.indicator_features(labelled(spark, tables_dir)))
+
+
 def validation_summary(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
     scored, c = scored_with_card(spark, tables_dir, card_id, once=True)
     return wf.validation_summary(scored, c, wf.validate(scored))

@@ -77,10 +77,10 @@ class ScoreValidation:
     brier: float | None
 
 
-def fold_input_cells(scored: DataFrame, spec: fx.MatrixSpec, k: int, seed: int, buckets: int) -> DataFrame:
-    """(isolate, fold) cells with copy counts, score and forest inputs, checkpointed."""
-    inputs = scored.select("isolate_id", "MDR", "risk_score", *forest_inputs(scored, spec))
-    groups = validation.fold_groups(inputs, "MDR", ["risk_score", *FOREST_INPUTS], seed, buckets)
+def fold_input_cells(scored: DataFrame, spec: fx.MatrixSpec | None, k: int, seed: int, buckets: int) -> DataFrame:
+    """(isolate, fold) cells with copy counts and score, checkpointed; with a ``spec`` also the forest inputs."""
+    inputs = scored.select("isolate_id", "MDR", "risk_score", *(forest_inputs(scored, spec) if spec else ()))
+    groups = validation.fold_groups(inputs, "MDR", ["risk_score", *(FOREST_INPUTS if spec else ())], seed, buckets)
     return reliable_checkpoint(scored.sparkSession, validation.fold_cells(groups, k))
 
 
@@ -97,7 +97,7 @@ def validate_score_model(cells: DataFrame, k: int = preset.FOLDS) -> ScoreValida
 
 
 def validate_forest(cells: DataFrame, spec: fx.MatrixSpec, k: int = preset.FOLDS,
-                    trees: int = preset.FOREST_TREES, max_depth: int = 12) -> DataFrame:
+                    trees: int = preset.FOREST_TREES, max_depth: int = preset.FOREST_DEPTH) -> DataFrame:
     """Out-of-fold forest probabilities per (fold, inputs, label) cell, checkpointed."""
     fcells = cells.groupBy("fold", *FOREST_INPUTS, "MDR").agg(F.sum("n").alias("n"))
     feats = encoded_features(spec)
@@ -107,7 +107,7 @@ def validate_forest(cells: DataFrame, spec: fx.MatrixSpec, k: int = preset.FOLDS
 
 
 def validate(scored: DataFrame, spec: fx.MatrixSpec | None = None, k: int = preset.FOLDS,
-             seed: int = preset.FOLD_SEED, trees: int = preset.FOREST_TREES, max_depth: int = 12,
+             seed: int = preset.FOLD_SEED, trees: int = preset.FOREST_TREES, max_depth: int = preset.FOREST_DEPTH,
              buckets: int | None = None) -> Validation:
     """Cross-validate the card's score (logistic on the score) against a random forest.
 
@@ -215,7 +215,7 @@ def dashboard_tables(spark: SparkSession, scored: DataFrame, fit: FittedScorecar
 
 
 def analysis_run(spark: SparkSession, isolates: DataFrame, classes: Mapping[str, str], out_dir: str,
-                 trees: int = preset.FOREST_TREES, max_depth: int = 12) -> DataFrame:
+                 trees: int = preset.FOREST_TREES, max_depth: int = preset.FOREST_DEPTH) -> DataFrame:
     """The whole analysis from the raw extract; writes every output under ``out_dir``.
 
     Writes the screening, coefficient and tier CSVs, the per-isolate scored rows,

@@ -71,6 +71,12 @@ ERA_BANDS = (
     (2011, 2017, "Recent (2012–17)"),
 )
 
+# First and last sampling year that the eras cover.
+FIRST_YEAR = 2002
+LAST_YEAR = 2017
+# Date that an export writes for an unknown one.
+PLACEHOLDER_DATE = "1900-01-01"
+
 # Ward levels screened against the outcome.
 WARDS = ("ICU", "Clinical", "Outpatient")
 
@@ -110,8 +116,16 @@ FOLDS = 5
 FOLD_SEED = 42
 FOREST_TREES = 200
 FOREST_SEED = 42
+# Trees stop here: their nodes are held by the driver, and full trees grow with the data.
+FOREST_DEPTH = 12
 TOP_SPECIES = 15
 OTHER_SPECIES = "Other"
 CALIBRATION_BINS = 10
 HISTOGRAM_BINS = 15
 TREND_POINTS = 100
+
+# An antibiogram row is reportable from this many tested patients.
+ANTIBIOGRAM_MIN_TESTED = 30
+# A month is an alert from this many cases, and this many square roots above the expected number.
+ALERT_MIN_CASES = 3
+ALERT_LIMIT = 3.0
