@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import math
 import re
-import sys
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -102,14 +103,29 @@ def telling_features(rows: Iterable[Counter], labels: np.ndarray, least: int, mo
 
 
 def _table(rows: Iterable[Counter], at: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    found = [(r, at[f], math.log1p(n)) for r, row in enumerate(rows) for f, n in row.items() if f in at]
-    r, c, v = zip(*found) if found else ((), (), ())
-    return np.array(r, np.int64), np.array(c, np.int64), np.array(v, np.float64)
+    r, c, v = array("q"), array("q"), array("d")
+    for k, row in enumerate(rows):
+        found = [f for f in row if f in at]
+        r.extend(repeat(k, len(found)))
+        c.extend(map(at.__getitem__, found))
+        v.extend(math.log1p(row[f]) for f in found)
+    return np.array(r), np.array(c), np.array(v)
 
 
-def fit(documents: list[Counter], labels: list[int], penalty: float = 1.0, shrink: float = 1e-4,
+class CountedTexts:
+    """Word counts of texts, packed in a table with columns words and counts; each pass unpacks one text at a time."""
+
+    def __init__(self, table: pa.Table):
+        self.table = table
+
+    def __iter__(self) -> Iterator[Counter]:
+        for words, counts in zip(self.table["words"], self.table["counts"]):
+            yield Counter(dict(zip(words.as_py().split(" "), counts.as_py()))) if len(counts) else Counter()
+
+
+def fit(documents: Iterable[Counter], labels: list[int], penalty: float = 1.0, shrink: float = 1e-4,
         least: int = 5, most: int = MAX_FEATURES, steps: int = 300, rate: float = 0.1) -> WordModel:
-    """Fit the model to word counts and 0/1 labels; ``penalty`` weighs the swapped texts.
+    """Fit the model to word counts, passed over several times, and 0/1 labels; ``penalty`` weighs the swapped texts.
 
     Both labels weigh the same in total. Only the ``most`` telling features of at least ``least``
     texts get a weight. Without texts of both labels every text scores 0.
@@ -121,17 +137,18 @@ def fit(documents: list[Counter], labels: list[int], penalty: float = 1.0, shrin
     known = telling_features(map(features, documents), y, least, most)  # features are made anew each time, to hold few at once
     at = {f: i for i, f in enumerate(known)}
     r, c, v = _table(map(features, documents), at)
-    pairs = [(i, other) for i, d in enumerate(documents) for other in counterfactuals(d)]
-    first, second = _table((features(documents[i]) for i, _ in pairs), at), _table((features(other) for _, other in pairs), at)
+    pairs = sum(len(counterfactuals(d)) for d in documents)
+    first = _table((row for d in documents for row in repeat(features(d), len(counterfactuals(d)))), at)
+    second = _table((features(other) for d in documents for other in counterfactuals(d)), at)
     weights, slopes, squares = (np.zeros(len(known) + 1) for _ in range(3))  # the last is the bias
     for step in range(1, steps + 1):
         raw = weights[-1] + np.bincount(r, weights[c] * v, len(y))
         error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - y) * weight
         slope = np.append(np.bincount(c, error[r] * v, len(known)) + shrink * weights[:-1], error.sum())
         if pairs:
-            gap = np.bincount(first[0], weights[first[1]] * first[2], len(pairs))
-            gap -= np.bincount(second[0], weights[second[1]] * second[2], len(pairs))
-            gap *= 2 * penalty / len(pairs)
+            gap = np.bincount(first[0], weights[first[1]] * first[2], pairs)
+            gap -= np.bincount(second[0], weights[second[1]] * second[2], pairs)
+            gap *= 2 * penalty / pairs
             slope[:-1] += np.bincount(first[1], gap[first[0]] * first[2], len(known))
             slope[:-1] -= np.bincount(second[1], gap[second[0]] * second[2], len(known))
         slopes = 0.9 * slopes + 0.1 * slope
@@ -152,9 +169,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
                 "counts": pa.array([list(d.values()) for d in found], pa.list_(pa.int32()))})
 
     found = sample.select("text", "label").mapInArrow(count, "label int, words string, counts array<int>").toArrow()
-    documents = [Counter(dict(zip(map(sys.intern, w.as_py().split(" ")), n.as_py()))) if len(n) else Counter()
-                 for w, n in zip(found["words"], found["counts"])]
-    return fit(documents, found["label"].to_pylist())
+    return fit(CountedTexts(found), found["label"].to_pylist())
 
 
 def score_toxicity(docs: DataFrame, model: WordModel) -> DataFrame:
