@@ -1,20 +1,18 @@
 """A persistent, versioned table of current isolates, merged from feed messages.
 
 Each merge reads the newest committed state, reduces it together with the new
-messages (see ``feed.reduce_state``) and writes a new state folder; a small
-commit log names the folder of every version. A merge that dies before its
-commit leaves an unreferenced folder that readers ignore. Deletions stay as
-tombstones so that a replayed older upsert cannot bring a record back.
+messages (see ``feed.reduce_state``) and writes a new state folder; a small file
+per version names its folder. That file appears whole and only if the version is
+new, so of two merges at once one fails and neither hides the other. A merge that
+dies before its commit leaves an unreferenced folder that readers ignore.
+Deletions stay as tombstones so that a replayed older upsert cannot bring a record back.
 """
 
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pointscore.operators.feed import batch_state, message_state, reduce_state
 
@@ -25,14 +23,29 @@ def _log_path(target: str) -> str:
 
 def latest_version(spark: SparkSession, target: str) -> tuple[int, str | None]:
     """(version, state folder) of the newest commit; (0, None) for a new target."""
-    try:
-        log = spark.read.parquet(_log_path(target))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0, None  # no commit log yet: a target that was never written
-    row = log.orderBy(F.desc("version")).limit(1).collect()
-    return (int(row[0]["version"]), row[0]["path"]) if row else (0, None)
+    log = spark._jvm.org.apache.hadoop.fs.Path(_log_path(target))
+    files = log.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(log):
+        return 0, None
+    names = [status.getPath().getName() for status in files.listStatus(log)]
+    version = max((int(name) for name in names if name.isdigit()), default=0)
+    if not version:
+        return 0, None
+    folder = spark.read.text(f"{_log_path(target)}/{version:06d}").collect()[0][0]
+    return version, f"{target.rstrip('/')}/{folder}"
+
+
+def commit_version(spark: SparkSession, target: str, version: int, folder: str) -> None:
+    """Name ``folder`` as the state of ``version``; fails if another merge has committed that version."""
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    draft = hadoop.Path(f"{_log_path(target)}/.draft-{uuid.uuid4().hex}")
+    out = draft.getFileSystem(conf).create(draft, False)
+    out.write(bytearray(folder.encode()))
+    out.close()
+    final = hadoop.Path(f"{_log_path(target)}/{version:06d}")
+    whole = final.getFileSystem(conf).makeQualified(final)
+    keep_existing = spark._sc._gateway.new_array(hadoop.Options.Rename, 0)
+    hadoop.FileContext.getFileContext(whole.toUri(), conf).rename(draft, whole, keep_existing)
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame | None:
@@ -55,9 +68,7 @@ def merge_into_target(spark: SparkSession, target: str, feed: DataFrame,
         parts = batch_state(isolates).unionByName(parts)
     merged = reduce_state(parts)
     new_version = version + 1
-    folder = f"{target.rstrip('/')}/state-{new_version:06d}-{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").parquet(folder)
-    commit = spark.createDataFrame(
-        [(new_version, folder, datetime.now())], "version int, path string, committed_at timestamp")
-    commit.coalesce(1).write.mode("append").parquet(_log_path(target))
+    folder = f"state-{new_version:06d}-{uuid.uuid4().hex}"
+    merged.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/{folder}")
+    commit_version(spark, target, new_version, folder)
     return new_version

@@ -6,7 +6,7 @@ fixed card and appends to a Parquet folder through the file sink, whose commit
 log makes the output exactly-once: a restarted query resumes from its
 checkpoint without losing or repeating rows. No watermark is used, because a
 message must never be dropped for lateness; the deduplication state therefore
-holds every feed_id seen (use the RocksDB state store for large feeds).
+holds every feed_id seen, in RocksDB on the executors' disks rather than in their heap.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pointscore.operators.feed import UPSERT
 from pointscore.operators.scorecard import Scorecard, score_with_card
 from pointscore.sources.tables import read_feed_stream
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 OUTPUT_COLUMNS = ("feed_id", "isolate_id", "received_at", "raw_score", "risk_score", "risk_tier")
 
 
@@ -43,7 +44,13 @@ def start_feed_scoring(spark: SparkSession, feed_path: str, card: Scorecard, out
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    spark.conf.set(provider, ROCKSDB)
+    try:
+        return writer.start()  # the query keeps the settings that it starts with
+    finally:
+        spark.conf.set(provider, before) if before else spark.conf.unset(provider)
 
 
 def run_feed_scoring(spark: SparkSession, feed_path: str, card: Scorecard, output_path: str,

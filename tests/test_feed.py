@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pointscore.operators import feed as feedops
 from pointscore.operators.scorecard import Factor, Scorecard, Tier, score_with_card
-from pointscore.operators.target import latest_version, merge_into_target, read_target
+from pointscore.operators.target import commit_version, latest_version, merge_into_target, read_target
 from pointscore.plans import jobs
 from pointscore.streaming.feed_scoring import run_feed_scoring
 
@@ -74,6 +74,18 @@ def test_later_runs_go_on_from_the_folders_named(spark, small_dir, scratch):
     assert sorted(os.listdir(f"{scratch}/stream/output")) == files
 
 
+def test_of_two_merges_at_once_one_fails(spark, scratch):
+    feed = _msgs(spark, [(1, 10, "upsert", T0, dt.date(2010, 1, 1), "A")])
+    for target in (f"{scratch}/plain", f"file://{scratch}/uri"):
+        assert latest_version(spark, target) == (0, None)
+        assert merge_into_target(spark, target, feed) == 1
+        with pytest.raises(Exception, match="(?i)exist"):
+            commit_version(spark, target, 1, "state-of-the-other-merge")
+        assert latest_version(spark, target)[0] == 1
+        assert [r["mo"] for r in read_target(spark, target).collect()] == ["A"]
+        assert merge_into_target(spark, target, feed) == 2
+
+
 CARD = Scorecard(
     factors=(Factor("gram_neg", "Gram-negative", 4), Factor("era_recent", "Recent", 2), Factor("male", "Male", -1)),
     score_offset=-1,
