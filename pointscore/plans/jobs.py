@@ -504,7 +504,8 @@ def feed_current_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feedops.feed_current_records(feed(spark, tables_dir))
 
 
-def upsert_scored_isolates(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+def upsert_scored_isolates(spark: SparkSession, tables_dir: str, target: str | None = None,
+                           card_id: int | None = None) -> DataFrame:
     """Merge the feed into the table kept at ``target`` and return its scored current rows.
 
     Later runs with the same folder go on from what it holds; without one a new table is begun.
@@ -512,16 +513,17 @@ def upsert_scored_isolates(spark: SparkSession, tables_dir: str, target: str | N
     target = target or run_folder(spark, "current_isolates")
     merge_into_target(spark, target, feed(spark, tables_dir), isolates(spark, tables_dir))
     state = feedops.live(read_target(spark, target))
-    scored = sc.score_with_card(state, card(spark, tables_dir))
+    scored = sc.score_with_card(state, card(spark, tables_dir, card_id))
     return scored.select("isolate_id", "source", "last_feed_id", "date", "mo", "raw_score", "risk_score",
                          "risk_tier")
 
 
-def score_feed_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+def score_feed_stream(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                      card_id: int | None = None) -> DataFrame:
     """Run the scoring stream over the feed until caught up; return its output table.
 
     ``folder`` keeps the output and the stream's progress: a later run with it scores new messages only.
     """
     base = (folder or run_folder(spark, "feed_scores")).rstrip("/")
-    return run_feed_scoring(spark, tables.table_path(tables_dir, "isolate_feed"), card(spark, tables_dir),
+    return run_feed_scoring(spark, tables.table_path(tables_dir, "isolate_feed"), card(spark, tables_dir, card_id),
                             f"{base}/output", f"{base}/checkpoint")
