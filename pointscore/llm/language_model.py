@@ -1,13 +1,12 @@
 """Fluency of documents under a bigram model with stupid backoff, counted over the whole corpus.
 
 A word scores its relative frequency after the word before it, or, where that pair was seen less than
-twice, 0.4 times its overall frequency. Documents are exploded into word pairs, and pairs are dealt by
-a hash of the pair. One task thus holds every occurrence of its pairs: it counts them, joins the counts
-to the occurrences and adds up what its pairs contribute to each document; a last sum per document
-completes the score. Pairs and sums travel packed by chunks of documents, in which equal texts are one.
+twice, 0.4 times its overall frequency. The model knows every word and every pair of the corpus.
 
-The model knows the VOCABULARY most frequent words of the corpus; all other words count as one unknown
-word. That table is the only thing sent to all tasks, a few megabytes at any corpus size.
+Texts are taken in chunks. A chunk counts its own words and pairs first and sends each of them once,
+under a 64-bit key, however often it occurs. Keys are dealt by their value over ranges; the task of a
+range adds up what all chunks have counted and answers each of them with the totals of its keys. With
+these the chunk's documents are scored. No table is held whole anywhere.
 """
 
 from __future__ import annotations
@@ -24,13 +23,17 @@ from xxhash import xxh3_64_intdigest
 from pointscore.llm.common import read_table, texts
 from pointscore.session import shuffle_partitions
 
-VOCABULARY = 1 << 17
 BACKOFF = 0.4
 LEAST_COUNT = 2
 #: Words that are packed together.
 WORDS_AT_ONCE = 2_000_000
 #: Stands for the start of a text.
 START = 1
+#: The key under which all words are counted together.
+ANY = 0
+
+ROW = pa.schema({"part": pa.int32(), "chunk": pa.int64(), "ids": pa.list_(pa.int64()), **dict.fromkeys(("copies", "sizes", "words", "places", "keys", "counts"), pa.binary())})
+ROW_COLUMNS = "part int, chunk long, ids array<long>, copies binary, sizes binary, words binary, places binary, keys binary, counts binary"
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -58,22 +61,33 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[list[int]]
         yield ids, words
 
 
-def word_table(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
-    """Hashes (ascending) and counts of the VOCABULARY most frequent words, and the count of all words."""
+class ChunkPairs:
+    """Distinct words and pairs of a chunk, from its distinct words and the place of each of its words among them."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, words in _chunks(batches):
-            copies = np.repeat([len(i) for i in ids], [len(w) for w in words])
-            found, where = np.unique(np.concatenate(words), return_inverse=True)
-            yield pa.RecordBatch.from_pydict({"word": found.view(np.int64), "n": np.bincount(where, copies, len(found)).astype(np.int64)})
+    def __init__(self, words: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> None:
+        inside = words[places[1:]] != START
+        pairs = (places[:-1] * np.uint64(len(words)) + places[1:])[inside]
+        self.owner = np.repeat(np.arange(len(sizes)), sizes)[1:][inside]
+        found, self.pair = np.unique(pairs, return_inverse=True)
+        self.before, self.word = np.divmod(found, np.uint64(max(1, len(words))))
+        both = words[self.before] * np.uint64(0x9E3779B97F4A7C15) + words[self.word]
+        keys = np.concatenate([np.array([ANY], np.uint64), words, both])
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
 
-    counted = texts(docs).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counted = counted.select("*", F.when(F.col("word") != START, F.col("n")).otherwise(0).alias("real"))
-    total = counted.agg(F.sum("real")).first()[0] or 0
-    top = counted.orderBy(F.desc("n"), "word").limit(VOCABULARY).select("word", "n").toArrow()
-    words, counts = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    order = np.argsort(words)
-    return words[order], counts[order], int(total)
+    def counts(self, places: np.ndarray, n_words: int, copies: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """How often each of ``keys`` occurs in the chunk."""
+        single = np.bincount(places.astype(np.int64), np.repeat(copies, sizes), n_words)
+        double = np.bincount(self.pair, copies[self.owner], len(self.word))
+        return np.concatenate([[copies[self.owner].sum()], single, double])[self.order].astype(np.uint64)
+
+    def log_scores(self, totals: np.ndarray, n_words: int, n_texts: int) -> np.ndarray:
+        """The score of each text from the corpus totals of ``keys``."""
+        total = np.empty(len(totals))
+        total[self.order] = totals
+        single, seen = total[1:n_words + 1], total[n_words + 1:]
+        value = np.where(seen >= LEAST_COUNT, np.log(seen / single[self.before]), np.log(BACKOFF * single[self.word] / max(1, total[0])))
+        return np.bincount(self.owner, value[self.pair], n_texts)
 
 
 def score_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -82,74 +96,80 @@ def score_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     A null, empty or blank text has no words, a log_score of 0 and no mean. Repeated rows get
     one result each. Columns other than doc_id and text are not read.
     """
-    words, counts, total = word_table(docs)
-    unknown = max(1, total - int(counts[words != START].sum()))
     parts = shuffle_partitions(spark)
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
         for k, (ids, chunk) in enumerate(_chunks(batches)):
-            name = (TaskContext.get().partitionId() << 32) + k
-            sizes, copies = np.array([len(w) for w in chunk]), np.array([len(i) for i in ids], "<u4")
-            yield _packed(name % parts, name, ids=[i for d in ids for i in d], first=copies, second=np.maximum(sizes, 1) - 1)
-            flat = np.concatenate(chunk)
-            if not len(flat):
+            name = (task << 32) + k
+            sizes, copies = np.array([len(w) for w in chunk]), np.array([len(i) for i in ids])
+            words, places, often = np.unique(np.concatenate(chunk), return_inverse=True, return_counts=True)
+            frequent = np.argsort(-often, kind="stable")  # small numbers for frequent words pack well
+            rank = np.empty(len(words), np.uint64)
+            rank[frequent] = np.arange(len(words), dtype=np.uint64)
+            words, places = words[frequent], rank[places]
+            yield _row((task + 7919 * k) % parts, name, [i for d in ids for i in d], copies=copies, sizes=sizes, words=words, places=places)
+            if not len(words):
                 continue
-            at = np.minimum(np.searchsorted(words, flat), len(words) - 1)
-            number = np.where(words[at] == flat, at + 1, 0).astype(np.uint64)
-            inside = flat[1:] != START
-            pair = ((number[:-1] << np.uint64(32)) | number[1:])[inside]
-            owner = np.repeat(np.arange(len(chunk)), sizes)[1:][inside]
-            part = ((pair * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(parts)
-            order = np.lexsort((pair, part))
-            pair, owner, bounds = pair[order], owner[order], np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
-            for p in np.flatnonzero(np.diff(bounds)):
-                some, own = pair[bounds[p]:bounds[p + 1]], owner[bounds[p]:bounds[p + 1]]
-                yield _packed(int(p), name, first=np.diff(some >> np.uint64(32), prepend=np.uint64(0)), second=some, owner=own, copies=copies[own])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for r in (r for b in batches for r in b.to_pylist()):
-            if r["ids"] is None:
-                rows.append(r)
-            else:
-                yield pa.RecordBatch.from_pylist([{"chunk": r["chunk"], "ids": r["ids"], "first": r["first"], "second": r["second"]}], sums)
-        if not rows:
+            pairs = ChunkPairs(words, places, sizes)
+            counts = pairs.counts(places, len(words), copies, sizes)
+            part = ((pairs.keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+            bounds = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+            for p in np.flatnonzero(np.diff(bounds)).tolist():
+                some = slice(bounds[p], bounds[p + 1])
+                yield _row(p, name, keys=np.diff(pairs.keys[some], prepend=np.uint64(0)), counts=counts[some])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = []
+        for b in batches:
+            for k in range(len(b)):
+                if b["ids"][k].is_valid:
+                    yield b.slice(k, 1)
+                else:
+                    asked.append((b["part"][k].as_py(), b["chunk"][k].as_py(), np.cumsum(_unpacked(b["keys"][k].as_py()), dtype=np.uint64), _unpacked(b["counts"][k].as_py())))
+        if not asked:
             return
-        read = lambda c: np.concatenate([np.frombuffer(r[c], "<u4") for r in rows])
-        before = np.concatenate([np.cumsum(np.frombuffer(r["first"], "<u4"), dtype=np.uint64) for r in rows])
-        found, where = np.unique((before << np.uint64(32)) | read("second"), return_inverse=True)
-        seen = np.bincount(where, read("copies"), len(found))
-        table = np.append(unknown, counts).astype(float)
-        before, word = table[(found >> np.uint64(32)).astype(np.int64)], table[(found & np.uint64(0xFFFFFFFF)).astype(np.int64)]
-        value = np.where(seen >= LEAST_COUNT, np.log(seen / before), np.log(BACKOFF * word / max(1, total)))[where]
+        found, where = np.unique(np.concatenate([a[2] for a in asked]), return_inverse=True)
+        totals = np.zeros(len(found), np.uint64)
+        np.add.at(totals, where, np.concatenate([a[3] for a in asked]))
         start = 0
-        for r in rows:
-            own, at = np.unique(np.frombuffer(r["owner"], "<u4"), return_inverse=True)
-            part = np.bincount(at, value[start:start + len(at)])
-            start += len(at)
-            yield pa.RecordBatch.from_pylist([{"chunk": r["chunk"], "first": own.tobytes(), "second": part.tobytes()}], sums)
-
-    def add(rows: pa.Table) -> pa.Table:
-        home = next(r for r in rows.to_pylist() if r["ids"] is not None)
-        copies, n_words = np.frombuffer(home["first"], "<u4"), np.frombuffer(home["second"], "<u4")
-        total_log = np.zeros(len(copies))
-        for r in rows.to_pylist():
-            if r["ids"] is None:
-                total_log[np.frombuffer(r["first"], "<u4")] += np.frombuffer(r["second"], np.float64)
-        return pa.table({"doc_id": pa.array(home["ids"], pa.int64()), "n_words": pa.array(np.repeat(n_words, copies), pa.int64()),
-                         "log_score": np.repeat(total_log, copies)})
-
-    sums = pa.schema({"chunk": pa.int64(), "ids": pa.list_(pa.int64()), "first": pa.binary(), "second": pa.binary()})
-    packed = texts(docs).mapInArrow(explode, "part int, chunk long, ids array<long>, first binary, second binary, owner binary, copies binary")
-    scored = packed.repartitionById(parts, F.col("part")).mapInArrow(score, "chunk long, ids array<long>, first binary, second binary")
-    return scored.groupBy("chunk").applyInArrow(add, "doc_id long, n_words long, log_score double").withColumn(
+        for part, chunk, keys, _ in asked:
+            yield _row(part, chunk, counts=totals[where[start:start + len(keys)]])
+            start += len(keys)
+
+    def score(rows: pa.Table) -> pa.Table:
+        rows = rows.to_pylist()
+        home = next(r for r in rows if r["ids"] is not None)
+        copies, sizes, words, places = (_unpacked(home[c]) for c in ("copies", "sizes", "words", "places"))
+        copies, sizes, logs = copies.astype(np.int64), sizes.astype(np.int64), np.zeros(len(sizes))
+        if len(words):
+            answers = sorted((r for r in rows if r["ids"] is None), key=lambda r: r["part"])
+            totals = np.concatenate([_unpacked(r["counts"]) for r in answers])
+            logs = ChunkPairs(words, places, sizes).log_scores(totals, len(words), len(sizes))
+        return pa.table({"doc_id": pa.array(home["ids"], pa.int64()), "n_words": pa.array(np.repeat(np.maximum(sizes, 1) - 1, copies), pa.int64()),
+                         "log_score": np.repeat(logs, copies)})
+
+    counted = texts(docs).mapInArrow(count, ROW_COLUMNS)
+    answered = counted.repartitionById(parts, F.col("part")).mapInArrow(add_up, ROW_COLUMNS)
+    return answered.groupBy("chunk").applyInArrow(score, "doc_id long, n_words long, log_score double").withColumn(
         "mean_log_score", F.col("log_score") / F.nullif("n_words", F.lit(0)))
 
 
-def _packed(part: int, chunk: int, ids: list[int] | None = None, **numbers: np.ndarray) -> pa.RecordBatch:
-    """One row whose number columns are packed as 32-bit integers."""
-    layout = pa.schema({"part": pa.int32(), "chunk": pa.int64(), "ids": pa.list_(pa.int64()), **dict.fromkeys(("first", "second", "owner", "copies"), pa.binary())})
-    return pa.RecordBatch.from_pylist([{"part": part, "chunk": chunk, "ids": ids} | {k: v.astype("<u4").tobytes() for k, v in numbers.items()}], layout)
+def _row(part: int, chunk: int, ids: list[int] | None = None, **numbers: np.ndarray) -> pa.RecordBatch:
+    """One row whose number columns are packed."""
+    return pa.RecordBatch.from_pylist([{"part": part, "chunk": chunk, "ids": ids} | {k: _packed(v) for k, v in numbers.items()}], ROW)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte by byte of their places: high bytes are mostly alike."""
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T if size else planes).view("<u8").ravel()
 
 
 def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -133,6 +133,22 @@ def test_fluency_matches_definition(spark):
     assert got[0] == got[1] == (2, pytest.approx(pair)) and got[2] == (2, pytest.approx(np.log(0.4 * 1 / 6))) and got[3] == (0, 0.0)
 
 
+def fluency_by_counters(texts):
+    words = [(t or "").lower().split() for t in texts]
+    single, before = Counter(w for ws in words for w in ws), Counter(w for ws in words for w in ["", *ws] if ws)
+    pairs = Counter(p for ws in words for p in zip(["", *ws], ws))
+    value = lambda v, w: np.log(pairs[v, w] / before[v]) if pairs[v, w] > 1 else np.log(0.4 * single[w] / single.total())
+    return [sum(value(v, w) for v, w in zip(["", *ws], ws)) for ws in words]
+
+
+def test_fluency_tells_rare_words_apart(spark):
+    """More distinct words than a frequency table of 131,072 rows would hold."""
+    frequent = " ".join(f"w{k}" for k in range(140_000))
+    made_up = [frequent, frequent + " end", "zq1 zq2 zq3 zq4", "zq5 zq6", "w5 w6 w7", None]
+    got = [r["log_score"] for r in language_model.score_documents(spark, documents(spark, made_up)).orderBy("doc_id").collect()]
+    assert got == pytest.approx(fluency_by_counters(made_up))
+
+
 def test_interactions_by_sum_of_squares():
     rng = np.random.default_rng(1)
     model = quality.FactorisationMachine(0.1, rng.normal(size=6), rng.normal(size=(6, 3)))
