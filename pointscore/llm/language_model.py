@@ -6,7 +6,8 @@ twice, 0.4 times its overall frequency. The model knows every word and every pai
 Texts are taken in chunks. A chunk counts its own words and pairs first and sends each of them once,
 under a 64-bit key, however often it occurs. Keys are dealt by their value over ranges; the task of a
 range adds up what all chunks have counted and answers each of them with the totals of its keys. With
-these the chunk's documents are scored. No table is held whole anywhere.
+these the chunk's documents are scored. No table is held whole anywhere, and a larger corpus has more
+ranges, not larger ones.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ BACKOFF = 0.4
 LEAST_COUNT = 2
 #: Words that are packed together.
 WORDS_AT_ONCE = 2_000_000
+#: Bytes of text in the corpus for each range of keys, which one task holds in memory.
+RANGE_BYTES = 16_000_000
 #: Stands for the start of a text.
 START = 1
 #: The key under which all words are counted together.
@@ -90,13 +93,19 @@ class ChunkPairs:
         return np.bincount(self.owner, value[self.pair], n_texts)
 
 
+def key_ranges(spark: SparkSession, docs: DataFrame) -> int:
+    """Ranges over which keys are dealt: as many as the corpus needs, and a task for every shuffle partition."""
+    size = texts(docs).agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(shuffle_partitions(spark), -(-size // RANGE_BYTES))
+
+
 def score_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """doc_id, n_words, log_score (the sum over its words) and mean_log_score for every document.
 
     A null, empty or blank text has no words, a log_score of 0 and no mean. Repeated rows get
     one result each. Columns other than doc_id and text are not read.
     """
-    parts = shuffle_partitions(spark)
+    parts = key_ranges(spark, docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()

@@ -149,6 +149,22 @@ def test_fluency_tells_rare_words_apart(spark):
     assert got == pytest.approx(fluency_by_counters(made_up))
 
 
+def test_fluency_sends_a_repeated_pair_once():
+    words, places, sizes = np.array([7, language_model.START], np.uint64), np.array([1] + [0] * 5000, np.uint64), np.array([5001])
+    pairs = language_model.ChunkPairs(words, places, sizes)
+    counts = dict(zip(pairs.keys.tolist(), pairs.counts(places, 2, np.array([3]), sizes).tolist()))
+    assert sorted(counts.values()) == [3, 3, 3 * 4999, 3 * 5000, 3 * 5000] and counts[language_model.ANY] == 3 * 5000
+
+
+def test_fluency_ranges_grow_with_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "RANGE_BYTES", 100)
+    made_up = ["the cat " * 100, "the cat sat", "a dog sat", "a dog sat"]
+    docs = documents(spark, made_up)
+    assert language_model.key_ranges(spark, docs) == 9
+    got = [r["log_score"] for r in language_model.score_documents(spark, docs).orderBy("doc_id").collect()]
+    assert got == pytest.approx(fluency_by_counters(made_up))
+
+
 def test_interactions_by_sum_of_squares():
     rng = np.random.default_rng(1)
     model = quality.FactorisationMachine(0.1, rng.normal(size=6), rng.normal(size=(6, 3)))
