@@ -37,13 +37,10 @@ def secret_spans(text: Column) -> Column:
 
 
 def scan_new_texts(docs: DataFrame, ledger: DataFrame, rules: int = RULES_VERSION) -> DataFrame:
-    """Ledger rows for the texts of ``docs`` that ``ledger`` lacks under these rules."""
-    blobs = texts(docs).select("doc_id", F.sha2("text", 256).alias("blob"))
-    first = blobs.groupBy("blob").agg(F.min(F.coalesce("doc_id", F.lit(0))).alias("first_id"))
-    unseen = first.join(ledger.where(F.col("rules") == rules).select("blob"), "blob", "left_anti")
-    carried = texts(docs).select(F.coalesce("doc_id", F.lit(0)).alias("first_id"), "text")
-    scanned = carried.join(unseen, "first_id").where(F.sha2("text", 256) == F.col("blob"))
-    return scanned.select("blob", F.lit(rules).alias("rules"), secret_spans(F.col("text")).alias("spans"))
+    """One ledger row for each text of ``docs`` that ``ledger`` lacks under these rules."""
+    blobs = texts(docs).groupBy(F.sha2("text", 256).alias("blob")).agg(F.first("text").alias("text"))
+    unseen = blobs.join(ledger.where(F.col("rules") == rules).select("blob"), "blob", "left_anti")
+    return unseen.select("blob", F.lit(rules).alias("rules"), secret_spans(F.col("text")).alias("spans"))
 
 
 def find_secrets(spark: SparkSession, docs: DataFrame, ledger_path: str | None = None) -> DataFrame:

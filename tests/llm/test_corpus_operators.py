@@ -121,6 +121,15 @@ def test_secrets_and_personal_data(spark, odd):
     assert found == {len(odd) - 3: ["email", "ip", "phone"], len(odd) - 2: ["card"]}
 
 
+def test_repeated_rows_get_one_list_of_secrets_each(spark):
+    # made-up secrets
+    rows = [(7, "token = abcdefgh1234")] * 5 + [(None, "token = zyxwvuts9876")] * 3 + [(None, "password: qwertzui55"), (0, "nothing")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert secret_scan.scan_new_texts(docs, spark.createDataFrame([], secret_scan.LEDGER)).count() == 4
+    found = Counter((r["doc_id"], len(r["spans"])) for r in secret_scan.find_secrets(spark, docs).collect())
+    assert found == {(7, 1): 5, (None, 1): 4, (0, 0): 1}
+
+
 def test_secret_ledger_scans_only_new_texts(spark, odd, scratch):
     docs, path = documents(spark, odd), os.path.join(scratch, "ledger")
     secret_scan.find_secrets(spark, docs, path).count()
