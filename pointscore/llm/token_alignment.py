@@ -151,7 +151,7 @@ def _write_groups(vocabularies: Tokenizers, ids: list[np.ndarray], a: np.ndarray
     ``a`` and ``b`` are the last tokens of each group on both sides.
     """
     out = np.empty(len(ids[0]) + len(ids[1]), np.int64)
-    for side, (mine, before) in enumerate(((a, np.append(-1, b[:-1])), (b, a))):
+    for side, (mine, before) in enumerate(((a, np.append(-1, b)[:len(b)]), (b, a))):
         size = np.diff(mine, prepend=-1)
         last = np.zeros(len(ids[side]), np.int64)
         last[mine] = 1
