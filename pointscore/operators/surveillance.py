@@ -1,15 +1,17 @@
-"""Surveillance reports on resistant isolates: antibiograms, possible outbreaks, repeated patients."""
+"""Surveillance reports on resistant isolates: antibiograms, possible outbreaks, repeated patients, drugs that fail together."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointscore import preset
 from pointscore.operators.features import result_columns
+from pointscore.session import reliable_checkpoint
 
 
 def known_date(col: str = "date") -> Column:
@@ -74,3 +76,30 @@ def resistance_alerts(current: DataFrame, min_cases: int = preset.ALERT_MIN_CASE
     above = F.col("expected") + F.lit(float(limit)) * F.sqrt("expected")
     return counts.withColumn("expected", expected).where(F.year("month") > F.lit(preset.FIRST_YEAR)).withColumn(
         "alert", (F.col("n_mdr") >= F.lit(min_cases)) & (F.col("n_mdr") > above))
+
+
+def resistance_pattern(classes: Mapping[str, str], columns: Sequence[str]) -> Column:
+    """The classes with a resistant result, in alphabetical order, joined by '+'."""
+    by_class = {name: [c for c in columns if classes.get(c) == name] for name in sorted(set(classes.values()))}
+    resistant = {name: reduce(or_, [F.col(f"`{c}`").eqNullSafe(F.lit(preset.RESISTANT)) for c in drugs]) for name, drugs in by_class.items() if drugs}
+    return F.concat_ws("+", *(F.when(found, F.lit(name)) for name, found in resistant.items()))
+
+
+def co_resistance_patterns(isolates: DataFrame, min_share: float = preset.PATTERN_MIN_SHARE) -> DataFrame:
+    """Sets of two or more drugs that fail together in at least ``min_share`` of all isolates.
+
+    Copies of an isolate count once. A set is left out if another drug fails in all of its isolates
+    as well: the larger set says the same.
+    """
+    from pyspark.ml.fpm import FPGrowth
+
+    drugs = sorted(result_columns(isolates))
+    failing = F.array_compact(F.array(*(F.when(F.col(f"`{d}`") == preset.RESISTANT, F.lit(d)) for d in drugs)))
+    baskets = reliable_checkpoint(isolates.sparkSession, isolates.select("isolate_id", failing.alias("items")).distinct())
+    found = FPGrowth(itemsCol="items", minSupport=min_share).fit(baskets).freqItemsets.select(F.array_sort("items").alias("items"), "freq")
+    found = reliable_checkpoint(isolates.sparkSession, found)
+    without_one = found.select(F.explode(F.transform("items", lambda d: F.array_remove("items", d))).alias("items"), "freq")
+    larger = without_one.groupBy("items").agg(F.max("freq").alias("larger"))
+    closed = found.where(F.size("items") > 1).join(larger, "items", "left").where(F.coalesce(F.col("larger") < F.col("freq"), F.lit(True)))
+    return closed.select(F.array_join("items", "+").alias("drugs"), F.size("items").alias("n_drugs"), F.col("freq").alias("n_isolates"),
+                         (F.col("freq") * 100.0 / F.lit(baskets.count())).alias("pct"))

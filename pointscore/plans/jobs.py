@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pointscore import preset
 from pointscore.operators import features as fx
 from pointscore.operators import feed as feedops
-from pointscore.operators import cell_models, reports, screening, surveillance, validation
+from pointscore.operators import card_comparison, cell_models, episodes, reports, screening, surveillance, validation
 from pointscore.operators import scorecard as sc
 from pointscore.operators.target import merge_into_target, read_target
 from pointscore.plans import workflow as wf
@@ -48,12 +48,13 @@ def labelled_once(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_labelled(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
-    """MDR and the named columns of the current record of each isolate, after the feed.
+    """MDR and the named columns, pattern among them if wanted, of the current record of each isolate, after the feed.
 
     Records are labelled before they are merged, so that no test results are shuffled.
     """
     known = classes(spark, tables_dir)
-    batch, messages = (fx.mdr_flag(df, known) for df in (isolates(spark, tables_dir), feed(spark, tables_dir)))
+    batch, messages = (fx.mdr_flag(df, known).withColumn("pattern", surveillance.resistance_pattern(known, df.columns))
+                       for df in (isolates(spark, tables_dir), feed(spark, tables_dir)))
     return feedops.current_isolates(batch.select("isolate_id", *columns, "MDR"),
                                     messages.select(*feedops.MESSAGE_COLUMNS, *columns, "MDR"))
 
@@ -219,6 +220,26 @@ def resistance_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return surveillance.resistance_alerts(current_labelled(spark, tables_dir, ["date", "ward", "mo"]))
 
 
+def prior_resistance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the patient's latest earlier isolate within a year was resistant."""
+    return episodes.prior_resistance(labelled(spark, tables_dir))
+
+
+def infection_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Infections instead of samples: a patient's isolates of one species that lie close together."""
+    return episodes.infection_episodes(current_labelled(spark, tables_dir, ["date", "patient", "mo"]))
+
+
+def ward_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Possible transmission: like resistant isolates of several patients, shortly after each other in one ward."""
+    return episodes.ward_clusters(current_labelled(spark, tables_dir, ["date", "patient", "ward", "mo", "pattern"]))
+
+
+def co_resistance_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of drugs that often fail together, to show which alternatives are lost at once."""
+    return surveillance.co_resistance_patterns(isolates(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- scorecard fit
 
 
@@ -382,9 +403,20 @@ def roc_curve(spark: SparkSession, tables_dir: str, card_id: int | None = None)
     return validation.roc_curve(scored, "risk_score")
 
 
+def pattern_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All isolates counted by indicator pattern and outcome: what any card knows of them."""
+    return reliable_checkpoint(spark, sc.indicator_cells(fx.indicator_features(labelled(spark, tables_dir))))
+
+
 def card_tier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cards = sc.load_cards(tables.read_scorecards(spark, tables_dir))
-    return wf.card_tier_comparison(labelled(spark, tables_dir), cards)
+    """Tier sizes, resistance rates and AUCs of all saved cards on the same isolates."""
+    return card_comparison.card_tier_comparison(pattern_cells(spark, tables_dir), tables.read_scorecards(spark, tables_dir))
+
+
+def recalibrated_risk(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
+    """The probability of resistance at each score of a card, for reading off at the bedside."""
+    c = card(spark, tables_dir, card_id)
+    return card_comparison.recalibrated_risk(sc.score_with_card(pattern_cells(spark, tables_dir), c, {f: F.col(f) for f in preset.INDICATORS}))
 
 
 # ---------------------------------------------------------------- validation
@@ -467,6 +499,21 @@ def decision_curve(spark: SparkSession, tables_dir: str, card_id: int | None = N
         validation.decision_curve(result.forest_cells, "forest"))
 
 
+def auc_difference_test(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
+    """Whether the forest or another card separates resistant isolates better than a card by more than chance."""
+    scored, c = scored_with_card(spark, tables_dir, card_id, once=True)
+    cards = card_comparison.card_rivals(pattern_cells(spark, tables_dir), tables.read_scorecards(spark, tables_dir), c.card_id)
+    forest = card_comparison.model_rival(wf.forest_beside_score(scored), "forest", shuffle_partitions(spark))
+    return card_comparison.auc_difference(cards.unionByName(forest))
+
+
+def bootstrap_intervals(spark: SparkSession, tables_dir: str, card_id: int | None = None, draws: int = preset.BOOTSTRAP_DRAWS,
+                        seed: int = preset.BOOTSTRAP_SEED) -> DataFrame:
+    """95% intervals of a card's tier rates and Brier score that allow for patients sampled many times."""
+    scored, c = scored_with_card(spark, tables_dir, card_id, once=True)
+    return wf.bootstrap_intervals(scored, c, draws, seed)
+
+
 def temporal_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How cards made in each year would have done on the isolates of the next."""
     return cell_models.temporal_validation(fx.indicator_features(labelled(spark, tables_dir)))

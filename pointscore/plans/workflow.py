@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pointscore import preset
 from pointscore.functions.numeric import fixed_text, flag
 from pointscore.operators import features as fx
-from pointscore.operators import reports, screening, validation
+from pointscore.operators import bootstrap, reports, screening, validation
 from pointscore.operators.scorecard import (
     FittedScorecard, Scorecard, fit_scorecard, label_features, rank_coefficients,
     save_scorecard, score_with_card, with_validation,
@@ -151,6 +151,28 @@ def oof_forest_join(scored: DataFrame, spec: fx.MatrixSpec, forest_cells: DataFr
     return rows.join(probs, cond, "inner").select("isolate_id", "fold", "MDR", "prob")
 
 
+def forest_beside_score(scored: DataFrame, k: int = preset.FOLDS, seed: int = preset.FOLD_SEED) -> DataFrame:
+    """(risk_score, prob, MDR, n): how often each score meets each out-of-fold forest probability."""
+    spec = fx.matrix_spec(scored)
+    cells = fold_input_cells(scored, spec, k, seed, shuffle_partitions(scored.sparkSession))
+    keys = ["fold", *FOREST_INPUTS, "MDR"]
+    probs = validate_forest(cells, spec, k).select(*(F.col(c).alias(f"of_{c}") for c in keys), "prob")
+    counted = cells.groupBy(*keys, "risk_score").agg(F.sum("n").alias("n"))
+    joined = counted.join(probs, [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in keys])
+    return reliable_checkpoint(scored.sparkSession, joined.groupBy("risk_score", "prob", "MDR").agg(F.sum("n").alias("n")))
+
+
+def bootstrap_intervals(scored: DataFrame, card: Scorecard, draws: int, seed: int, k: int = preset.FOLDS, fold_seed: int = preset.FOLD_SEED) -> DataFrame:
+    """Intervals of the outcome % of each tier and of the Brier score of the score model."""
+    groups = validation.fold_groups(scored.select("isolate_id", "patient", "MDR", "risk_score"), "MDR", ["risk_score", "patient"], fold_seed)
+    cells = reliable_checkpoint(scored.sparkSession, validation.fold_cells(groups, k))
+    models = validate_score_model(cells, k).models
+    rows = cells.withColumn("tier", card.tier_expr(F.col("risk_score"))).withColumn("prob", validation.fold_probability(models, F.col("risk_score"), F.col("fold")))
+    metrics = {t: (F.col("tier") == t, F.col("MDR") * 100.0) for t in card.tier_names}
+    metrics["brier"] = (F.lit(True), (F.col("prob") - F.col("MDR")) ** 2)
+    return bootstrap.bootstrap_intervals(rows, metrics, draws, seed)
+
+
 # ---------------------------------------------------------------- dashboard
 
 
@@ -241,54 +263,3 @@ def analysis_run(spark: SparkSession, isolates: DataFrame, classes: Mapping[str,
     for name, table in dashboard_tables(spark, scored, fit, card, result).items():
         write_parquet(table, f"{out}/dashboard/{name}")
     return summary
-
-
-def card_tier_comparison(lab: DataFrame, cards: list[Scorecard]) -> DataFrame:
-    """Score every row with every card; per (card, tier): n, outcome %, the card's AUC.
-
-    The rows are reduced once to (indicator pattern, MDR) cells -- at most 512 --
-    and each card scores the cells, so the work per card does not grow with the data.
-    """
-    spark = lab.sparkSession
-    from pointscore.operators.scorecard import indicator_cells
-
-    cells = indicator_cells(fx.indicator_features(lab)).persist()
-    try:
-        ind = {f: F.col(f) for f in preset.INDICATORS}
-        parts = []
-        for c in cards:
-            raw = c.raw_score_expr(ind)
-            risk = c.risk_score_expr(raw)
-            parts.append(cells.select(F.lit(c.card_id).cast("bigint").alias("card_id"), risk.alias("risk_score"),
-                                      c.tier_expr(risk).alias("risk_tier"), "MDR", "n"))
-        scored = parts[0]
-        for p in parts[1:]:
-            scored = scored.unionByName(p)
-        per_tier = scored.groupBy("card_id", "risk_tier").agg(
-            F.sum("n").alias("_n"), F.sum(F.col("n") * F.col("MDR")).alias("_pos"))
-        counts = scored.groupBy("card_id", F.col("risk_score").alias("v")).agg(
-            F.sum(F.col("n") * F.col("MDR")).alias("pos"), F.sum(F.col("n") * (1 - F.col("MDR"))).alias("neg"))
-        from pyspark.sql import Window
-        w = Window.partitionBy("card_id").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-        auc = (
-            counts.withColumn("_below", F.sum("neg").over(w) - F.col("neg"))
-            .groupBy("card_id").agg(
-                F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-                F.sum(F.col("pos") * (F.col("_below") + F.col("neg") / 2.0)).alias("_s"))
-            .select("card_id", F.when((F.col("P") > 0) & (F.col("N") > 0),
-                                      F.col("_s") / F.col("P").cast("double") / F.col("N")).alias("auc"))
-        )
-        grid = spark.createDataFrame(
-            [(c.card_id, c.card_name, t, i) for c in cards for i, t in enumerate(c.tier_names)],
-            "card_id bigint, card_name string, risk_tier string, _pos_in_card int",
-        )
-        out = (
-            grid.join(per_tier, ["card_id", "risk_tier"], "left").join(auc, "card_id", "left")
-            .select("card_id", "card_name", "risk_tier", F.coalesce("_n", F.lit(0)).cast("bigint").alias("n"),
-                    F.when(F.col("_n") > 0, F.col("_pos") * 100.0 / F.col("_n")).alias("mdr_pct"), "auc",
-                    "_pos_in_card")
-            .orderBy("card_id", "_pos_in_card").drop("_pos_in_card")
-        )
-        return reliable_checkpoint(spark, out)
-    finally:
-        cells.unpersist()

@@ -129,3 +129,16 @@ ANTIBIOGRAM_MIN_TESTED = 30
 # A month is an alert from this many cases, and this many square roots above the expected number.
 ALERT_MIN_CASES = 3
 ALERT_LIMIT = 3.0
+# Sets of drugs that fail together are listed from this share of all isolates.
+PATTERN_MIN_SHARE = 0.02
+
+# An earlier isolate of a patient counts as a risk for so many days.
+PRIOR_DAYS = 365
+# Isolates of a patient and species so many days apart are separate infections.
+EPISODE_GAP_DAYS = 30
+# Resistant isolates of a ward follow each other within so many days in a cluster.
+CLUSTER_DAYS = 14
+
+# Resampled tables of patients and their seed.
+BOOTSTRAP_DRAWS = 1000
+BOOTSTRAP_SEED = 42
