@@ -1,11 +1,12 @@
 """Personal data found by several weak labelers whose reliability is learned from the corpus.
 
 Patterns for e-mail addresses, IP addresses, card numbers and phone numbers give the base spans,
-which always stay. Looser patterns add candidates that may be personal data: numbers in groups and
-addresses that are spelled out. Three labelers vote on every candidate: its format, a list of words
-that announce such data, and the text right before it. Expectation-maximisation over the counts of
+which always stay. Looser patterns add candidates that may be personal data: numbers in groups, such as
+"030 1234 5678", and addresses that are spelled out, such as "ann (at) mail (dot) org". Three labelers vote
+on every candidate: its format, a list of words that announce such data in the text before it, and the
+marks right before it. Expectation-maximisation over the counts of
 vote patterns estimates how reliable each labeler is. The resulting probabilities train a logistic
-span classifier, which decides on the candidates outside the base. Only the counts of vote patterns,
+span classifier, which alone decides on the candidates outside the base. Only the counts of vote patterns,
 a few hundred rows at any corpus size, reach the driver; the rest are column expressions.
 """
 
@@ -124,7 +125,7 @@ def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
     order = lambda s: F.struct(F.array_position(F.array(*map(F.lit, kinds)), s["kind"]).cast("int").alias("place"),
                                s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))
     base = F.array_sort(F.transform(F.filter("found", lambda s: s["base"]), order))
-    extra = F.filter("found", lambda s: s["kind"].isin("number", "address") & (s["cue"] == 1) & accepted(s))
+    extra = F.filter("found", lambda s: s["kind"].isin("number", "address") & accepted(s))
     apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     return found.withColumn("base", base).withColumn("extra", extra).select(
         "doc_id", "base", F.concat("base", F.array_sort(F.transform(F.filter("extra", apart), order))).alias("spans"))
