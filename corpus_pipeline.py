@@ -30,8 +30,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One row of each group with the same text, also where rows repeat an id or have none."""
     kept = exact_copies(spark, docs).where("kept").select(F.concat_ws(":", "text_sha256", "doc_id").alias("kept_key"))
-    keyed = docs.withColumn("row_key", F.concat_ws(":", _text_hash(docs), docs["doc_id"].cast("long")))
-    return keyed.join(kept, keyed["row_key"] == kept["kept_key"], "left_semi").dropDuplicates(["row_key"]).drop("row_key")
+    keyed = docs.select(_row(docs), F.concat_ws(":", _text_hash(docs), docs["doc_id"].cast("long")).alias("row_key"))
+    return keyed.join(kept, keyed["row_key"] == kept["kept_key"], "left_semi").dropDuplicates(["row_key"]).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,22 +40,22 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     Rows without an id, and different texts under one id, are told apart by a number made from the text.
     """
     shared = docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("shared_id"))
-    own = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
-    number = F.when(F.col("doc_id").isNull() | F.col("shared_id").isNotNull(), own).otherwise(F.col("doc_id").cast("long"))
-    numbered = docs.join(shared, docs["doc_id"] == shared["shared_id"], "left").withColumn("row_number", number)
-    found = near_duplicates(spark, numbered.select(F.col("row_number").alias("doc_id"), "text"))
+    own = F.xxhash64("row.text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    number = F.when(F.col("row.doc_id").isNull() | F.col("shared_id").isNotNull(), own).otherwise(F.col("row.doc_id").cast("long"))
+    numbered = docs.select(_row(docs)).join(shared, F.col("row.doc_id") == F.col("shared_id"), "left").select("row", number.alias("row_number"))
+    found = near_duplicates(spark, numbered.select(F.col("row_number").alias("doc_id"), "row.text"))
     gone = found.where("component_id <> doc_id").select(F.col("doc_id").alias("dropped_number"))
-    return numbered.join(gone, F.col("row_number") == F.col("dropped_number"), "left_anti").select(*docs.columns)
+    return numbered.join(gone, F.col("row_number") == F.col("dropped_number"), "left_anti").select("row.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents; secrets in their texts are replaced by a mark, and n_chars follows the text."""
     found = find_secrets(spark, docs).where(F.size("spans") > 0).select(F.col("blob").alias("found_blob"), F.col("spans").alias("found_spans"))
-    joined = docs.join(found.dropDuplicates(["found_blob"]), _text_hash(docs) == F.col("found_blob"), "left")
-    hidden = F.when(F.col("found_blob").isNotNull(), redact(docs["text"], F.col("found_spans"))).otherwise(docs["text"])
-    size = F.when(F.col("found_blob").isNotNull(), F.length(hidden).cast("long")).otherwise(docs["n_chars"])
+    joined = docs.select(_row(docs), _text_hash(docs).alias("blob")).join(found.dropDuplicates(["found_blob"]), F.col("blob") == F.col("found_blob"), "left")
+    hidden = F.when(F.col("found_blob").isNotNull(), redact(F.col("row.text"), F.col("found_spans"))).otherwise(F.col("row.text"))
+    size = F.when(F.col("found_blob").isNotNull(), F.length(hidden).cast("long")).otherwise(F.col("row.n_chars"))
     changed = {"text": hidden, "n_chars": size}
-    return joined.select(*(changed.get(c, docs[c]).alias(c) for c in docs.columns))
+    return joined.select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -63,6 +63,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return pack(spark, cut_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
 
 
+def _row(docs: DataFrame) -> Column:
+    """All columns as one, so that no name of theirs meets one used here."""
+    return F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+
+
 def _text_hash(docs: DataFrame) -> Column:
     return F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
 

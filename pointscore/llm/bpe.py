@@ -61,7 +61,7 @@ class PairIndexBpe:
         self.pieces |= {i: content.encode() for i, content in special.items()}
         self.specials = {content: i for i, content in special.items()}
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")") if special else None
-        self.words = RememberedWords(spaced_units, RememberedWords(self.split, self.encode_words).at_once)
+        self.words = RememberedWords(spaced_units, RememberedWords(self.split, self.encode_words))
 
     def split(self, text: str) -> list[str]:
         if self.special is None or not self.special.search(text):
@@ -128,12 +128,12 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     """doc_id and ids (array of int) of every text; a null or empty text has no ids."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = vocabulary(path)
-        for b in batches:
-            for at in range(0, b.num_rows, 256):
-                part = b.slice(at, 256)
-                ids = [unpack(i) for i in bpe.words.ids(t.as_py() for t in part["text"])]
-                yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "ids": pa.array(ids, pa.list_(pa.int32()))})
+        with vocabulary(path).words as words:
+            for b in batches:
+                for at in range(0, b.num_rows, 256):
+                    part = b.slice(at, 256)
+                    ids = [unpack(i) for i in words.ids(t.as_py() for t in part["text"])]
+                    yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "ids": pa.array(ids, pa.list_(pa.int32()))})
 
     return texts(docs).mapInArrow(encode, "doc_id long, ids array<int>")
 
@@ -159,15 +159,16 @@ def round_trip(docs: DataFrame, path: str) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = vocabulary(path)
         names = {i: str(i) for i in bpe.pieces}
-        for b in batches:
-            counts, encoded, decoded = [], [], []
-            for packed in bpe.words.ids(t.as_py() for t in b["text"]):
-                ids = unpack(packed).tolist()
-                counts.append(len(ids))
-                encoded.append(hashlib.sha256(",".join(map(names.__getitem__, ids)).encode()).hexdigest())
-                decoded.append(hashlib.sha256(bpe.decode(ids).encode()).hexdigest())
-            yield pa.RecordBatch.from_pydict({"doc_id": b["doc_id"], "n_tokens": pa.array(counts, pa.int64()),
-                                              "ids_sha256": pa.array(encoded, pa.string()), "decoded_sha256": pa.array(decoded, pa.string())})
+        with bpe.words as words:
+            for b in batches:
+                counts, encoded, decoded = [], [], []
+                for packed in words.ids(t.as_py() for t in b["text"]):
+                    ids = unpack(packed).tolist()
+                    counts.append(len(ids))
+                    encoded.append(hashlib.sha256(",".join(map(names.__getitem__, ids)).encode()).hexdigest())
+                    decoded.append(hashlib.sha256(bpe.decode(ids).encode()).hexdigest())
+                yield pa.RecordBatch.from_pydict({"doc_id": b["doc_id"], "n_tokens": pa.array(counts, pa.int64()),
+                                                  "ids_sha256": pa.array(encoded, pa.string()), "decoded_sha256": pa.array(decoded, pa.string())})
 
     return texts(docs).mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 

@@ -82,7 +82,7 @@ def word_encoder(path: str) -> RememberedWords:
                 yield together[start:stop].tobytes()
                 start = stop + 1
 
-    return RememberedWords(split, RememberedWords(parts, encode).at_once)
+    return RememberedWords(split, RememberedWords(parts, encode))
 
 
 def cut_documents(docs: DataFrame, path: str, sequence: int = SEQUENCE) -> DataFrame:
@@ -94,16 +94,16 @@ def cut_documents(docs: DataFrame, path: str, sequence: int = SEQUENCE) -> DataF
     layout = pa.schema({"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(path)
-        for b in batches:
-            rows = []
-            for doc_id, ids in zip(b["doc_id"].to_pylist(), encoder.ids(t.as_py() for t in b["text"])):
-                ids += bytes(4)
-                for k, at in enumerate(range(0, len(ids), 4 * sequence)):
-                    part = ids[at:at + 4 * sequence]
-                    rows.append((doc_id, k, at // 4, len(part) // 4, zlib.crc32(part)))
-            columns = list(zip(*rows)) or [()] * len(layout)
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, layout)], schema=layout)
+        with word_encoder(path) as encoder:
+            for b in batches:
+                rows = []
+                for doc_id, ids in zip(b["doc_id"].to_pylist(), encoder.ids(t.as_py() for t in b["text"])):
+                    ids += bytes(4)
+                    for k, at in enumerate(range(0, len(ids), 4 * sequence)):
+                        part = ids[at:at + 4 * sequence]
+                        rows.append((doc_id, k, at // 4, len(part) // 4, zlib.crc32(part)))
+                columns = list(zip(*rows)) or [()] * len(layout)
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, layout)], schema=layout)
 
     return texts(docs).mapInArrow(cut, PIECES)
 
@@ -149,7 +149,7 @@ def pack(spark: SparkSession, pieces: DataFrame, shard_pieces: int = SHARD_PIECE
         rows["sequence_id"] = rows["shard"] * shard_pieces * 16 + bins
         return rows.drop(columns="shard")
 
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)))
+    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "length", "ids_crc32"), F.lit(shards)))
     return dealt.groupBy("shard").applyInPandas(place, PIECES + ", offset long, sequence_id long")
 
 
