@@ -22,7 +22,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
 
@@ -274,26 +274,45 @@ def _sized(one: str, two: str):
     return F.least(one, two) * 100 >= F.greatest(one, two) * PERCENT
 
 
+def _least_singles(n: Column, m: Column) -> Column:
+    """How many single 5-grams two similar sets of these sizes show alike at least.
+
+    Beyond those shown by both, at most the longer set's last four fifths can overlap.
+    """
+    return F.ceil((n + m) * PERCENT / (100 + PERCENT)) - F.ceil(F.greatest(n, m) * PERCENT / 100) + 1
+
+
+def _spoilt(n: Column, m: Column) -> Column:
+    """How many blocks of two similar sets of these sizes can differ."""
+    return F.floor((n + m) * (100 - PERCENT) / (100 + PERCENT))
+
+
 def _pairs_across(columns: DataFrame) -> DataFrame:
     """Pairs (a, b) of documents in different groups with enough equal keys for their sizes.
 
-    A pair whose blocks are too few to promise an equal one is judged by its single 5-grams alone:
-    beyond those shown by both, at most the longer set's last four fifths can overlap.
-    Of each key the documents outside its first group are paired with all others, so a key of one
-    group makes no pair however many documents have it.
+    Each document first counts its keys that occur anywhere in a larger group; fewer than any member
+    would have to share rule out the whole group, without a row for each of its members. A pair whose
+    blocks are too few to promise an equal one is judged by its single 5-grams alone.
     """
-    mixed = columns.groupBy("key").agg(F.min("group").alias("home"), F.max("group").alias("last")).where("home <> last")
-    mixed = columns.join(mixed.select("key", "home"), "key").select("key", "home", "doc_id", "n", "blocks", "group")
-    outside = mixed.where("group <> home").drop("home").toDF("key", "doc_a", "n_a", "blocks_a", "group_a")
-    others = mixed.toDF("key", "home", "doc_b", "n_b", "blocks_b", "group_b")
-    pairs = outside.join(others, "key").where(F.expr("group_a <> group_b and (group_b = home or doc_a < doc_b)") & _sized("n_a", "n_b"))
-    both, longer = F.col("n_a") + F.col("n_b"), F.greatest("n_a", "n_b")
-    blocks = F.greatest("blocks_a", "blocks_b") - F.floor(both * (100 - PERCENT) / (100 + PERCENT))
-    singles = F.ceil(both * PERCENT / (100 + PERCENT)) - F.ceil(longer * PERCENT / 100) + 1
-    single = F.shiftrightunsigned("key", CLASS_SHIFT) == SINGLE
-    pairs = pairs.withColumn("least", F.when(single, singles).otherwise(blocks)).where(single | (F.col("least") > 0))
-    equal = pairs.groupBy(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b"), F.shiftrightunsigned("key", CLASS_SHIFT).alias("class"),
-                          "least").count()
+    members = columns.select("group", "doc_id").distinct().groupBy("group").agg(F.count("*").alias("members")).where("members > 1")
+    mixed = columns.groupBy("key").agg(F.min("group").alias("home"), F.max("group").alias("last")).where("home <> last").select("key")
+    ranked = columns.join(mixed, "key").join(members, "group", "left").select(
+        "key", F.shiftrightunsigned("key", CLASS_SHIFT).alias("class"), "doc_id", "n", "blocks", "group", F.struct(F.coalesce("members", F.lit(1)), "group").alias("rank"))
+    ranked = reliable_checkpoint(columns.sparkSession, ranked)
+    there = ranked.groupBy("key", F.col("group").alias("group_b"), F.col("rank").alias("rank_b")).agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    n = F.col("n")
+    met = ranked.join(there, "key").where((F.col("rank") < F.col("rank_b")) & (F.col("low") * PERCENT <= n * 100) & (F.col("high") * 100 >= n * PERCENT))
+    shared = met.groupBy("doc_id", "class", "n", "blocks", "group_b").agg(F.count("*").alias("count"), F.min("low").alias("low"), F.max("high").alias("high"))
+    low, high = F.greatest(F.col("low"), F.floor(n * PERCENT / 100)), F.least(F.col("high"), F.ceil(n * 100 / PERCENT))
+    bound = F.when(F.col("class") == SINGLE, F.least(_least_singles(n, low), _least_singles(n, high)) - 1).otherwise(F.col("blocks") - _spoilt(n, high))
+    open_ = shared.where(F.col("count") >= bound).select("doc_id", "class", "group_b")
+    looking = ranked.select("key", "class", "doc_id", "n", "blocks").join(open_, ["doc_id", "class"]).toDF("doc_a", "class", "key", "n_a", "blocks_a", "group_b")
+    others = ranked.select("key", F.col("group").alias("group_b"), F.col("doc_id").alias("doc_b"), F.col("n").alias("n_b"), F.col("blocks").alias("blocks_b"))
+    pairs = looking.join(others, ["key", "group_b"]).where(_sized("n_a", "n_b"))
+    blocks = F.greatest("blocks_a", "blocks_b") - _spoilt(F.col("n_a"), F.col("n_b"))
+    single = F.col("class") == SINGLE
+    pairs = pairs.withColumn("least", F.when(single, _least_singles(F.col("n_a"), F.col("n_b"))).otherwise(blocks)).where(single | (F.col("least") > 0))
+    equal = pairs.groupBy(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"), "class", "least").count()
     return equal.where("count >= least").select("a", "b").distinct()
 
 
