@@ -39,12 +39,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
     Rows without an id, and different texts under one id, are told apart by a number made from the text.
     """
-    shared = docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("shared_id"))
+    shared = _stored(spark, docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("shared_id")))
     own = F.xxhash64("row.text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
     number = F.when(F.col("row.doc_id").isNull() | F.col("shared_id").isNotNull(), own).otherwise(F.col("row.doc_id").cast("long"))
     numbered = docs.select(_row(docs)).join(shared, F.col("row.doc_id") == F.col("shared_id"), "left").select("row", number.alias("row_number"))
     found = near_duplicates(spark, numbered.select(F.col("row_number").alias("doc_id"), "row.text"))
-    gone = found.where("component_id <> doc_id").select(F.col("doc_id").alias("dropped_number"))
+    gone = _stored(spark, found.where("component_id <> doc_id").select(F.col("doc_id").alias("dropped_number")))
     return numbered.join(gone, F.col("row_number") == F.col("dropped_number"), "left_anti").select("row.*")
 
 
@@ -63,6 +63,13 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return pack(spark, cut_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
 
 
+def _stored(spark: SparkSession, ids: DataFrame) -> DataFrame:
+    """The ids, written and read back: joins are planned by their size, so few of them move no texts."""
+    path = run_folder(spark, "ids")
+    ids.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _row(docs: DataFrame) -> Column:
     """All columns as one, so that no name of theirs meets one used here."""
     return F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
