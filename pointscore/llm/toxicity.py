@@ -14,7 +14,7 @@ from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from pointscore.llm.common import held_out, labelled_sample, read_table, texts
 SAMPLE_PER_CLASS = 4000
 MAX_FEATURES = 1000
 STEMS = (4, 6)
+SLOTS = 1 << 22
 THRESHOLD = 0.7
 
 #: Words that name groups of people, by kind and language; words at the same place of rows of one kind are swapped.
@@ -88,11 +89,19 @@ class WordModel:
         return 1 / (1 + math.exp(-min(30.0, max(-30.0, total))))
 
 
-def telling_features(rows: Iterable[Counter], labels: np.ndarray, least: int, most: int) -> list[str]:
-    """The ``most`` features whose share of texts differs most, in standard errors, between the labels."""
+def telling_features(documents: Iterable[Counter], labels: np.ndarray, least: int, most: int) -> list[str]:
+    """The ``most`` features whose share of texts differs most, in standard errors, between the labels.
+
+    Most features are in a text or two. They are told by a first count in SLOTS, several features to a
+    slot, so that only those that may be in ``least`` texts are held by name.
+    """
+    texts_in = np.zeros(SLOTS, np.int32)
+    for row in map(features, documents):
+        np.add.at(texts_in, np.fromiter(map(hash, row), np.int64, len(row)) % SLOTS, 1)
     toxic, clean = Counter(), Counter()
-    for row, label in zip(rows, labels):
-        (toxic if label else clean).update(row.keys())
+    for row, label in zip(map(features, documents), labels):
+        often = texts_in[np.fromiter(map(hash, row), np.int64, len(row)) % SLOTS] >= least
+        (toxic if label else clean).update(compress(row, often.tolist()))
     n1, n0 = max(1, int(labels.sum())), max(1, int(len(labels) - labels.sum()))
 
     def distance(f: str) -> float:
@@ -134,7 +143,7 @@ def fit(documents: Iterable[Counter], labels: list[int], penalty: float = 1.0, s
         return WordModel(-30.0, {})
     y = np.asarray(labels, np.float64)
     weight = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
-    known = telling_features(map(features, documents), y, least, most)  # features are made anew each time, to hold few at once
+    known = telling_features(documents, y, least, most)  # features are made anew each time, to hold few at once
     at = {f: i for i, f in enumerate(known)}
     r, c, v = _table(map(features, documents), at)
     pairs = sum(len(counterfactuals(d)) for d in documents)
