@@ -1,16 +1,18 @@
 """Near-duplicate vectors by cosine, found through randomly rotated binary codes.
 
 Each unit vector is turned by a few random rotations and reduced to the signs of its coordinates.
-With every code goes its correction factor, the inner product of the vector and its code's own
-direction. The agreement of two codes divided by both factors estimates the inner product of the
-vectors without bias, and the number of bits bounds the error: only pairs whose upper bound reaches
-the threshold are computed in full. Pairs to look at share all bits of one of several bands of the
-code, so the work follows the number of similar vectors and not the square of a label's size.
+With every code goes its correction factor, the inner product of the rotated vector and its signs.
+The inner product of one vector's signs and another rotated vector, divided by that factor, estimates
+the inner product of both vectors without bias. What the signs leave out of their own vector bounds
+the error: only pairs whose estimate may reach the threshold are computed in full. Pairs to look at
+share all bits of one of several bands of the code. A label with more vectors has wider bands, and
+more of them for the same recall, so unrelated vectors seldom meet however large it is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,56 +24,71 @@ from pointscore.session import reliable_checkpoint, shuffle_partitions
 
 THRESHOLD = 0.93
 CODE_BITS = 256
-#: Two vectors at the threshold share one of 21 bands of 12 bits with a chance of 0.994, closer ones more often.
-BANDS, BAND_BITS = 21, 12
+#: Two vectors at the threshold share a band of their codes with this chance, closer ones more often. Wide bands
+#: use some bits of the code again, which lowers the measured chance to 0.97 at 20 bits and 0.93 at 30.
+RECALL = 0.993
+#: Bits of a band in labels of up to 2 ** (BAND_BITS + 1) vectors; each doubling beyond adds one.
+BAND_BITS = 12
 #: Standard errors that an estimate may lie below the true value.
 CONFIDENCE = 5.0
 #: Vectors of one band value that a task compares at once; larger groups are split into pairs of chunks.
 CHUNK = 1000
 
 
+@lru_cache(8)
 def rotations(size: int) -> np.ndarray:
     """Random orthogonal directions of vectors with ``size`` parts, CODE_BITS columns in all."""
     rng = np.random.default_rng(size)
     return np.hstack([np.linalg.qr(rng.normal(size=(size, size)))[0] for _ in range(-(-CODE_BITS // size))])[:, :CODE_BITS]
 
 
-def codes(vectors: np.ndarray, turned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sign bits (packed into bytes) and correction factors of unit vectors."""
-    parts = vectors @ turned
-    return np.packbits(parts > 0, axis=1), np.abs(parts).mean(1) * np.sqrt(vectors.shape[1])
+def codes(turned: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sign bits (packed into bytes), correction factors and standard errors of rotated unit vectors of ``size`` parts.
+
+    The error is that of an estimate for a vector at a right angle; it shrinks with the sine of the angle.
+    """
+    factors = np.add.reduceat(np.abs(turned), np.arange(0, CODE_BITS, size), axis=1)  # of each rotation
+    left_out = np.maximum(CODE_BITS - (factors ** 2).sum(1), 0)
+    factor = factors.sum(1)
+    return np.packbits(turned > 0, axis=1), factor, np.sqrt(left_out / max(1, size - 1)) / factor
+
+
+def estimate(code: np.ndarray, factor: np.ndarray, turned: np.ndarray) -> np.ndarray:
+    """Inner products of the vectors behind ``code`` and the rotated vectors ``turned``, row by row."""
+    signs = np.unpackbits(code, axis=1).astype(turned.dtype) * 2 - 1
+    return np.einsum("ij,ij->i", signs, turned) / factor
 
 
-def estimate(code_a, code_b, factor_a, factor_b) -> tuple[np.ndarray, np.ndarray]:
-    """Estimated inner products and their standard errors from codes and factors."""
-    differ = np.bitwise_count(code_a.view(np.uint64) ^ code_b.view(np.uint64)).sum(1)
-    scale = np.maximum(factor_a * factor_b, 1e-6)
-    return (1 - 2 * differ / CODE_BITS) / scale, 1 / np.sqrt(CODE_BITS) / scale
+@lru_cache(64)
+def band_places(bits: int) -> np.ndarray:
+    """The places in a code of each band's bits: first all places once, then drawn anew for further bands."""
+    shared = (1 - np.arccos(THRESHOLD) / np.pi) ** bits
+    bands, rng = int(np.ceil(np.log(1 - RECALL) / np.log(1 - shared))), np.random.default_rng(bits)
+    whole = np.arange(CODE_BITS // bits * bits).reshape(-1, bits)[:bands]
+    return np.vstack([whole, *(rng.choice(CODE_BITS, (1, bits), replace=False) for _ in range(bands - len(whole)))])
 
 
-def band_values(code: np.ndarray) -> np.ndarray:
-    """The BANDS numbers of BAND_BITS bits that a code holds."""
-    bits = np.unpackbits(code, axis=1)[:, :BANDS * BAND_BITS].reshape(len(code), BANDS, BAND_BITS)
-    return bits @ (1 << np.arange(BAND_BITS))
+def band_values(code: np.ndarray, bits: int) -> np.ndarray:
+    """The number that each band of ``bits`` bits holds in a code."""
+    held, places = np.unpackbits(code, axis=1), band_places(bits)
+    return np.stack([held[:, p] @ (1 << np.arange(bits)) for p in places], 1)
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    turned = {}
     for b in batches:
-        sizes = b["size"].to_numpy()
-        for size in np.unique(sizes):
-            part = b.filter(pa.array(sizes == size))
+        kinds = np.stack([b["size"].to_numpy(), b["bits"].to_numpy()], 1)
+        for size, bits in np.unique(kinds, axis=0).tolist():
+            part = b.filter(pa.array((kinds == (size, bits)).all(1)))
             vectors = part["vector"].flatten().to_numpy().reshape(-1, size)
-            if size not in turned:
-                turned[size] = rotations(int(size))
             unit = vectors / np.abs(vectors).max(1, keepdims=True)
             unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
-            code, factor = codes(unit, turned[size])
-            bands = band_values(code).astype(np.int32)
+            code, factor, error = codes(unit @ rotations(size), size)
+            bands = band_values(code, bits)
             yield pa.RecordBatch.from_pydict({
-                "vec_id": part["vec_id"], "label": part["label"], "size": part["size"], "copies": part["copies"],
+                **{c: part[c] for c in ("vec_id", "label", "size", "bits", "copies")},
                 "unit": pa.array([u.tobytes() for u in unit], pa.binary()), "code": pa.array([c.tobytes() for c in code], pa.binary()),
-                "factor": pa.array(factor), "bands": pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel())})
+                "factor": pa.array(factor), "error": pa.array(error),
+                "bands": pa.ListArray.from_arrays(np.arange(0, bands.size + 1, bands.shape[1], dtype=np.int32), bands.ravel())})
 
 
 def _link_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,18 +99,31 @@ def _link_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = t["block"].to_numpy()
         last = int(np.searchsorted(-(keys == keys[-1]).astype(int)[::-1], 0)) if len(keys) else 0
         held = t.slice(len(t) - last)
-        if len(t) > last:
-            yield _links(t.slice(0, len(t) - last))
-    if held is not None and len(held):
-        yield _links(held)
+        yield from _links_by_bits(t.slice(0, len(t) - last))
+    if held is not None:
+        yield from _links_by_bits(held)
 
 
-def _links(t: pa.Table) -> pa.RecordBatch:
+def _links_by_bits(t: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Links inside the runs of ``t``, whose labels may have bands of different widths; rows alone in their run are left out."""
+    block, bits = t["block"].to_numpy(), t["bits"].to_numpy()
+    next_same = np.append(block[1:] == block[:-1], False)[:len(t)]
+    company = next_same | np.append(False, next_same[:-1])[:len(t)]
+    for width in np.unique(bits[company]).tolist():
+        yield _links(t.filter(pa.array(company & (bits == width))), width)
+
+
+def _links(t: pa.Table, bits: int) -> pa.RecordBatch:
     block, ids, side = t["block"].to_numpy(), t["vec_id"].to_numpy(), t["side"].to_numpy()
-    band, copies, factor = t["band"].to_numpy(), t["copies"].to_numpy(), t["factor"].to_numpy()
+    band, copies, factor, error = (t[c].to_numpy() for c in ("band", "copies", "factor", "error"))
     label = np.stack([t["label"].to_numpy(), t["size"].to_numpy()], 1)
     code = np.frombuffer(b"".join(t["code"].to_pylist()), np.uint8).reshape(len(t), -1)
-    unit, bands = t["unit"].to_pylist(), band_values(code)
+    unit, bands = t["unit"].to_pylist(), band_values(code, bits)
+    turned = np.empty((len(t), CODE_BITS), np.float32)
+    for size in np.unique(label[:, 1]).tolist():
+        rows = np.flatnonzero(label[:, 1] == size)
+        turned[rows] = np.frombuffer(b"".join(map(unit.__getitem__, rows)), np.float64).reshape(-1, size) @ rotations(size)
+    lowest = THRESHOLD - CONFIDENCE * error * np.sqrt(1 - THRESHOLD ** 2) - 1e-5
     links, least = np.zeros(len(t), np.int64), ids.copy()
     found = []
     for step in range(1, len(t)):
@@ -103,11 +133,10 @@ def _links(t: pa.Table) -> pa.RecordBatch:
         j = i + step
         fits = ((side[i] < 0) | (side[i] != side[j])) & (label[i] == label[j]).all(1) & (bands[i, band[i]] == bands[j, band[i]]) & (ids[i] != ids[j])
         i, j = i[fits], j[fits]
-        guess, error = estimate(code[i], code[j], factor[i], factor[j])
-        near = guess + CONFIDENCE * error >= THRESHOLD
-        i, j = i[near], j[near]
         first = (bands[i] == bands[j]).argmax(1) == band[i]  # a pair counts in the first band that it shares
         i, j = i[first], j[first]
+        near = estimate(code[i], factor[i], turned[j]) >= lowest[i]
+        i, j = i[near], j[near]
         if len(i):
             x = np.frombuffer(b"".join(map(unit.__getitem__, i)), np.float64)
             y = np.frombuffer(b"".join(map(unit.__getitem__, j)), np.float64)
@@ -141,10 +170,14 @@ def near_vectors(spark: SparkSession, vectors: DataFrame) -> DataFrame:
     print_of = F.xxhash64("label", "vector"), F.xxhash64("vector", F.lit(1))
     marked = usable.select("vec_id", "label", "vector", *(p.alias(n) for p, n in zip(print_of, ("p", "q"))))
     same = reliable_checkpoint(spark, marked.groupBy("p", "q").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")))
-    firsts = marked.join(same.select(F.col("first_id").alias("vec_id"), "copies"), "vec_id").select(
-        "vec_id", "label", F.size("vector").cast("long").alias("size"), "copies", "vector")
-    encoded = reliable_checkpoint(spark, firsts.mapInArrow(
-        _encode, "vec_id long, label long, size long, copies long, unit binary, code binary, factor double, bands array<int>"))
+    # Labels with wider bands are at most one for every 2 ** (BAND_BITS + 1) vectors, few enough to send to every task.
+    wide = usable.groupBy(F.col("label").alias("wide_label")).count().where(F.col("count") > 2 ** (BAND_BITS + 1)).select(
+        "wide_label", F.ceil(F.log2("count") - 1).cast("long").alias("bits"))
+    firsts = marked.join(same.select(F.col("first_id").alias("vec_id"), "copies"), "vec_id").join(
+        F.broadcast(wide), F.col("label") == F.col("wide_label"), "left").select(
+        "vec_id", "label", F.size("vector").cast("long").alias("size"), F.coalesce("bits", F.lit(BAND_BITS)).alias("bits"), "copies", "vector")
+    encoded = reliable_checkpoint(spark, firsts.mapInArrow(_encode, "vec_id long, label long, size long, bits long, copies long, "
+                                                           "unit binary, code binary, factor double, error double, bands array<long>"))
     keys = encoded.select("vec_id", F.posexplode("bands").alias("band", "value"), "label", "size")
     block = F.xxhash64("label", "size", "band", "value")
     large = keys.groupBy(block.alias("block")).count().where(F.col("count") > CHUNK).select(
