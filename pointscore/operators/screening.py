@@ -31,20 +31,23 @@ def _levels(screened) -> list[tuple[str, str, str]]:
     return [(var, col, lvl) for var, col, levels in screened for lvl in levels]
 
 
-def contingency_cells(df: DataFrame, label: str = "MDR", screened=SCREENED) -> DataFrame:
-    """Level-versus-rest 2x2 counts a, b, c, d for every screened level.
+def level_totals(df: DataFrame, label: str = "MDR", screened=SCREENED, copies: str | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """One row (per value of ``by``) with the number of rows and positives, in all and at each screened level.
 
-    a/b: rows at the level with label 1/0; c/d: every other row (NULL level
-    included) with label 1/0, so a + b + c + d is always the row count.
+    ``copies`` names a column that says how often a row counts.
     """
-    levels = _levels(screened)
     y = F.col(label)
-    aggs = [F.count(F.lit(1)).alias("_n"), F.count_if(y == F.lit(1)).alias("_p")]
-    for i, (_, col, lvl) in enumerate(levels):
+    count = F.count_if if copies is None else lambda fits: F.coalesce(F.sum(F.when(fits, F.col(copies))), F.lit(0))
+    aggs = [count(F.lit(True)).alias("_n"), count(y == F.lit(1)).alias("_p")]
+    for i, (_, col, lvl) in enumerate(_levels(screened)):
         at = F.col(col) == F.lit(lvl)
-        aggs.append(F.count_if(at & (y == F.lit(1))).alias(f"_a{i}"))
-        aggs.append(F.count_if(at & (y == F.lit(0))).alias(f"_b{i}"))
-    totals = df.agg(*aggs)
+        aggs.append(count(at & (y == F.lit(1))).alias(f"_a{i}"))
+        aggs.append(count(at & (y == F.lit(0))).alias(f"_b{i}"))
+    return df.groupBy(*by).agg(*aggs)
+
+
+def cells_from_totals(totals: DataFrame, screened=SCREENED, by: Sequence[str] = ()) -> DataFrame:
+    """The totals of ``level_totals`` as one row a, b, c, d per screened level."""
     rows = [
         F.struct(
             F.lit(var).alias("Variable"),
@@ -54,9 +57,18 @@ def contingency_cells(df: DataFrame, label: str = "MDR", screened=SCREENED) -> D
             (F.col("_p") - F.col(f"_a{i}")).alias("c"),
             (F.col("_n") - F.col("_p") - F.col(f"_b{i}")).alias("d"),
         )
-        for i, (var, _, lvl) in enumerate(levels)
+        for i, (var, _, lvl) in enumerate(_levels(screened))
     ]
-    return totals.select(F.inline(F.array(*rows)))
+    return totals.select(*by, F.inline(F.array(*rows)))
+
+
+def contingency_cells(df: DataFrame, label: str = "MDR", screened=SCREENED) -> DataFrame:
+    """Level-versus-rest 2x2 counts a, b, c, d for every screened level.
+
+    a/b: rows at the level with label 1/0; c/d: every other row (NULL level
+    included) with label 1/0, so a + b + c + d is always the row count.
+    """
+    return cells_from_totals(level_totals(df, label, screened), screened)
 
 
 def subgroup_rates(cells: DataFrame) -> DataFrame:
@@ -111,8 +123,8 @@ def chi_square_yates(cells: DataFrame) -> DataFrame:
 
 
 def risk_factor_report(cells: DataFrame, with_odds_ratio: Sequence[str] = WITH_ODDS_RATIO,
-                       screened=SCREENED) -> DataFrame:
-    """The screening table: size, rounded rate, odds ratio (where screened) and p."""
+                       screened=SCREENED, by: Sequence[str] = ()) -> DataFrame:
+    """The screening table (one per value of ``by``): size, rounded rate, odds ratio (where screened) and p."""
     n = F.col("a") + F.col("b")
     pct = F.try_divide(F.col("a").cast("double") * F.lit(100.0), n.cast("double"))
     or_, lo, hi = odds_ratio_exprs()
@@ -123,6 +135,7 @@ def risk_factor_report(cells: DataFrame, with_odds_ratio: Sequence[str] = WITH_O
     pos = F.create_map(*[x for (var, lvl), i in order.items() for x in (F.lit(f"{var}\u0000{lvl}"), F.lit(i))])
     return (
         cells.select(
+            *by,
             "Variable",
             "Category",
             n.alias("n"),
@@ -133,7 +146,7 @@ def risk_factor_report(cells: DataFrame, with_odds_ratio: Sequence[str] = WITH_O
             round_half_even(p, 4).alias("p"),
             pos[F.concat_ws("\u0000", "Variable", "Category")].alias("_order"),
         )
-        .orderBy("_order")
+        .orderBy(*by, "_order")
         .drop("_order")
     )
 

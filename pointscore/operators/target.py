@@ -35,6 +35,13 @@ def latest_version(spark: SparkSession, target: str) -> tuple[int, str | None]:
     return version, f"{target.rstrip('/')}/{folder}"
 
 
+def committed_folders(spark: SparkSession, target: str) -> list[str]:
+    """The folders of all commits, for tables that grow by one folder with each."""
+    if latest_version(spark, target)[0] == 0:
+        return []
+    return [f"{target.rstrip('/')}/{row[0]}" for row in spark.read.text(_log_path(target)).collect()]
+
+
 def commit_version(spark: SparkSession, target: str, version: int, folder: str) -> None:
     """Name ``folder`` as the state of ``version``; fails if another merge has committed that version."""
     hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pointscore import preset
 from pointscore.operators import features as fx
 from pointscore.operators import feed as feedops
-from pointscore.operators import card_comparison, cell_models, episodes, reports, screening, surveillance, validation
+from pointscore.operators import card_comparison, cell_models, episodes, history, reports, screening, surveillance, validation
 from pointscore.operators import scorecard as sc
 from pointscore.operators.target import merge_into_target, read_target
 from pointscore.plans import workflow as wf
@@ -23,6 +23,7 @@ from pointscore.session import reliable_checkpoint, run_folder, shuffle_partitio
 from pointscore.sources import tables
 from pointscore.sources.sinks import write_parquet, write_report_csv, write_rows_csv
 from pointscore.streaming.feed_scoring import run_feed_scoring
+from pointscore.streaming.history import follow_feed
 
 # ---------------------------------------------------------------- inputs
 
@@ -574,3 +575,31 @@ def score_feed_stream(spark: SparkSession, tables_dir: str, folder: str | None =
     base = (folder or run_folder(spark, "feed_scores")).rstrip("/")
     return run_feed_scoring(spark, tables.table_path(tables_dir, "isolate_feed"), card(spark, tables_dir, card_id),
                             f"{base}/output", f"{base}/checkpoint")
+
+
+def daily_screening_update(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The screening table at the end of every day with a delivery of new, corrected or withdrawn records.
+
+    ``folder`` keeps what later runs need: they read new deliveries only and correct earlier days where one is late.
+    """
+    known = classes(spark, tables_dir)
+    changes = follow_feed(spark, folder or run_folder(spark, "daily_screening"), isolates(spark, tables_dir),
+                          tables.table_path(tables_dir, "isolate_feed"), lambda rows: wf.labelled(rows, known),
+                          ["ward", "age_group", "gram", "era", "MDR"], history.utc_day())
+    return history.daily_screening(changes)
+
+
+def alerts_from_feed(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Outbreak alerts as the feed comes in: since when each holds and whether later messages have lifted it.
+
+    ``folder`` keeps what later runs need, as in ``daily_screening_update``.
+    """
+    known = classes(spark, tables_dir)
+
+    def resistant_month(rows: DataFrame) -> DataFrame:
+        """Isolates that aren't resistant have no month, so that a correction takes them out of it."""
+        return fx.mdr_flag(rows, known).withColumn("month", F.when(F.col("MDR") == 1, F.trunc("date", "month")))
+
+    changes = follow_feed(spark, folder or run_folder(spark, "alerts"), isolates(spark, tables_dir),
+                          tables.table_path(tables_dir, "isolate_feed"), resistant_month, ["ward", "mo", "month"], F.col("received_at"))
+    return history.alert_history(changes)
