@@ -37,20 +37,30 @@ def patient_repeat_profile(labelled: DataFrame) -> DataFrame:
     return per.where(F.col("n_isolates") > 1)
 
 
+def result_letters(drugs: Sequence[str]) -> Column:
+    """The results of an isolate as one text: a letter per drug, '-' where it has no valid result."""
+    return F.concat(*[F.when(F.col(f"`{d}`").isin(*preset.VALID_RESULTS), F.col(f"`{d}`")).otherwise("-") for d in drugs])
+
+
+def first_isolates(isolates: DataFrame, drugs: Sequence[str], *more: str) -> DataFrame:
+    """year, mo, result letters and further columns of the first isolate of each patient, species and year.
+
+    The earliest date counts, then the lowest isolate_id, tested or not. Rows without a patient,
+    species or date are left out.
+    """
+    first = F.min(F.struct("date", "isolate_id", result_letters(drugs).alias("letters"), *more)).alias("first")
+    return isolates.where(_complete(F.col("patient"), F.col("mo"), known_date())).groupBy(
+        "patient", "mo", F.year("date").alias("year")).agg(first).select("year", "mo", "first.letters", *(f"first.{c}" for c in more))
+
+
 def antibiogram(isolates: DataFrame, min_tested: int = preset.ANTIBIOGRAM_MIN_TESTED) -> DataFrame:
     """Per year, species and drug: patients tested and the percentage susceptible.
 
-    Only the first isolate of a patient, species and year counts (earliest date, then lowest
-    isolate_id), tested or not. Its results travel as one letter per drug. Rows without a patient,
-    species or date are left out; ``reportable`` marks rows of at least ``min_tested`` patients.
+    Only first isolates count; ``reportable`` marks rows of at least ``min_tested`` patients.
     """
     drugs = result_columns(isolates)
-    letters = F.concat(*[F.when(F.col(f"`{d}`").isin(*preset.VALID_RESULTS), F.col(f"`{d}`")).otherwise("-") for d in drugs])
-    first = isolates.where(_complete(F.col("patient"), F.col("mo"), known_date())).groupBy(
-        "patient", "mo", F.year("date").alias("year")).agg(
-        F.min(F.struct("date", "isolate_id", letters.alias("letters"))).alias("first"))
     place = F.explode(F.sequence(F.lit(1), F.lit(len(drugs)))).alias("place")
-    cells = first.select("year", "mo", "first.letters", place).select(
+    cells = first_isolates(isolates, drugs).select("year", "mo", "letters", place).select(
         "year", "mo", "place", F.substring("letters", F.col("place"), F.lit(1)).alias("cell")).where("cell <> '-'")
     counts = cells.groupBy("year", "mo", "place").agg(
         F.count(F.lit(1)).alias("n_tested"), F.count_if(F.col("cell") == F.lit("S")).alias("n_susceptible"))
@@ -60,6 +70,49 @@ def antibiogram(isolates: DataFrame, min_tested: int = preset.ANTIBIOGRAM_MIN_TE
         (F.col("n_tested") >= F.lit(min_tested)).alias("reportable"))
 
 
+def empirical_coverage(isolates: DataFrame, min_tested: int = preset.ANTIBIOGRAM_MIN_TESTED) -> DataFrame:
+    """Per ward and regimen (a drug or a pair): the share of infections that it would cover before results are known.
+
+    An infection is covered if the isolate is susceptible to one of the drugs; isolates tested for both
+    count. Each species weighs as much as its first isolates in the ward; those with fewer than
+    ``min_tested`` tested isolates there are left out, and ``pct_known`` tells what share the others have.
+    """
+    drugs = sorted(result_columns(isolates))
+    names = F.array(*map(F.lit, drugs))
+    patterns = first_isolates(isolates, drugs, "ward").where("ward is not null").groupBy("ward", "mo", "letters").agg(F.count(F.lit(1)).alias("n"))
+    species = patterns.groupBy("ward", "mo").agg(F.sum("n").alias("of_species"))
+    in_ward = species.groupBy("ward").agg(F.sum("of_species").alias("in_ward"))
+    letter = lambda place: F.substring("letters", place, F.lit(1))
+    tested = F.filter(F.sequence(F.lit(1), F.lit(len(drugs))), lambda p: letter(p) != "-")
+    pairs = F.flatten(F.transform("tested", lambda p: F.transform(F.filter("tested", lambda q: q >= p), lambda q: F.struct(p.alias("a"), q.alias("b")))))
+    counts = patterns.withColumn("tested", tested).select("ward", "mo", "letters", "n", F.inline(pairs)).groupBy("ward", "mo", "a", "b").agg(
+        F.sum("n").alias("n_tested"), F.sum(F.when((letter(F.col("a")) == "S") | (letter(F.col("b")) == "S"), F.col("n")).otherwise(0)).alias("n_covered"))
+    shares = counts.where(F.col("n_tested") >= F.lit(min_tested)).join(species, ["ward", "mo"]).groupBy("ward", "a", "b").agg(
+        F.sum(F.col("of_species") * F.col("n_covered") / F.col("n_tested")).alias("covered"), F.sum("of_species").alias("known"))
+    regimen = F.when(F.col("a") == F.col("b"), names[F.col("a") - 1]).otherwise(F.concat_ws("+", names[F.col("a") - 1], names[F.col("b") - 1]))
+    return shares.join(in_ward, "ward").select("ward", regimen.alias("regimen"), (F.col("covered") * 100.0 / F.col("known")).alias("pct_covered"),
+                                               (F.col("known") * 100.0 / F.col("in_ward")).alias("pct_known"))
+
+
+def corrected_results(isolates: DataFrame, feed: DataFrame) -> DataFrame:
+    """Test results that a message changed from one valid interpretation to another, one row per message and drug.
+
+    Each upsert is compared with the version of the isolate directly before it, the extract's record first.
+    A correction that is taken back later stays listed. Only isolates that the feed mentions are compared.
+    """
+    drugs = result_columns(isolates)
+    letters = result_letters(drugs).alias("letters")
+    messages = feed.where("op is not null").select("isolate_id", "received_at", "feed_id", F.when(F.col("op") == "upsert", letters).alias("letters")).distinct()
+    batch = isolates.join(messages.select("isolate_id").distinct(), "isolate_id", "left_semi").select(
+        "isolate_id", F.lit(None).cast("timestamp").alias("received_at"), F.lit(None).cast("long").alias("feed_id"), letters).distinct()
+    in_order = Window.partitionBy("isolate_id").orderBy(F.col("received_at").asc_nulls_first(), F.col("feed_id").asc_nulls_first())
+    steps = batch.unionByName(messages).withColumn("before", F.lag("letters").over(in_order)).where("feed_id is not null and letters <> before")
+    cell = lambda text: F.substring(text, F.col("place"), F.lit(1))
+    return steps.select("*", F.explode(F.sequence(F.lit(1), F.lit(len(drugs)))).alias("place")).select(
+        "feed_id", F.element_at(F.array(*map(F.lit, drugs)), F.col("place")).alias("drug"), "isolate_id", "received_at",
+        cell("before").alias("old_result"), cell("letters").alias("new_result")).where("old_result <> new_result and old_result <> '-' and new_result <> '-'")
+
+
 def resistance_alerts(current: DataFrame, min_cases: int = preset.ALERT_MIN_CASES,
                       limit: float = preset.ALERT_LIMIT) -> DataFrame:
     """Per ward, species and month with resistant isolates: their number and the mean of the year before.

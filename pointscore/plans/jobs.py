@@ -216,6 +216,16 @@ def antibiogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return surveillance.antibiogram(isolates(spark, tables_dir))
 
 
+def empirical_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Single drugs and pairs compared for treatment before results are known, per ward."""
+    return surveillance.empirical_coverage(isolates(spark, tables_dir))
+
+
+def corrected_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every test result that a later message changed, so that whoever treats the patient can be told."""
+    return surveillance.corrected_results(isolates(spark, tables_dir), feed(spark, tables_dir))
+
+
 def resistance_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months in which a ward has far more resistant isolates of a species than before."""
     return surveillance.resistance_alerts(current_labelled(spark, tables_dir, ["date", "ward", "mo"]))

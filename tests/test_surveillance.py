@@ -118,3 +118,23 @@ def test_alerts_and_refits_use_the_current_records(spark, small_dir):
     merged = jobs.feedops.current_isolates(jobs.isolates(spark, small_dir), jobs.feed(spark, small_dir))
     want = fx.mdr_flag(merged.drop("source", "last_feed_id"), jobs.classes(spark, small_dir)).select("isolate_id", "ward", "MDR")
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_corrections_compare_with_the_version_before(spark):
+    at = [dt.datetime(2018, 1, day) for day in range(1, 9)]
+    isolates = spark.createDataFrame([(1, "R", "S"), (1, "R", "S"), (2, "R", None), (3, "S", "S")], "isolate_id long, PEN string, OXA string")
+    feed = spark.createDataFrame([
+        (10, 1, "upsert", at[0], "S", "S"), (10, 1, "upsert", at[0], "S", "S"), (11, 1, "upsert", at[1], "R", "I"),  # taken back
+        (12, 1, None, at[2], "S", "S"), (13, 1, "upsert", at[3], "r", "I"), (14, 1, "upsert", at[4], "S", "I"),  # 'r' is no result
+        (20, 2, "upsert", at[0], "R", "S"), (21, 2, "delete", at[1], "S", "S"), (22, 2, "upsert", at[2], "S", "R"),  # nothing before 22
+        (31, 4, "upsert", at[0], "I", "S"), (30, 4, "upsert", at[0], "S", "S")], "feed_id long, isolate_id long, op string, received_at timestamp, PEN string, OXA string")
+    assert_rows_match(surveillance.corrected_results(isolates, feed).collect(), [
+        (10, "PEN", 1, at[0], "R", "S"), (11, "PEN", 1, at[1], "S", "R"), (11, "OXA", 1, at[1], "S", "I"), (31, "PEN", 4, at[0], "S", "I")])
+
+
+def test_coverage_weighs_species_by_their_isolates(spark):
+    rows = [(i, D(2010, 1, 1), f"p{i}", "ICU", "X", "S" if i < 3 else "R", "S" if i == 3 else "R") for i in range(4)]
+    rows += [(i, D(2010, 1, 1), f"p{i}", "ICU", "Y", "S", "S" if i < 6 else None) for i in range(4, 10)] + [(10, D(2010, 1, 1), "p", "ICU", "Z", "S", "S")]
+    df = spark.createDataFrame(rows, "isolate_id long, date date, patient string, ward string, mo string, PEN string, OXA string")
+    assert_rows_match(surveillance.empirical_coverage(df, min_tested=2).collect(), [
+        ("ICU", "PEN", 100 * (4 * 0.75 + 6) / 10, 1000 / 11), ("ICU", "OXA", 100 * (4 * 0.25 + 6) / 10, 1000 / 11), ("ICU", "OXA+PEN", 100.0, 1000 / 11)])
