@@ -1,8 +1,9 @@
 """A persistent, versioned table of current isolates, merged from feed messages.
 
-Each merge reads the newest committed state, reduces it together with the new
-messages (see ``feed.reduce_state``) and writes a new state folder; a small file
-per version names its folder. That file appears whole and only if the version is
+The state lies in buckets by a hash of isolate_id. Each merge reads the buckets that
+its messages touch, reduces them together with the messages (see ``feed.reduce_state``)
+and writes them to a new folder; a small file per version names the folder of every
+bucket, so untouched ones stay where they are. That file appears whole and only if the version is
 new, so of two merges at once one fails and neither hides the other. A merge that
 dies before its commit leaves an unreferenced folder that readers ignore.
 Deletions stay as tombstones so that a replayed older upsert cannot bring a record back.
@@ -13,16 +14,22 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pointscore.operators.feed import batch_state, message_state, reduce_state
 
 
+#: Buckets of a new target. They are the hash partitions of a shuffle by isolate_id, or whole groups
+#: of them, where the number of shuffle partitions is a multiple or a factor of this.
+BUCKETS = 64
+
+
 def _log_path(target: str) -> str:
     return f"{target.rstrip('/')}/_commits"
 
 
 def latest_version(spark: SparkSession, target: str) -> tuple[int, str | None]:
-    """(version, state folder) of the newest commit; (0, None) for a new target."""
+    """(version, first folder that it names) of the newest commit; (0, None) for a new target."""
     log = spark._jvm.org.apache.hadoop.fs.Path(_log_path(target))
     files = log.getFileSystem(spark._jsc.hadoopConfiguration())
     if not files.exists(log):
@@ -43,7 +50,7 @@ def committed_folders(spark: SparkSession, target: str) -> list[str]:
 
 
 def commit_version(spark: SparkSession, target: str, version: int, folder: str) -> None:
-    """Name ``folder`` as the state of ``version``; fails if another merge has committed that version."""
+    """Name ``folder`` (or several, one a line) as the state of ``version``; fails if another merge has committed that version."""
     hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
     draft = hadoop.Path(f"{_log_path(target)}/.draft-{uuid.uuid4().hex}")
     out = draft.getFileSystem(conf).create(draft, False)
@@ -56,26 +63,52 @@ def commit_version(spark: SparkSession, target: str, version: int, folder: str)
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame | None:
-    _, path = latest_version(spark, target)
-    return None if path is None else spark.read.parquet(path)
+    folders = [f for f in current_folders(spark, target) if f]
+    return spark.read.parquet(*folders) if folders else None
+
+
+def current_folders(spark: SparkSession, target: str) -> list[str | None]:
+    """The folders of the newest state: an empty table with its columns, then one per bucket, None for an empty one."""
+    version, _ = latest_version(spark, target)
+    if not version:
+        return []
+    lines = spark.read.text(f"{_log_path(target)}/{version:06d}", wholetext=True).collect()[0][0].split("\n")
+    return [f"{target.rstrip('/')}/{line}" if line else None for line in lines]
 
 
 def merge_into_target(spark: SparkSession, target: str, feed: DataFrame,
-                      isolates: DataFrame | None = None) -> int:
+                      isolates: DataFrame | None = None, buckets: int = BUCKETS) -> int:
     """Merge feed messages (and, on first use, the batch extract) into the target.
 
-    Returns the new version number. Re-applying messages that were already
-    merged leaves the state unchanged.
+    Only buckets with isolates that the messages mention are read and written again. ``buckets``
+    counts for a new target. Returns the new version number. Re-applying messages that were
+    already merged leaves the state unchanged.
     """
-    version, path = latest_version(spark, target)
+    version, folders = latest_version(spark, target)[0], current_folders(spark, target)
+    buckets = len(folders) - 1 if folders else buckets
+    bucket = F.pmod(F.hash("isolate_id"), F.lit(buckets)).alias("bucket")
     parts = message_state(feed)
-    if path is not None:
-        parts = spark.read.parquet(path).unionByName(parts)
     if isolates is not None:
         parts = batch_state(isolates).unionByName(parts)
-    merged = reduce_state(parts)
+    if folders:
+        mentioned = sorted(row[0] for row in parts.select(bucket).distinct().collect())
+        kept = [f for f in (folders[0], *(folders[b + 1] for b in mentioned)) if f]
+        parts = spark.read.parquet(*kept).unionByName(parts)
     new_version = version + 1
-    folder = f"state-{new_version:06d}-{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/{folder}")
-    commit_version(spark, target, new_version, folder)
+    name = f"state-{new_version:06d}-{uuid.uuid4().hex}"
+    state = f"{target.rstrip('/')}/{name}"
+    merged = reduce_state(parts)
+    if not folders:
+        merged.limit(0).write.parquet(f"{state}/columns")
+    merged.withColumn("bucket", bucket).write.partitionBy("bucket").parquet(f"{state}/buckets")
+    lines = [f.removeprefix(f"{target.rstrip('/')}/") if f else "" for f in folders] or [f"{name}/columns", *[""] * buckets]
+    for written in _written_buckets(spark, f"{state}/buckets"):
+        lines[written + 1] = f"{name}/buckets/bucket={written}"
+    commit_version(spark, target, new_version, "\n".join(lines))
     return new_version
+
+
+def _written_buckets(spark: SparkSession, folder: str) -> list[int]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    names = [status.getPath().getName() for status in path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)]
+    return [int(name.removeprefix("bucket=")) for name in names if name.startswith("bucket=")]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pointscore.operators import feed as feedops
 from pointscore.operators.scorecard import Factor, Scorecard, Tier, score_with_card
-from pointscore.operators.target import commit_version, latest_version, merge_into_target, read_target
+from pointscore.operators.target import commit_version, current_folders, latest_version, merge_into_target, read_target
 from pointscore.plans import jobs
 from pointscore.streaming.feed_scoring import run_feed_scoring
 
@@ -121,3 +121,20 @@ def test_late_and_2018_records_still_scored(spark):
         feed.withColumn("gender", F.lit("F")).withColumn("age", F.lit(30)).withColumn("ward", F.lit("ICU")), CARD
     ).collect()}
     assert got == {1: 4, 2: 6}
+
+
+def test_merge_leaves_untouched_buckets_in_place(spark, scratch):
+    batch = spark.createDataFrame([(i, dt.date(2010, 1, 1), "A") for i in range(200)], "isolate_id long, date date, mo string")
+    merge_into_target(spark, scratch, _msgs(spark, []), batch, buckets=16)
+    before = current_folders(spark, scratch)
+    merge_into_target(spark, scratch, _msgs(spark, [(1, 7, "upsert", T0, dt.date(2011, 1, 1), "B"), (2, 7, None, T0, None, None)]))
+    after = current_folders(spark, scratch)
+    assert len(before) == len(after) == 17 and sum(a != b for a, b in zip(before, after)) == 1
+    assert {r["isolate_id"]: r["mo"] for r in read_target(spark, scratch).collect()} == {i: "B" if i == 7 else "A" for i in range(200)}
+
+
+def test_merge_of_nothing_keeps_the_columns(spark, scratch):
+    for _ in range(2):
+        merge_into_target(spark, scratch, _msgs(spark, []))
+        state = read_target(spark, scratch)
+        assert state.count() == 0 and {"isolate_id", "source", "mo"} <= set(state.columns)
