@@ -17,11 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointscore.operators.feed import batch_state, message_state, reduce_state
-
-
-#: Buckets of a new target. They are the hash partitions of a shuffle by isolate_id, or whole groups
-#: of them, where the number of shuffle partitions is a multiple or a factor of this.
-BUCKETS = 64
+from pointscore.session import shuffle_partitions
 
 
 def _log_path(target: str) -> str:
@@ -77,15 +73,16 @@ def current_folders(spark: SparkSession, target: str) -> list[str | None]:
 
 
 def merge_into_target(spark: SparkSession, target: str, feed: DataFrame,
-                      isolates: DataFrame | None = None, buckets: int = BUCKETS) -> int:
+                      isolates: DataFrame | None = None, buckets: int | None = None) -> int:
     """Merge feed messages (and, on first use, the batch extract) into the target.
 
     Only buckets with isolates that the messages mention are read and written again. ``buckets``
-    counts for a new target. Returns the new version number. Re-applying messages that were
+    counts for a new target; by default it has one for each shuffle partition, so that a task of
+    the merge writes one file. Returns the new version number. Re-applying messages that were
     already merged leaves the state unchanged.
     """
     version, folders = latest_version(spark, target)[0], current_folders(spark, target)
-    buckets = len(folders) - 1 if folders else buckets
+    buckets = len(folders) - 1 if folders else buckets or shuffle_partitions(spark)
     bucket = F.pmod(F.hash("isolate_id"), F.lit(buckets)).alias("bucket")
     parts = message_state(feed)
     if isolates is not None:
