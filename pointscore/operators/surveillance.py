@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointscore import preset
+from pointscore.operators.closed_sets import closed_sets, packed
 from pointscore.operators.features import result_columns
 from pointscore.session import reliable_checkpoint
 
@@ -144,15 +147,12 @@ def co_resistance_patterns(isolates: DataFrame, min_share: float = preset.PATTER
     Copies of an isolate count once. A set is left out if another drug fails in all of its isolates
     as well: the larger set says the same.
     """
-    from pyspark.ml.fpm import FPGrowth
-
     drugs = sorted(result_columns(isolates))
-    failing = F.array_compact(F.array(*(F.when(F.col(f"`{d}`") == preset.RESISTANT, F.lit(d)) for d in drugs)))
-    baskets = reliable_checkpoint(isolates.sparkSession, isolates.select("isolate_id", failing.alias("items")).distinct())
-    found = FPGrowth(itemsCol="items", minSupport=min_share).fit(baskets).freqItemsets.select(F.array_sort("items").alias("items"), "freq")
-    found = reliable_checkpoint(isolates.sparkSession, found)
-    without_one = found.select(F.explode(F.transform("items", lambda d: F.array_remove("items", d))).alias("items"), "freq")
-    larger = without_one.groupBy("items").agg(F.max("freq").alias("larger"))
-    closed = found.where(F.size("items") > 1).join(larger, "items", "left").where(F.coalesce(F.col("larger") < F.col("freq"), F.lit(True)))
-    return closed.select(F.array_join("items", "+").alias("drugs"), F.size("items").alias("n_drugs"), F.col("freq").alias("n_isolates"),
-                         (F.col("freq") * 100.0 / F.lit(baskets.count())).alias("pct"))
+    spark, failing = isolates.sparkSession, packed([F.col(f"`{d}`") == preset.RESISTANT for d in drugs])
+    rows = isolates.select("isolate_id", *failing).distinct().drop("isolate_id")
+    rows = reliable_checkpoint(spark, rows.repartition(2 * spark.sparkContext.defaultParallelism))  # few bytes, but much to count
+    n = rows.count()
+    found = [("+".join(drugs[i] for i in places), len(places), count, count * 100.0 / n)
+             for places, count in closed_sets(rows, len(drugs), math.ceil(min_share * n)) if len(places) > 1]
+    names, kinds = ("drugs", "n_drugs", "n_isolates", "pct"), (pa.string(), pa.int32(), pa.int64(), pa.float64())
+    return spark.createDataFrame(pa.table([pa.array([row[i] for row in found], kind) for i, kind in enumerate(kinds)], names))

@@ -119,3 +119,11 @@ def test_drugs_that_fail_together_equal_all_sets(spark):
     expected = [("+".join(d for j, d in enumerate(drugs) if m >> j & 1), m.bit_count(), n, n / 2.0) for m, n in support.items()
                 if m.bit_count() > 1 and n >= 20 and all(support[m | 1 << j] < n for j in range(8) if not m >> j & 1)]
     assert_rows_match(surveillance.co_resistance_patterns(df, 0.1).collect(), expected)
+
+
+def test_many_drugs_that_always_fail_together_are_one_set(spark):
+    """Their subsets, 2^70 here, are never listed."""
+    drugs = [f"D{i:02d}" for i in range(70)]
+    rows = [(i, *["R"] * 70) for i in range(3)] + [(3, "R", "R", *["S"] * 68), (4, *["S"] * 69, "R")]
+    df = spark.createDataFrame(rows, ["isolate_id", *drugs])
+    assert_rows_match(surveillance.co_resistance_patterns(df, 0.4).collect(), [("+".join(drugs), 70, 3, 60.0), ("D00+D01", 2, 4, 80.0)])
