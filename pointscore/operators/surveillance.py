@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from pointscore.operators.closed_sets import closed_sets, packed
 from pointscore.operators.features import result_columns
 from pointscore.session import reliable_checkpoint
 
+#: A task adds up drug pairs for about so many wards and species before it hands them on.
+MAX_HELD_SPECIES = 2_000
+
 
 def known_date(col: str = "date") -> Column:
     """The sample date, NULL where the export wrote its placeholder."""
@@ -82,19 +86,57 @@ def empirical_coverage(isolates: DataFrame, min_tested: int = preset.ANTIBIOGRAM
     """
     drugs = sorted(result_columns(isolates))
     names = F.array(*map(F.lit, drugs))
-    patterns = first_isolates(isolates, drugs, "ward").where("ward is not null").groupBy("ward", "mo", "letters").agg(F.count(F.lit(1)).alias("n"))
-    species = patterns.groupBy("ward", "mo").agg(F.sum("n").alias("of_species"))
-    in_ward = species.groupBy("ward").agg(F.sum("of_species").alias("in_ward"))
-    letter = lambda place: F.substring("letters", place, F.lit(1))
-    tested = F.filter(F.sequence(F.lit(1), F.lit(len(drugs))), lambda p: letter(p) != "-")
-    pairs = F.flatten(F.transform("tested", lambda p: F.transform(F.filter("tested", lambda q: q >= p), lambda q: F.struct(p.alias("a"), q.alias("b")))))
-    counts = patterns.withColumn("tested", tested).select("ward", "mo", "letters", "n", F.inline(pairs)).groupBy("ward", "mo", "a", "b").agg(
-        F.sum("n").alias("n_tested"), F.sum(F.when((letter(F.col("a")) == "S") | (letter(F.col("b")) == "S"), F.col("n")).otherwise(0)).alias("n_covered"))
-    shares = counts.where(F.col("n_tested") >= F.lit(min_tested)).join(species, ["ward", "mo"]).groupBy("ward", "a", "b").agg(
-        F.sum(F.col("of_species") * F.col("n_covered") / F.col("n_tested")).alias("covered"), F.sum("of_species").alias("known"))
+    parts = first_isolates(isolates, drugs, "ward").where("ward is not null").select("ward", "mo", "letters").mapInArrow(
+        _pair_counts(len(drugs)), "ward string, mo string, a int, b int, n_tested long, n_covered long")
+    counts = parts.groupBy("ward", "mo", "a", "b").agg(F.sum("n_tested").alias("n_tested"), F.sum("n_covered").alias("n_covered"))
+    everyone = F.col("a") == 0
+    counts = counts.withColumn("of_species", F.max(F.when(everyone, F.col("n_tested"))).over(Window.partitionBy("ward", "mo")))
+    shares = counts.where(everyone | (F.col("n_tested") >= F.lit(min_tested))).groupBy("ward", "a", "b").agg(
+        F.sum(F.col("of_species") * F.try_divide("n_covered", "n_tested")).alias("covered"), F.sum("of_species").alias("known"))
+    shares = shares.withColumn("in_ward", F.max(F.when(everyone, F.col("known"))).over(Window.partitionBy("ward"))).where(~everyone)
     regimen = F.when(F.col("a") == F.col("b"), names[F.col("a") - 1]).otherwise(F.concat_ws("+", names[F.col("a") - 1], names[F.col("b") - 1]))
-    return shares.join(in_ward, "ward").select("ward", regimen.alias("regimen"), (F.col("covered") * 100.0 / F.col("known")).alias("pct_covered"),
-                                               (F.col("known") * 100.0 / F.col("in_ward")).alias("pct_known"))
+    return shares.select("ward", regimen.alias("regimen"), (F.col("covered") * 100.0 / F.col("known")).alias("pct_covered"),
+                         (F.col("known") * 100.0 / F.col("in_ward")).alias("pct_known"))
+
+
+def _pair_counts(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts ward, mo and result letters of isolates, for each task: how many are tested for drugs a and b, and how many susceptible to one.
+
+    Drugs have numbers from 1, single ones are a = b, and a = b = 0 counts all isolates. Counts of one
+    ward and species may stand in several rows, so that a task holds only so many at once.
+    """
+    a, b = np.triu_indices(size + 1)
+    a, b = (x[(a > 0) | (b == 0)] for x in (a, b))
+
+    def rows(sums: dict) -> Iterator[pa.RecordBatch]:
+        for (ward, mo), (tested, missed) in sums.items():
+            seen = tested[a, b] > 0
+            at, n = (a[seen], b[seen]), int(seen.sum())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([ward] * n, pa.string()), pa.array([mo] * n, pa.string()), *(pa.array(x.astype(np.int32)) for x in at),
+                 pa.array(tested[at]), pa.array(tested[at] - missed[at])], ["ward", "mo", "a", "b", "n_tested", "n_covered"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            letters = np.frombuffer("".join(batch["letters"].to_pylist()).encode(), np.uint8).reshape(batch.num_rows, size)
+            tested = np.column_stack([np.ones(len(letters)), letters != ord("-")]).astype(np.float32)
+            missed = tested * np.column_stack([np.ones(len(letters)), letters != ord("S")]).astype(np.float32)
+            ward, mo = (batch[c].dictionary_encode() for c in ("ward", "mo"))
+            group = ward.indices.to_numpy().astype(np.int64) * len(mo.dictionary) + mo.indices.to_numpy()
+            order = np.argsort(group, kind="stable")
+            for of in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+                held = sums.setdefault((ward[of[0]].as_py(), mo[of[0]].as_py()), np.zeros((2, size + 1, size + 1), np.int64))
+                for total, flags in zip(held, (tested[of], missed[of])):
+                    total += (flags.T @ flags).astype(np.int64)
+            if len(sums) > MAX_HELD_SPECIES:
+                yield from rows(sums)
+                sums = {}
+        yield from rows(sums)
+
+    return count
 
 
 def corrected_results(isolates: DataFrame, feed: DataFrame) -> DataFrame:

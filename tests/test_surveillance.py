@@ -138,3 +138,20 @@ def test_coverage_weighs_species_by_their_isolates(spark):
     df = spark.createDataFrame(rows, "isolate_id long, date date, patient string, ward string, mo string, PEN string, OXA string")
     assert_rows_match(surveillance.empirical_coverage(df, min_tested=2).collect(), [
         ("ICU", "PEN", 100 * (4 * 0.75 + 6) / 10, 1000 / 11), ("ICU", "OXA", 100 * (4 * 0.25 + 6) / 10, 1000 / 11), ("ICU", "OXA+PEN", 100.0, 1000 / 11)])
+
+
+def test_coverage_makes_no_row_per_isolate_and_pair(spark, small_dir):
+    found = surveillance.empirical_coverage(jobs.isolates(spark, small_dir))
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_coverage_adds_up_what_a_task_hands_on_in_parts(spark, monkeypatch):
+    rows = [(i, D(2010, 1, 1), f"p{i}", "ICU", f"X{i % 7}", "S" if i % 2 else "R") for i in range(70)]
+    df = spark.createDataFrame(rows, "isolate_id long, date date, patient string, ward string, mo string, PEN string")
+    monkeypatch.setattr(surveillance, "MAX_HELD_SPECIES", 1)
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        assert_rows_match(surveillance.empirical_coverage(df, min_tested=10).collect(), [("ICU", "PEN", 50.0, 100.0)])
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", usual)
