@@ -148,8 +148,9 @@ def corrected_results(isolates: DataFrame, feed: DataFrame) -> DataFrame:
     drugs = result_columns(isolates)
     letters = result_letters(drugs).alias("letters")
     messages = feed.where("op is not null").select("isolate_id", "received_at", "feed_id", F.when(F.col("op") == "upsert", letters).alias("letters")).distinct()
-    batch = isolates.join(messages.select("isolate_id").distinct(), "isolate_id", "left_semi").select(
-        "isolate_id", F.lit(None).cast("timestamp").alias("received_at"), F.lit(None).cast("long").alias("feed_id"), letters).distinct()
+    # only the letters are sent to the join, not a text per drug
+    batch = isolates.select("isolate_id", F.lit(None).cast("timestamp").alias("received_at"), F.lit(None).cast("long").alias("feed_id"), letters).join(
+        messages.select("isolate_id").distinct(), "isolate_id", "left_semi").distinct()
     in_order = Window.partitionBy("isolate_id").orderBy(F.col("received_at").asc_nulls_first(), F.col("feed_id").asc_nulls_first())
     steps = batch.unionByName(messages).withColumn("before", F.lag("letters").over(in_order)).where("feed_id is not null and letters <> before")
     cell = lambda text: F.substring(text, F.col("place"), F.lit(1))

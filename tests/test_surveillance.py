@@ -155,3 +155,10 @@ def test_coverage_adds_up_what_a_task_hands_on_in_parts(spark, monkeypatch):
         assert_rows_match(surveillance.empirical_coverage(df, min_tested=10).collect(), [("ICU", "PEN", 50.0, 100.0)])
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", usual)
+
+
+def test_corrections_send_letters_to_the_join(spark, small_dir):
+    found = surveillance.corrected_results(jobs.isolates(spark, small_dir), jobs.feed(spark, small_dir))
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    extract = plan[next(i for i, line in enumerate(plan) if "Join LeftSemi" in line) + 1]
+    assert "AS letters" in extract
