@@ -26,6 +26,8 @@ from pointscore.operators.scorecard import fit_weighted_logistic
 from pointscore.session import shuffle_partitions, task_memory_budget_mb
 
 COPY_CHUNK = 100_000
+#: A task of a forest's fit gets about so many cells; each task sends the statistics of all nodes.
+CELLS_PER_TASK = 50_000
 
 
 # ---------------------------------------------------------------- folds
@@ -55,14 +57,12 @@ def fold_groups(df: DataFrame, label: str = "MDR", payload: Sequence[str] = (),
 
 def fold_cells(groups: DataFrame, k: int = preset.FOLDS) -> DataFrame:
     """Per distinct isolate and fold: ``n`` = how many of its copies land in that fold."""
-    f = F.col("fold")
-    j0 = F.pmod(f - F.col("o"), F.lit(k))
-    n = F.when(j0 < F.col("c"), F.lit(1) + F.floor((F.col("c") - F.lit(1) - j0) / F.lit(k))).otherwise(F.lit(0))
+    first = F.col("_first")  # the first copies, at most k, each start a fold
     return (
-        groups.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
-        .withColumn("n", n.cast("bigint"))
-        .where(F.col("n") > 0)
-        .drop("c", "o")
+        groups.withColumn("_first", F.explode(F.sequence(F.lit(0), F.least(F.col("c"), F.lit(k)).cast("int") - 1)))
+        .withColumn("fold", F.pmod(F.col("o") + first, F.lit(k)).cast("int"))
+        .withColumn("n", (F.lit(1) + F.floor((F.col("c") - F.lit(1) - first) / F.lit(k))).cast("bigint"))
+        .drop("c", "o", "_first")
     )
 
 
@@ -231,8 +231,10 @@ def fit_forests(cells: DataFrame, feature_cols: Sequence[str], k: int = preset.F
     ``cells`` holds (fold, feature columns, label, n). For each fold, a forest is
     trained on the other folds' cells, weighted by count x balanced class weight
     of that training set (Gini, bootstrap, sqrt features per split), and scores
-    the fold's own cells. The k fits run as concurrent Spark jobs. Returns the
-    cells with ``prob``. ``max_memory_mb`` bounds the node statistics one task
+    the fold's own cells. The k fits run as concurrent Spark jobs. The cells are
+    put in a fixed order, so that the random draws don't depend on how they were
+    computed, and like cells, which reach the same nodes, follow each other.
+    ``cells`` is read several times for each fold. Returns the cells with ``prob``. ``max_memory_mb`` bounds the node statistics one task
     aggregates per pass (default: half the heap per core, see
     ``task_memory_budget_mb``); a larger budget splits more nodes per pass over
     the data without changing the trees.
@@ -243,13 +245,13 @@ def fit_forests(cells: DataFrame, feature_cols: Sequence[str], k: int = preset.F
 
     assembler = VectorAssembler(inputCols=list(feature_cols), outputCol="_x", handleInvalid="keep")
     max_memory_mb = max_memory_mb or task_memory_budget_mb(cells.sparkSession)
+    tasks = min(shuffle_partitions(cells.sparkSession), 1 + cells.count() // CELLS_PER_TASK)
 
     def one(f: int):
-        train = (
-            cells.where(F.col("fold") != F.lit(f))
-            .groupBy(*feature_cols, label).agg(F.sum("n").alias("n"))
-        )
-        train = train.withColumn("_w", F.col("n").cast("double") * forest_class_weights(train, label))
+        others = cells.where(F.col("fold") != F.lit(f))
+        order = [*feature_cols, label]
+        train = others.repartition(tasks, *order).groupBy(*order).agg(F.sum("n").alias("n")).sortWithinPartitions(*order)
+        train = train.withColumn("_w", F.col("n").cast("double") * forest_class_weights(others, label))
         data = assembler.transform(train.withColumn(label, F.col(label).cast("double"))).select("_x", label, "_w")
         data = data.persist()
         try:

@@ -16,7 +16,7 @@ from pointscore.operators.scorecard import (
     FittedScorecard, Scorecard, fit_scorecard, label_features, rank_coefficients,
     save_scorecard, score_with_card, with_validation,
 )
-from pointscore.session import broadcast_if_small, reliable_checkpoint, run_folder, shuffle_partitions
+from pointscore.session import broadcast_if_small, reliable_checkpoint, run_folder, shuffle_partitions, stored_rows
 from pointscore.sources.sinks import write_parquet, write_report_csv, write_rows_csv
 
 FOREST_INPUTS = ("sp_grp", "ward", "gender_M", "age", "year")
@@ -78,10 +78,14 @@ class ScoreValidation:
 
 
 def fold_input_cells(scored: DataFrame, spec: fx.MatrixSpec | None, k: int, seed: int, buckets: int) -> DataFrame:
-    """(isolate, fold) cells with copy counts and score, checkpointed; with a ``spec`` also the forest inputs."""
+    """How many isolates of each fold share outcome and score, and with a ``spec`` also the forest inputs; checkpointed.
+
+    The number of such cells is bounded by the values that occur together, whatever the number of isolates.
+    """
+    values = ["risk_score", *(FOREST_INPUTS if spec else ())]
     inputs = scored.select("isolate_id", "MDR", "risk_score", *(forest_inputs(scored, spec) if spec else ()))
-    groups = validation.fold_groups(inputs, "MDR", ["risk_score", *(FOREST_INPUTS if spec else ())], seed, buckets)
-    return reliable_checkpoint(scored.sparkSession, validation.fold_cells(groups, k))
+    isolates = validation.fold_cells(validation.fold_groups(inputs, "MDR", values, seed, buckets), k)
+    return reliable_checkpoint(scored.sparkSession, isolates.groupBy("fold", "MDR", *values).agg(F.sum("n").alias("n")))
 
 
 def validate_score_model(cells: DataFrame, k: int = preset.FOLDS) -> ScoreValidation:
@@ -99,7 +103,7 @@ def validate_score_model(cells: DataFrame, k: int = preset.FOLDS) -> ScoreValida
 def validate_forest(cells: DataFrame, spec: fx.MatrixSpec, k: int = preset.FOLDS,
                     trees: int = preset.FOREST_TREES, max_depth: int = preset.FOREST_DEPTH) -> DataFrame:
     """Out-of-fold forest probabilities per (fold, inputs, label) cell, checkpointed."""
-    fcells = cells.groupBy("fold", *FOREST_INPUTS, "MDR").agg(F.sum("n").alias("n"))
+    fcells = reliable_checkpoint(cells.sparkSession, cells.groupBy("fold", *FOREST_INPUTS, "MDR").agg(F.sum("n").alias("n")))
     feats = encoded_features(spec)
     names = [f"f{i}" for i in range(len(feats))]
     forest = validation.fit_forests(fcells.select("*", *feats), names, k, "MDR", trees, max_depth)
@@ -245,7 +249,7 @@ def analysis_run(spark: SparkSession, isolates: DataFrame, classes: Mapping[str,
     """
     out = out_dir.rstrip("/")
     # the one pass over the extract: everything after reads these narrow rows
-    lab = reliable_checkpoint(spark, labelled(isolates, classes).drop(*fx.result_columns(isolates)))
+    lab = stored_rows(spark, labelled(isolates, classes).drop(*fx.result_columns(isolates)))
     report = screening.risk_factor_report(screening.contingency_cells(lab))
     write_report_csv(report, f"{out}/univariate_analysis")
 

@@ -56,6 +56,16 @@ def reliable_checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored_rows(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Write a frame of many rows to the shared checkpoint folder as Parquet and read it from there.
+
+    Like ``reliable_checkpoint`` it cuts the lineage, but later passes read only the columns that they need.
+    """
+    path = f"{checkpoint_dir(spark).rstrip('/')}/rows-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 

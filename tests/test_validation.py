@@ -148,3 +148,27 @@ def test_folds_do_not_depend_on_the_number_of_buckets(spark):
     folds = [sorted(map(tuple, validation.stratified_folds(df, buckets=n).select("isolate_id", "MDR", "fold").collect()))
              for n in (1, 4, 16, 37)]
     assert all(f == folds[0] for f in folds)
+
+
+def test_fold_cells_count_copies_in_each_fold(spark):
+    groups = spark.createDataFrame([(1, 1, 3), (2, 7, 4), (3, 5, 0)], "isolate_id long, c long, o long")
+    got = sorted(map(tuple, validation.fold_cells(groups, 5).select("isolate_id", "fold", "n").collect()))
+    assert got == [(1, 3, 1), (2, 0, 2), (2, 1, 1), (2, 2, 1), (2, 3, 1), (2, 4, 2), *((3, f, 1) for f in range(5))]
+
+
+def test_forest_input_cells_do_not_grow_with_isolates(spark):
+    from pointscore.operators import features as fx
+    from pointscore.plans import workflow as wf
+
+    rows = spark.range(3000).selectExpr("id isolate_id", "cast(id % 2 as int) MDR", "0 risk_score", "'A' mo", "'ICU' ward", "'M' gender", "cast(50 + id % 3 as int) age", "2010 year")
+    cells = wf.fold_input_cells(rows, fx.matrix_spec(rows), 5, 42, 8)
+    assert cells.count() == 5 * 6 and cells.agg(F.sum("n")).first()[0] == 3000
+
+
+def test_forest_does_not_depend_on_the_order_of_its_cells(spark):
+    rng = np.random.default_rng(5)
+    rows = [(f, float(x), float(y), int(rng.random() < 0.2 + 0.1 * x), 1 + int(x)) for f in range(2) for x in range(6) for y in range(9)]
+    cells = spark.createDataFrame(rows, "fold int, x double, y double, MDR int, n int")
+    back = spark.createDataFrame(rows[::-1], cells.schema).repartition(5)
+    first, second = (sorted(map(tuple, validation.fit_forests(df, ["x", "y"], k=2, trees=5, max_depth=4).collect())) for df in (cells, back))
+    assert first == second
