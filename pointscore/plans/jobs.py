@@ -19,7 +19,7 @@ from pointscore.operators import card_comparison, cell_models, episodes, history
 from pointscore.operators import scorecard as sc
 from pointscore.operators.target import merge_into_target, read_target
 from pointscore.plans import workflow as wf
-from pointscore.session import reliable_checkpoint, run_folder, shuffle_partitions
+from pointscore.session import reliable_checkpoint, run_folder, shuffle_partitions, stored_rows
 from pointscore.sources import tables
 from pointscore.sources.sinks import write_parquet, write_report_csv, write_rows_csv
 from pointscore.streaming.feed_scoring import run_feed_scoring
@@ -32,20 +32,25 @@ def isolates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_isolates(spark, tables.table_path(tables_dir, "isolates"))
 
 
+def result_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Isolates for labelling, which only looks for resistant results: a missing-value marker is none, like a NULL."""
+    return tables.read_isolates(spark, tables.table_path(tables_dir, "isolates"), mark_missing=False)
+
+
 def classes(spark: SparkSession, tables_dir: str) -> dict:
     return fx.drug_class_map(tables.read_catalog(spark, tables_dir))
 
 
 def labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled isolates without the test-result columns, which nothing after labelling reads."""
-    raw = isolates(spark, tables_dir)
+    raw = result_texts(spark, tables_dir)
     return wf.labelled(raw, classes(spark, tables_dir)).drop(*fx.result_columns(raw))
 
 
 def labelled_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``labelled`` written once to the shared checkpoint folder, for jobs that pass over it
     several times: later passes read the narrow labelled rows instead of parsing the extract again."""
-    return reliable_checkpoint(spark, labelled(spark, tables_dir))
+    return stored_rows(spark, labelled(spark, tables_dir))
 
 
 def current_labelled(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
@@ -547,7 +552,7 @@ def save_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wf.analysis_run(spark, isolates(spark, tables_dir), classes(spark, tables_dir),
+    return wf.analysis_run(spark, result_texts(spark, tables_dir), classes(spark, tables_dir),
                            run_folder(spark, "analysis"))
 
 

@@ -48,8 +48,8 @@ def missing_to_null(col: Column, markers=preset.MISSING_MARKERS) -> Column:
     return F.when(col.isin(list(markers)), F.lit(None).cast("string")).otherwise(col.cast("string"))
 
 
-def apply_record_schema(df: DataFrame, leading: dict | None = None) -> DataFrame:
-    """Cast declared columns to their types and clean the test-result columns.
+def apply_record_schema(df: DataFrame, leading: dict | None = None, mark_missing: bool = True) -> DataFrame:
+    """Cast declared columns to their types and clean the test-result columns (unless ``mark_missing`` is off).
 
     ``leading`` maps extra declared columns (such as a feed's message columns)
     to their types. Casts are ``try_cast`` so a malformed text cell in a CSV
@@ -65,22 +65,24 @@ def apply_record_schema(df: DataFrame, leading: dict | None = None) -> DataFrame
             target = declared[name]
             cols.append(ref if field.dataType == target else ref.try_cast(target).alias(name))
         else:
-            cols.append(missing_to_null(ref).alias(name))
+            cols.append((missing_to_null(ref) if mark_missing else ref.cast("string")).alias(name))
     return df.select(*cols)
 
 
-def read_isolates(spark: SparkSession, path: str, fmt: str = "parquet", partitions: int | None = None) -> DataFrame:
+def read_isolates(spark: SparkSession, path: str, fmt: str = "parquet", partitions: int | None = None,
+                  mark_missing: bool = True) -> DataFrame:
     """Read an isolate extract (Parquet or headed CSV) with the declared schema.
 
     In a CSV the missing-value markers mean a missing cell in every column. An extract of one
     row group is scanned by a single task; ``partitions`` spreads its rows at the price of a shuffle.
+    Without ``mark_missing`` test results keep the markers, which saves time if only certain texts are looked for.
     """
     if fmt == "csv":
         raw = spark.read.option("header", True).option("inferSchema", False).option("emptyValue", "").csv(path)
         raw = raw.select(*(missing_to_null(F.col(f"`{c}`")).alias(c) for c in raw.columns))
     else:
         raw = spark.read.parquet(path)
-    return apply_record_schema(raw.repartition(partitions) if partitions else raw)
+    return apply_record_schema(raw.repartition(partitions) if partitions else raw, mark_missing=mark_missing)
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
