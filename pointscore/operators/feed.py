@@ -1,18 +1,24 @@
 """Current isolate records from the batch extract and the message feed.
 
 The winning version of every isolate is chosen by ONE aggregate,
-``max_by(record, (received_at, feed_id))`` grouped by isolate_id. The aggregate
+the greatest (received_at, feed_id, record) of each isolate_id. The aggregate
 combines partially on the map side, so an isolate with a huge number of
 messages or copies never lands whole in one task, and the result is the same
 for any message order, batching or replay (max is associative and idempotent).
 Batch records carry a NULL ordering key, so any feed message beats them.
+
+Whole records are shuffled with their test results as one short text (``pack_results``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pointscore import preset
+
 MESSAGE_COLUMNS = ("feed_id", "isolate_id", "op", "received_at")
 DELETE = "delete"
 UPSERT = "upsert"
@@ -43,11 +49,35 @@ def message_state(feed: DataFrame) -> DataFrame:
     )
 
 
+def pack_results(df: DataFrame, results: Sequence[str]) -> DataFrame:
+    """The named text columns as ``letters``, one for each column: a valid result, '-' for NULL or '?' for a text in ``others``."""
+    letters, others = [], []
+    for place, name in enumerate(results):
+        cell = F.col(f"`{name}`")
+        valid = cell.isin(*preset.VALID_RESULTS)
+        letters.append(F.when(cell.isNull(), "-").when(valid, cell).otherwise("?"))
+        others.append(F.when(~valid, F.struct(F.lit(place).alias("place"), cell.alias("text"))))
+    rest = [F.col(f"`{c}`") for c in df.columns if c not in set(results)]
+    packed = df.select(*rest, F.concat(*letters).alias("letters"), *[F.col(f"`{c}`") for c in results])
+    return packed.select(*rest, "letters", F.when(F.contains("letters", F.lit("?")), F.array_compact(F.array(*others))).alias("others"))
+
+
+def unpack_results(df: DataFrame, results: Sequence[str]) -> DataFrame:
+    """The columns that ``pack_results`` packed, every text as it was."""
+    def cell(place: int):
+        letter = F.substring("letters", place + 1, 1)
+        other = F.filter("others", lambda o: o["place"] == place)[0]["text"]
+        return F.when(letter == "?", other).when(letter != "-", letter)
+
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in ("letters", "others")], *[cell(i).alias(c) for i, c in enumerate(results)])
+
+
 def reduce_state(state: DataFrame) -> DataFrame:
     """Keep, per isolate_id, the version with the greatest (received_at, feed id)."""
-    rest = [c for c in state.columns if c != "isolate_id"]
-    win = F.max_by(F.struct(*[F.col(f"`{c}`") for c in rest]), F.struct("received_at", "last_feed_id"))
-    return state.groupBy("isolate_id").agg(win.alias("_v")).select("isolate_id", "_v.*")
+    order = ["received_at", "last_feed_id"]
+    rest = [c for c in state.columns if c not in ("isolate_id", *order)]
+    win = F.max(F.struct(*order, *[F.col(f"`{c}`") for c in rest]))
+    return state.groupBy("isolate_id").agg(win.alias("_v")).select("isolate_id", *[F.col(f"_v.`{c}`") for c in state.columns if c != "isolate_id"])
 
 
 def current_state(isolates: DataFrame | None, feed: DataFrame) -> DataFrame:

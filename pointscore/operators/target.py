@@ -16,7 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointscore.operators.feed import batch_state, message_state, reduce_state
+from pointscore import preset
+from pointscore.operators.feed import batch_state, message_state, pack_results, reduce_state, unpack_results
 from pointscore.session import shuffle_partitions
 
 
@@ -94,10 +95,13 @@ def merge_into_target(spark: SparkSession, target: str, feed: DataFrame,
     new_version = version + 1
     name = f"state-{new_version:06d}-{uuid.uuid4().hex}"
     state = f"{target.rstrip('/')}/{name}"
-    merged = reduce_state(parts)
     if not folders:
-        merged.limit(0).write.parquet(f"{state}/columns")
-    merged.withColumn("bucket", bucket).write.partitionBy("bucket").parquet(f"{state}/buckets")
+        parts.limit(0).write.parquet(f"{state}/columns")
+    results = [c for c, kind in parts.dtypes if kind == "string" and c not in (*preset.METADATA_COLUMNS, "source")]
+    # put in order of the buckets while test results are still packed, so that no wide rows are sorted
+    merged = reduce_state(pack_results(parts, results) if results else parts).withColumn("bucket", bucket).sortWithinPartitions("bucket")
+    merged = (unpack_results(merged, results) if results else merged).select(*[f"`{c}`" for c in parts.columns], "bucket")
+    merged.write.partitionBy("bucket").parquet(f"{state}/buckets")
     lines = [f.removeprefix(f"{target.rstrip('/')}/") if f else "" for f in folders] or [f"{name}/columns", *[""] * buckets]
     for written in _written_buckets(spark, f"{state}/buckets"):
         lines[written + 1] = f"{name}/buckets/bucket={written}"

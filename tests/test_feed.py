@@ -38,6 +38,16 @@ def test_winner_by_time_then_feed_id(spark):
     assert got == {10: (3, "C"), 40: (8, "F")}
 
 
+def test_packed_results_come_back_as_they_were(spark):
+    texts = ["R", "S", "I", None, "", "NA", " R", "r", "?", "-", "\u00e9R"]  # made up for the test
+    rows = [(i, a, texts[i - 3]) for i, a in enumerate(texts)]
+    df = spark.createDataFrame(rows, "isolate_id long, PEN string, `A.B` string")
+    packed = feedops.pack_results(df, ["PEN", "A.B"])
+    assert packed.columns == ["isolate_id", "letters", "others"]
+    assert {len(r["letters"]) for r in packed.collect()} == {2}
+    assert sorted(map(tuple, feedops.unpack_results(packed, ["PEN", "A.B"]).collect())) == rows
+
+
 def test_merge_is_idempotent_and_order_free(spark, small_dir, scratch):
     feed = jobs.feed(spark, small_dir)
     iso = jobs.isolates(spark, small_dir)
