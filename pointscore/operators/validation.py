@@ -26,8 +26,9 @@ from pointscore.operators.scorecard import fit_weighted_logistic
 from pointscore.session import shuffle_partitions, task_memory_budget_mb
 
 COPY_CHUNK = 100_000
-#: A task of a forest's fit gets about so many cells; each task sends the statistics of all nodes.
-CELLS_PER_TASK = 50_000
+#: The cells of all folds for which a forest's fit gets one more task. Each task sends the statistics of
+#: nearly all nodes, so few tasks are best; the fits of all folds run at once and share the cores.
+CELLS_PER_TASK = 500_000
 
 
 # ---------------------------------------------------------------- folds
@@ -222,6 +223,11 @@ def forest_class_weights(train: DataFrame, label: str = "MDR") -> Column:
     return expr
 
 
+def forest_tasks(cells: int, most: int) -> int:
+    """Tasks of one forest's fit over so many cells."""
+    return min(most, 1 + cells // CELLS_PER_TASK)
+
+
 def fit_forests(cells: DataFrame, feature_cols: Sequence[str], k: int = preset.FOLDS, label: str = "MDR",
                 trees: int = preset.FOREST_TREES, max_depth: int = 12, max_bins: int = 128,
                 seed: int = preset.FOREST_SEED, parallel: int | None = None,
@@ -245,7 +251,7 @@ def fit_forests(cells: DataFrame, feature_cols: Sequence[str], k: int = preset.F
 
     assembler = VectorAssembler(inputCols=list(feature_cols), outputCol="_x", handleInvalid="keep")
     max_memory_mb = max_memory_mb or task_memory_budget_mb(cells.sparkSession)
-    tasks = min(shuffle_partitions(cells.sparkSession), 1 + cells.count() // CELLS_PER_TASK)
+    tasks = forest_tasks(cells.count(), shuffle_partitions(cells.sparkSession))
 
     def one(f: int):
         others = cells.where(F.col("fold") != F.lit(f))
@@ -259,6 +265,7 @@ def fit_forests(cells: DataFrame, feature_cols: Sequence[str], k: int = preset.F
                 featuresCol="_x", labelCol=label, weightCol="_w", numTrees=trees, impurity="gini",
                 featureSubsetStrategy="sqrt", bootstrap=True, maxDepth=max_depth, maxBins=max_bins,
                 seed=seed + f, minInstancesPerNode=1, cacheNodeIds=True, maxMemoryInMB=max_memory_mb,
+                checkpointInterval=-1,  # a level per step: too few to be worth writing every cell's nodes
             )
             return rf.fit(data)
         finally:

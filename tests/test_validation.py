@@ -172,3 +172,9 @@ def test_forest_does_not_depend_on_the_order_of_its_cells(spark):
     back = spark.createDataFrame(rows[::-1], cells.schema).repartition(5)
     first, second = (sorted(map(tuple, validation.fit_forests(df, ["x", "y"], k=2, trees=5, max_depth=4).collect())) for df in (cells, back))
     assert first == second
+
+
+def test_few_tasks_send_node_statistics():
+    assert validation.forest_tasks(1_000, 200) == 1
+    assert validation.forest_tasks(1_500_000, 200) == 4
+    assert validation.forest_tasks(10**9, 8) == 8
