@@ -46,14 +46,20 @@ def _known(*cols: str) -> Column:
     return known
 
 
-def infection_episodes(current: DataFrame, gap_days: int = preset.EPISODE_GAP_DAYS) -> DataFrame:
+def infection_episodes(current: DataFrame, gap_days: int = preset.EPISODE_GAP_DAYS, tasks: int | None = None) -> DataFrame:
     """Isolates of one patient and species whose dates are less than ``gap_days`` apart, as one row per episode.
 
     ``current`` holds patient, mo, date and MDR, one row per isolate. Isolates without a patient,
-    species or known date are left out.
+    species or known date are left out. ``tasks`` share the isolates and
+    then the patients, so that with more of them each holds fewer rows.
     """
     keys = ["patient", "mo"]
-    per_day = current.where(_known(*keys)).groupBy(*keys, "date").agg(F.count("*").alias("n"), F.max("MDR").alias("MDR"))
+    known = current.where(_known(*keys))
+    if tasks:
+        known = known.repartition(tasks, *keys, "date")
+    per_day = known.groupBy(*keys, "date").agg(F.count("*").alias("n"), F.max("MDR").alias("MDR"))
+    if tasks:
+        per_day = per_day.repartition(tasks, *keys)
     return _first_dates(per_day, keys, gap_days - 1).groupBy(*keys, "first_date").agg(
         F.max("date").alias("last_date"), F.sum("n").alias("n_isolates"), F.max("MDR").alias("MDR"))
 

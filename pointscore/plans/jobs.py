@@ -19,7 +19,7 @@ from pointscore.operators import card_comparison, cell_models, episodes, history
 from pointscore.operators import scorecard as sc
 from pointscore.operators.target import merge_into_target, read_target
 from pointscore.plans import workflow as wf
-from pointscore.session import reliable_checkpoint, run_folder, shuffle_partitions, stored_rows
+from pointscore.session import reliable_checkpoint, run_folder, shuffle_partitions, stored_rows, tasks_for
 from pointscore.sources import tables
 from pointscore.sources.sinks import write_parquet, write_report_csv, write_rows_csv
 from pointscore.streaming.feed_scoring import run_feed_scoring
@@ -243,7 +243,8 @@ def prior_resistance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def infection_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Infections instead of samples: a patient's isolates of one species that lie close together."""
-    return episodes.infection_episodes(current_labelled(spark, tables_dir, ["date", "patient", "mo"]))
+    rows = isolates(spark, tables_dir).count()  # known from the files' footers
+    return episodes.infection_episodes(current_labelled(spark, tables_dir, ["date", "patient", "mo"]), tasks=tasks_for(spark, rows))
 
 
 def ward_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

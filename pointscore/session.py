@@ -70,6 +70,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int = 1_000_000) -> int:
+    """Tasks for a step that holds its rows in memory: one for each shuffle partition, more if the rows are many."""
+    return max(shuffle_partitions(spark), -(-rows // rows_per_task))
+
+
 def _size_mb(text: str) -> float:
     """A JVM memory setting such as '16g' or '512m' in megabytes."""
     text = text.strip().lower()

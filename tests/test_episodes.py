@@ -3,6 +3,7 @@
 import datetime as dt
 
 from pointscore.operators import episodes
+from pointscore.session import shuffle_partitions, tasks_for
 from tests.helpers import assert_rows_match
 
 DAY0 = dt.date(2010, 1, 1)
@@ -41,3 +42,13 @@ def test_clusters_need_two_patients(spark):
     df = spark.createDataFrame([("ICU", "X", "A+B+C", p, day(d), m) for p, d, m in rows] + [(None, "X", "A+B+C", "z", day(0), 1), ("ICU", "X", "A+B+D", "z", day(0), 1)],
                                "ward string, mo string, pattern string, patient string, date date, MDR int")
     assert_rows_match(episodes.ward_clusters(df).collect(), [("ICU", "X", "A+B+C", day(0), day(28), 4, 2)])
+
+
+def test_more_tasks_share_many_isolates(spark):
+    rows = [(f"P{i % 40}", "B_ESCHR_COLI", dt.date(2010, 1 + i % 12, 1 + i % 28), i % 2) for i in range(400)]
+    current = spark.createDataFrame(rows, "patient string, mo string, date date, MDR int")
+    shared = episodes.infection_episodes(current, tasks=11)
+    assert shared.rdd.getNumPartitions() == 11
+    assert sorted(map(tuple, shared.collect())) == sorted(map(tuple, episodes.infection_episodes(current).collect()))
+    assert tasks_for(spark, 10) == shuffle_partitions(spark)
+    assert tasks_for(spark, 157_000_001) == 158
