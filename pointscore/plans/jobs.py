@@ -9,6 +9,8 @@ them to a new folder under the session's shared checkpoint folder (or
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,10 +49,14 @@ def labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wf.labelled(raw, classes(spark, tables_dir)).drop(*fx.result_columns(raw))
 
 
-def labelled_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``labelled`` written once to the shared checkpoint folder, for jobs that pass over it
+#: What cards and the forest are made of and judged by.
+MODEL_COLUMNS = ("isolate_id", "MDR", "mo", "ward", "gender", "age", "date", "year")
+
+
+def labelled_once(spark: SparkSession, tables_dir: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """``labelled``, or its named columns, written once to the shared checkpoint folder, for jobs that pass over them
     several times: later passes read the narrow labelled rows instead of parsing the extract again."""
-    return stored_rows(spark, labelled(spark, tables_dir))
+    return stored_rows(spark, labelled(spark, tables_dir).select(*columns))
 
 
 def current_labelled(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
@@ -70,11 +76,11 @@ def card(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> sc
 
 
 def scored_with_card(spark: SparkSession, tables_dir: str, card_id: int | None = None,
-                     with_label: bool = True, once: bool = False) -> tuple[DataFrame, sc.Scorecard]:
-    """Isolates scored with a saved card; ``once`` checkpoints the labelled rows first."""
+                     with_label: bool = True, once: bool = False, more: Sequence[str] = ()) -> tuple[DataFrame, sc.Scorecard]:
+    """Isolates scored with a saved card; ``once`` first stores the labelled rows, MODEL_COLUMNS and ``more`` of them."""
     c = card(spark, tables_dir, card_id)
     if with_label:
-        base = labelled_once(spark, tables_dir) if once else labelled(spark, tables_dir)
+        base = labelled_once(spark, tables_dir, [*MODEL_COLUMNS, *more]) if once else labelled(spark, tables_dir)
     else:
         base = fx.parse_date_year(isolates(spark, tables_dir))
     return sc.score_with_card(base, c), c
@@ -420,9 +426,9 @@ def roc_curve(spark: SparkSession, tables_dir: str, card_id: int | None = None)
     return validation.roc_curve(scored, "risk_score")
 
 
-def pattern_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All isolates counted by indicator pattern and outcome: what any card knows of them."""
-    return reliable_checkpoint(spark, sc.indicator_cells(fx.indicator_features(labelled(spark, tables_dir))))
+def pattern_cells(spark: SparkSession, tables_dir: str, lab: DataFrame | None = None) -> DataFrame:
+    """All isolates counted by indicator pattern and outcome: what any card knows of them. ``lab`` are the isolates if already labelled."""
+    return reliable_checkpoint(spark, sc.indicator_cells(fx.indicator_features(lab or labelled(spark, tables_dir))))
 
 
 def card_tier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -440,7 +446,7 @@ def recalibrated_risk(spark: SparkSession, tables_dir: str, card_id: int | None
 
 
 def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lab = labelled(spark, tables_dir).select("isolate_id", "MDR")
+    lab = labelled_once(spark, tables_dir, ["isolate_id", "MDR"])
     return validation.stratified_folds(lab, "MDR", preset.FOLDS, preset.FOLD_SEED)
 
 
@@ -473,7 +479,7 @@ def card_calibration_by_tier(spark: SparkSession, tables_dir: str, card_id: int
 
 
 def _forest(spark: SparkSession, tables_dir: str):
-    lab = labelled_once(spark, tables_dir)
+    lab = labelled_once(spark, tables_dir, MODEL_COLUMNS)
     scored = lab.withColumn("risk_score", F.lit(0))
     spec = fx.matrix_spec(scored)
     cells = wf.fold_input_cells(scored, spec, preset.FOLDS, preset.FOLD_SEED, shuffle_partitions(spark))
@@ -519,7 +525,7 @@ def decision_curve(spark: SparkSession, tables_dir: str, card_id: int | None = N
 def auc_difference_test(spark: SparkSession, tables_dir: str, card_id: int | None = None) -> DataFrame:
     """Whether the forest or another card separates resistant isolates better than a card by more than chance."""
     scored, c = scored_with_card(spark, tables_dir, card_id, once=True)
-    cards = card_comparison.card_rivals(pattern_cells(spark, tables_dir), tables.read_scorecards(spark, tables_dir), c.card_id)
+    cards = card_comparison.card_rivals(pattern_cells(spark, tables_dir, scored), tables.read_scorecards(spark, tables_dir), c.card_id)
     forest = card_comparison.model_rival(wf.forest_beside_score(scored), "forest", shuffle_partitions(spark))
     return card_comparison.auc_difference(cards.unionByName(forest))
 
@@ -527,7 +533,7 @@ def auc_difference_test(spark: SparkSession, tables_dir: str, card_id: int | Non
 def bootstrap_intervals(spark: SparkSession, tables_dir: str, card_id: int | None = None, draws: int = preset.BOOTSTRAP_DRAWS,
                         seed: int = preset.BOOTSTRAP_SEED) -> DataFrame:
     """95% intervals of a card's tier rates and Brier score that allow for patients sampled many times."""
-    scored, c = scored_with_card(spark, tables_dir, card_id, once=True)
+    scored, c = scored_with_card(spark, tables_dir, card_id, once=True, more=["patient"])
     return wf.bootstrap_intervals(scored, c, draws, seed)
 
 
@@ -543,7 +549,7 @@ def validation_summary(spark: SparkSession, tables_dir: str, card_id: int | None
 
 def save_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit, validate, save the bundle with its true offset, and return it as read back."""
-    lab = labelled_once(spark, tables_dir)
+    lab = labelled_once(spark, tables_dir, MODEL_COLUMNS)
     fit = sc.fit_scorecard(fx.indicator_features(lab))
     result = wf.validate(sc.score_with_card(lab, fit.card))
     bundle = sc.with_validation(fit.card, result.auc_score, result.auc_forest)

@@ -31,3 +31,13 @@ def test_the_fit_leaves_cells_cached_for_their_owner(spark, small_dir):
     sc.logistic_coefficients(cells)
     assert cells.storageLevel.useMemory
     cells.unpersist()
+
+
+def test_the_auc_comparison_labels_the_extract_once(spark, small_dir, monkeypatch):
+    passes, label = [], jobs.labelled
+    monkeypatch.setattr(jobs, "labelled", lambda *given: passes.append(1) or label(*given))
+    monkeypatch.setattr(jobs.wf, "forest_beside_score", lambda scored: scored.groupBy("risk_score", "MDR").agg(
+        F.count("*").alias("n")).withColumn("prob", F.col("risk_score") / 100.0))
+    rows = {r["rival"]: r for r in jobs.auc_difference_test(spark, small_dir).collect()}
+    assert len(passes) == 1 and len(rows) > 1
+    assert abs(rows["forest"]["diff"]) < 1e-12 and len({round(r["auc_card"], 12) for r in rows.values()}) == 1
