@@ -1,11 +1,11 @@
 """Cross-validation of the points score against a random forest.
 
-Folds: copies of an isolate (equal isolate_id) are first collapsed with their
-count, so a heavily repeated record cannot overload one task. Distinct isolates
-are ordered by a seeded hash inside hash buckets; bucket totals (one row per
-bucket) give each isolate its global offset within its class, and copy j of an
-isolate with offset o goes to fold (o + j) mod k. Fold sizes within a class then
-differ by at most one, independent of partitioning and file order.
+Folds: isolates are ordered by a seeded hash inside hash buckets; bucket totals
+(one row per bucket) give each isolate its global offset within its class, and
+copy j of an isolate with offset o goes to fold (o + j) mod k. Fold sizes within
+a class then differ by at most one, independent of partitioning and file order.
+Only if a bucket is crowded, copies of an isolate (equal isolate_id) are first
+collapsed with their count, so a heavily repeated record cannot overload one task.
 
 Both models train on aggregated cells (fold, inputs, label) -> count: the score
 model on at most k x |scores| x 2 rows, the forest on the distinct input
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,9 +24,13 @@ from pyspark.sql import functions as F
 from pointscore import preset
 from pointscore.operators.ranking import ordered_running_totals
 from pointscore.operators.scorecard import fit_weighted_logistic
-from pointscore.session import shuffle_partitions, task_memory_budget_mb
+from pointscore.session import reliable_checkpoint, shuffle_partitions, task_memory_budget_mb
 
 COPY_CHUNK = 100_000
+#: Each bucket of isolates is ordered in so many parts: tasks then get like shares of them.
+BUCKET_PARTS = 16
+#: A part of more rows than this and than a bucket's share holds an isolate with very many copies.
+CROWDED_ROWS = 100_000
 #: The cells of all folds for which a forest's fit gets one more task. Each task sends the statistics of
 #: nearly all nodes, so few tasks are best; the fits of all folds run at once and share the cores.
 CELLS_PER_TASK = 500_000
@@ -36,19 +41,27 @@ CELLS_PER_TASK = 500_000
 
 def fold_groups(df: DataFrame, label: str = "MDR", payload: Sequence[str] = (), seed: int = preset.FOLD_SEED,
                 buckets: int | None = None, id_col: str = "isolate_id") -> DataFrame:
-    """One row per distinct isolate: label, payload, copy count ``c`` and class offset ``o``."""
+    """Isolates with label, payload, copy count ``c`` and class offset ``o``.
+
+    ``df`` is read twice, first for the bucket totals alone. Copies of an isolate are rows of their
+    own (``c`` is 1) unless they crowd a bucket.
+    """
     buckets = buckets or shuffle_partitions(df.sparkSession)
-    g = df.groupBy(id_col, label, *payload).agg(F.count(F.lit(1)).alias("c"))
     h = F.xxhash64(F.lit(int(seed)), F.col(id_col))
     # Buckets are ranges of the hash, so the order over all of them is the same for any number of buckets.
     top = F.shiftright("_h", 32) + F.lit(1 << 31)
-    g = g.withColumn("_h", h).withColumn("_bk", F.shiftright(top * F.lit(int(buckets)), 32))
-    within = Window.partitionBy(label, "_bk").orderBy("_h", id_col).rowsBetween(Window.unboundedPreceding, 0)
+    g = df.select(id_col, label, *payload).withColumn("_h", h).withColumn("_bk", F.shiftright(top * F.lit(int(buckets) * BUCKET_PARTS), 32))
+    totals = reliable_checkpoint(df.sparkSession, g.groupBy(label, "_bk").agg(F.count(F.lit(1)).alias("_t")))
+    most, rows = totals.agg(F.max("_t"), F.sum("_t")).first()
+    if (most or 0) > max(CROWDED_ROWS, (rows or 0) // buckets):
+        g = g.groupBy(*g.columns).agg(F.count(F.lit(1)).alias("c"))
+    else:
+        g = g.withColumn("c", F.lit(1).cast("bigint"))
+    within = Window.partitionBy(label, "_bk").orderBy("_h", id_col, *payload).rowsBetween(Window.unboundedPreceding, 0)
     g = g.withColumn("_local", F.sum("c").over(within) - F.col("c"))
-    totals = g.groupBy(label, "_bk").agg(F.sum("c").alias("_t"))
     before = Window.partitionBy(label).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(label, "_bk", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
-    # offsets holds 2 x buckets rows, a size fixed by the bucket count.
+    # offsets holds a row per class and part of a bucket, whatever the number of isolates.
     return (
         g.join(F.broadcast(offsets), [label, "_bk"])
         .withColumn("o", F.col("_off") + F.col("_local"))
@@ -57,7 +70,7 @@ def fold_groups(df: DataFrame, label: str = "MDR", payload: Sequence[str] = (),
 
 
 def fold_cells(groups: DataFrame, k: int = preset.FOLDS) -> DataFrame:
-    """Per distinct isolate and fold: ``n`` = how many of its copies land in that fold."""
+    """Per row of ``fold_groups`` and fold: ``n`` = how many of its copies land in that fold."""
     first = F.col("_first")  # the first copies, at most k, each start a fold
     return (
         groups.withColumn("_first", F.explode(F.sequence(F.lit(0), F.least(F.col("c"), F.lit(k)).cast("int") - 1)))
@@ -239,9 +252,9 @@ def fit_forests(cells: DataFrame, feature_cols: Sequence[str], k: int = preset.F
     of that training set (Gini, bootstrap, sqrt features per split), and scores
     the fold's own cells. The k fits run as concurrent Spark jobs. The cells are
     put in a fixed order, so that the random draws don't depend on how they were
-    computed, and like cells, which reach the same nodes, follow each other.
-    ``cells`` is read several times for each fold. Returns the cells with ``prob``. ``max_memory_mb`` bounds the node statistics one task
-    aggregates per pass (default: half the heap per core, see
+    computed, and like cells, which reach the same nodes, follow each other. They
+    are merged and ordered once, with a count for each fold to leave out.
+    Returns the cells with ``prob``. ``max_memory_mb`` bounds the node statistics one task aggregates per pass (default: half the heap per core, see
     ``task_memory_budget_mb``); a larger budget splits more nodes per pass over
     the data without changing the trees.
     """
@@ -253,33 +266,29 @@ def fit_forests(cells: DataFrame, feature_cols: Sequence[str], k: int = preset.F
     max_memory_mb = max_memory_mb or task_memory_budget_mb(cells.sparkSession)
     tasks = forest_tasks(cells.count(), shuffle_partitions(cells.sparkSession))
 
-    def one(f: int):
-        others = cells.where(F.col("fold") != F.lit(f))
-        order = [*feature_cols, label]
-        train = others.repartition(tasks, *order).groupBy(*order).agg(F.sum("n").alias("n")).sortWithinPartitions(*order)
-        train = train.withColumn("_w", F.col("n").cast("double") * forest_class_weights(others, label))
-        data = assembler.transform(train.withColumn(label, F.col(label).cast("double"))).select("_x", label, "_w")
-        data = data.persist()
-        try:
-            rf = RandomForestClassifier(
-                featuresCol="_x", labelCol=label, weightCol="_w", numTrees=trees, impurity="gini",
-                featureSubsetStrategy="sqrt", bootstrap=True, maxDepth=max_depth, maxBins=max_bins,
-                seed=seed + f, minInstancesPerNode=1, cacheNodeIds=True, maxMemoryInMB=max_memory_mb,
-                checkpointInterval=-1,  # a level per step: too few to be worth writing every cell's nodes
-            )
-            return rf.fit(data)
-        finally:
-            data.unpersist()
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel or k)) as pool:
-        models = list(pool.map(one, range(k)))
-    out = None
-    for f, model in enumerate(models):
+    order = [*feature_cols, label]
+    of_fold = [F.sum(F.when(F.col("fold") == F.lit(f), F.col("n")).otherwise(F.lit(0))).alias(f"_n{f}") for f in range(k)]
+    merged = cells.repartition(tasks, *order).groupBy(*order).agg(F.sum("n").alias("_all"), *of_fold).sortWithinPartitions(*order)
+    merged = assembler.transform(merged.withColumn(label, F.col(label).cast("double"))).drop(*feature_cols).persist()
+
+    def one(f: int) -> DataFrame:
+        train = merged.select("_x", label, (F.col("_all") - F.col(f"_n{f}")).alias("n")).where("n > 0")
+        data = train.withColumn("_w", F.col("n").cast("double") * forest_class_weights(train, label))
+        model = RandomForestClassifier(
+            featuresCol="_x", labelCol=label, weightCol="_w", numTrees=trees, impurity="gini",
+            featureSubsetStrategy="sqrt", bootstrap=True, maxDepth=max_depth, maxBins=max_bins,
+            seed=seed + f, minInstancesPerNode=1, cacheNodeIds=True, maxMemoryInMB=max_memory_mb,
+            checkpointInterval=-1,  # a level per step: too few to be worth writing every cell's nodes
+        ).fit(data)
         test = assembler.transform(cells.where(F.col("fold") == F.lit(f)))
         scored = model.transform(test).withColumn("prob", vector_to_array("probability")[1])
-        scored = scored.drop("_x", "rawPrediction", "probability", "prediction")
-        out = scored if out is None else out.unionByName(scored)
-    return out
+        return scored.drop("_x", "rawPrediction", "probability", "prediction")
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallel or k)) as pool:
+            return reduce(DataFrame.unionByName, pool.map(one, range(k)))
+    finally:
+        merged.unpersist()
 
 
 def decision_curve(cells: DataFrame, model: str, label: str = "MDR", prob: str = "prob", weight: str = "n") -> DataFrame:

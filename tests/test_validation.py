@@ -178,3 +178,33 @@ def test_few_tasks_send_node_statistics():
     assert validation.forest_tasks(1_000, 200) == 1
     assert validation.forest_tasks(1_500_000, 200) == 4
     assert validation.forest_tasks(10**9, 8) == 8
+
+
+def test_isolates_are_shuffled_once_for_their_folds(spark):
+    df = spark.range(2000).selectExpr("id isolate_id", "cast(id % 2 as int) MDR", "id % 7 risk_score")
+    plan = validation.fold_groups(df, payload=["risk_score"])._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(MDR" in plan and "hashpartitioning(isolate_id" not in plan
+
+
+def test_crowded_buckets_give_the_same_folds(spark, monkeypatch):
+    # made-up rows: one isolate is copied 3,000 times
+    df = spark.range(900).union(spark.range(3000).selectExpr("17L")).selectExpr("id isolate_id", "cast(id % 3 = 0 as int) MDR")
+    folds = lambda: sorted(map(tuple, validation.stratified_folds(df, buckets=4).collect()))
+    plain = folds()
+    monkeypatch.setattr(validation, "CROWDED_ROWS", 100)
+    assert validation.fold_groups(df, buckets=4).count() == 900
+    assert folds() == plain
+
+
+def test_forest_cells_are_merged_once_for_all_folds(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            read.add(b.num_rows)
+            yield b
+
+    rows = [(f, float(x), int((x + f) % 3 == 0), 1 + x) for f in range(3) for x in range(20)]
+    cells = spark.createDataFrame(rows, "fold int, x double, MDR int, n int")
+    out = validation.fit_forests(cells.mapInArrow(counted, cells.schema), ["x"], k=3, trees=2, max_depth=3)
+    assert out.count() == len(rows) and read.value <= len(rows) * (2 + 3)
