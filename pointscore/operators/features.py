@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pointscore import preset
 from pointscore.functions.bands import list_group, right_closed_band
 from pointscore.functions.numeric import flag
-from pointscore.session import broadcast_if_small, collect_bounded
+from pointscore.session import broadcast_if_small, collect_bounded, reliable_checkpoint
 
 MAX_CATALOG_ROWS = 100_000
 MAX_LEVELS = 10_000
@@ -229,9 +229,13 @@ def zscore(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ("isolate_i
     )
 
 
-def top_levels(df: DataFrame, col: str = "mo", k: int = preset.TOP_SPECIES) -> DataFrame:
-    """The k most frequent non-NULL values; ties to the smaller value, also at the cut."""
-    counts = df.where(_c(col).isNotNull()).groupBy(_c(col).alias(col)).agg(F.count(F.lit(1)).alias("n"))
+def top_levels(df: DataFrame, col: str = "mo", k: int = preset.TOP_SPECIES, weight: str | None = None) -> DataFrame:
+    """The k most frequent non-NULL values; ties to the smaller value, also at the cut.
+
+    A row counts once, or as often as its ``weight`` says.
+    """
+    rows = F.sum(_c(weight)) if weight else F.count(F.lit(1))
+    counts = df.where(_c(col).isNotNull()).groupBy(_c(col).alias(col)).agg(rows.alias("n"))
     top = counts.orderBy(F.desc("n"), F.asc(col)).limit(k)
     return top.select(
         F.row_number().over(Window.orderBy(F.desc("n"), F.asc(col))).cast("int").alias("rank"),
@@ -240,8 +244,8 @@ def top_levels(df: DataFrame, col: str = "mo", k: int = preset.TOP_SPECIES) -> D
     )
 
 
-def top_level_values(df: DataFrame, col: str = "mo", k: int = preset.TOP_SPECIES) -> list[str]:
-    rows = collect_bounded(top_levels(df, col, k).orderBy("rank"), k, f"top levels of {col}")
+def top_level_values(df: DataFrame, col: str = "mo", k: int = preset.TOP_SPECIES, weight: str | None = None) -> list[str]:
+    rows = collect_bounded(top_levels(df, col, k, weight).orderBy("rank"), k, f"top levels of {col}")
     return [r[col] for r in rows]
 
 
@@ -276,13 +280,14 @@ def matrix_spec(df: DataFrame, k: int = preset.TOP_SPECIES, other: str = preset.
 
     ``df`` needs ``mo``, ``ward``, ``age`` and ``year``.
     """
-    kept = top_level_values(df, "mo", k)
-    probe = df.agg(
+    levels = reliable_checkpoint(df.sparkSession, df.groupBy("mo", "ward").agg(F.count(F.lit(1)).alias("isolates")))
+    kept = top_level_values(levels, "mo", k, "isolates")
+    probe = levels.agg(
         F.count_distinct("mo").alias("codes"),
         F.count_if(F.col("mo").isNull()).alias("nulls"),
     ).collect()[0]
     species = sorted(set(kept) | ({other} if probe["codes"] > len(kept) or probe["nulls"] > 0 else set()))
-    wards = observed_levels(df, "ward")
+    wards = observed_levels(levels, "ward")
     params = zscore_params(df, ["age", "year"])
     return MatrixSpec(species, wards, params["age"], params["year"])
 

@@ -208,3 +208,11 @@ def test_forest_cells_are_merged_once_for_all_folds(spark):
     cells = spark.createDataFrame(rows, "fold int, x double, MDR int, n int")
     out = validation.fit_forests(cells.mapInArrow(counted, cells.schema), ["x"], k=3, trees=2, max_depth=3)
     assert out.count() == len(rows) and read.value <= len(rows) * (2 + 3)
+
+
+def test_weighted_levels_equal_those_of_rows(spark):
+    from pointscore.operators import features as fx
+
+    rows = spark.createDataFrame([(m,) for m in "aaabbbccd"] + [(None,)], "mo string")
+    counted = rows.groupBy("mo").agg(F.count("*").alias("n_rows"))
+    assert fx.top_levels(counted, "mo", 3, "n_rows").collect() == fx.top_levels(rows, "mo", 3).collect()
