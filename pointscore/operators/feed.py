upsert_scored_isolates: let the JVM compile the code for wide rows

Symptom: merging 2.6 million isolates with 40 test results each took 1,526 CPU seconds per GB of input.
Evidence: the projection that packs the results was one generated method of 21 kB of bytecode. HotSpot doesn't compile methods over 8 kB, so it ran interpreted. Unpacking looked for each of 40 letters from the start of the text.
Fix: while the merge is written, Spark's limit for generated methods is the one of HotSpot. Results are packed in one projection instead of two, and their letters are split once for a row.
Effect: at 1 GB of input CPU 1606 -> 1035 s, shuffle 2.04 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 72 -> 36 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 8257 -> 4532 s, shuffle 12.24 -> 12.24 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 5.69 GB, longest task 119 -> 52 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1598 -> 966 s, shuffle 2.04 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 75 -> 35 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -58,14 +58,16 @@ def pack_results(df: DataFrame, results: Sequence[str]) -> DataFrame:
         letters.append(F.when(cell.isNull(), "-").when(valid, cell).otherwise("?"))
         others.append(F.when(~valid, F.struct(F.lit(place).alias("place"), cell.alias("text"))))
     rest = [F.col(f"`{c}`") for c in df.columns if c not in set(results)]
-    packed = df.select(*rest, F.concat(*letters).alias("letters"), *[F.col(f"`{c}`") for c in results])
-    return packed.select(*rest, "letters", F.when(F.contains("letters", F.lit("?")), F.array_compact(F.array(*others))).alias("others"))
+    text = F.concat(*letters)
+    return df.select(*rest, text.alias("letters"), F.when(F.contains(text, F.lit("?")), F.array_compact(F.array(*others))).alias("others"))
 
 
 def unpack_results(df: DataFrame, results: Sequence[str]) -> DataFrame:
     """The columns that ``pack_results`` packed, every text as it was."""
+    letters = F.split("letters", F.lit(""))  # once for a row; a substring would be looked for from its start for each column
+
     def cell(place: int):
-        letter = F.substring("letters", place + 1, 1)
+        letter = letters[place]
         other = F.filter("others", lambda o: o["place"] == place)[0]["text"]
         return F.when(letter == "?", other).when(letter != "-", letter)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pointscore import preset
 from pointscore.operators.feed import batch_state, message_state, pack_results, reduce_state, unpack_results
-from pointscore.session import shuffle_partitions
+from pointscore.session import shuffle_partitions, wide_rows
 
 
 def _log_path(target: str) -> str:
@@ -101,7 +101,8 @@ def merge_into_target(spark: SparkSession, target: str, feed: DataFrame,
     # put in order of the buckets while test results are still packed, so that no wide rows are sorted
     merged = reduce_state(pack_results(parts, results) if results else parts).withColumn("bucket", bucket).sortWithinPartitions("bucket")
     merged = (unpack_results(merged, results) if results else merged).select(*[f"`{c}`" for c in parts.columns], "bucket")
-    merged.write.partitionBy("bucket").parquet(f"{state}/buckets")
+    with wide_rows(spark):
+        merged.write.partitionBy("bucket").parquet(f"{state}/buckets")
     lines = [f.removeprefix(f"{target.rstrip('/')}/") if f else "" for f in folders] or [f"{name}/columns", *[""] * buckets]
     for written in _written_buckets(spark, f"{state}/buckets"):
         lines[written + 1] = f"{name}/buckets/bucket={written}"

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +68,22 @@ def stored_rows(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def wide_rows(spark: SparkSession) -> Iterator[None]:
+    """For writing rows of many columns: keeps the code that Spark generates for them in methods that the JVM compiles.
+
+    HotSpot only interprets methods over 8000 bytes of bytecode, which one method for a whole stage soon has with
+    some expressions for each of 50 columns. Beyond the limit set here Spark generates smaller methods instead.
+    """
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, str(min(int(before), 8000)))
+    try:
+        yield
+    finally:
+        spark.conf.set(limit, before)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 

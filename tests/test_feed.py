@@ -48,6 +48,22 @@ def test_packed_results_come_back_as_they_were(spark):
     assert sorted(map(tuple, feedops.unpack_results(packed, ["PEN", "A.B"]).collect())) == rows
 
 
+def test_results_are_packed_in_one_projection(spark, scratch):
+    spark.createDataFrame([(1, "R", None)], "isolate_id long, PEN string, OXA string").write.parquet(f"{scratch}/rows")
+    packed = feedops.pack_results(spark.read.parquet(f"{scratch}/rows"), ["PEN", "OXA"])
+    assert packed._jdf.queryExecution().optimizedPlan().toString().count("Project") == 1
+
+
+def test_merge_keeps_odd_results_and_drops_copies(spark, scratch):
+    # made-up records: copies, a message without an op, texts that are no results
+    batch = [(1, dt.date(2010, 1, 1), "A", "R", None), (1, dt.date(2010, 1, 1), "A", "R", None), (2, None, None, " \u00e9", "?"), (3, None, "B", "S", "I")]
+    feed = [(1, 3, "upsert", T0, None, "C", None, "-"), (1, 3, "upsert", T0, None, "C", None, "-"), (2, 2, None, T0, None, "D", "R", "R")]
+    merge_into_target(spark, scratch, spark.createDataFrame(feed, f"{MSG}, PEN string, OXA string"),
+                      spark.createDataFrame(batch, "isolate_id long, date date, mo string, PEN string, OXA string"))
+    rows = read_target(spark, scratch).select("isolate_id", "source", "mo", "PEN", "OXA").collect()
+    assert sorted(map(tuple, rows)) == [(1, "batch", "A", "R", None), (2, "batch", None, " \u00e9", "?"), (3, "feed", "C", None, "-")]
+
+
 def test_merge_is_idempotent_and_order_free(spark, small_dir, scratch):
     feed = jobs.feed(spark, small_dir)
     iso = jobs.isolates(spark, small_dir)

@@ -1,6 +1,8 @@
 """Session helpers: memory settings and the per-task budget."""
 
-from pointscore.session import _size_mb, task_memory_budget_mb
+import pytest
+
+from pointscore.session import _size_mb, task_memory_budget_mb, wide_rows
 
 
 def test_size_mb_units():
@@ -17,3 +19,12 @@ def test_task_memory_budget_is_clamped(spark):
     assert 256 <= budget <= 2048
     assert task_memory_budget_mb(spark, share=1000.0) == 2048
     assert task_memory_budget_mb(spark, share=0.0) == 256
+
+
+def test_wide_rows_get_methods_that_the_jvm_compiles(spark):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(limit)
+    with pytest.raises(ValueError), wide_rows(spark):
+        assert int(spark.conf.get(limit)) <= 8000
+        raise ValueError
+    assert spark.conf.get(limit) == before
