corrected_results: look up result letters by one rule for all drugs

Symptom: ten times the isolates took 11.2 times the CPU seconds, most of them for reading the extract: 41 of 53 s for 2.6 million isolates.
Evidence: each drug had its own rule that used the cell twice. That kept the rule for missing values in a projection of its own, and made generated methods so large that the JVM ran them interpreted.
Fix: one lookup of valid results is applied to all cells of an isolate. Each cell is used once, so that Spark merges both projections. Antibiograms and the coverage report use the same letters.
Effect: at 1 GB of input CPU 877 -> 549 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 54 -> 28 s, peak JVM execution memory of a task 357 -> 357 MB; at 6 GB of input CPU 3974 -> 2083 s, shuffle 6.95 -> 6.95 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 3.05 GB, longest task 84 -> 40 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 869 -> 525 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 56 -> 28 s, peak JVM execution memory of a task 357 -> 357 MB.

@@ -46,7 +46,9 @@ def patient_repeat_profile(labelled: DataFrame) -> DataFrame:
 
 def result_letters(drugs: Sequence[str]) -> Column:
     """The results of an isolate as one text: a letter per drug, '-' where it has no valid result."""
-    return F.concat(*[F.when(F.col(f"`{d}`").isin(*preset.VALID_RESULTS), F.col(f"`{d}`")).otherwise("-") for d in drugs])
+    valid = F.create_map(*[F.lit(text) for result in preset.VALID_RESULTS for text in (result, result)])
+    # one rule for all cells; a rule for each drug makes so much generated code that the JVM doesn't compile it
+    return F.array_join(F.transform(F.array(*[F.col(f"`{d}`") for d in drugs]), lambda cell: F.try_element_at(valid, cell)), "", "-")
 
 
 def first_isolates(isolates: DataFrame, drugs: Sequence[str], *more: str) -> DataFrame:

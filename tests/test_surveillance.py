@@ -162,3 +162,16 @@ def test_corrections_send_letters_to_the_join(spark, small_dir):
     plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
     extract = plan[next(i for i, line in enumerate(plan) if "Join LeftSemi" in line) + 1]
     assert "AS letters" in extract
+
+
+def test_result_letters_look_at_each_cell_once(spark, small_dir):
+    isolates = jobs.isolates(spark, small_dir)
+    plan = isolates.select(surveillance.result_letters(fx.result_columns(isolates)))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Project") == 1
+
+
+def test_only_valid_results_have_a_letter(spark):
+    texts = ["R", "S", "I", None, "", "r", " R", "-", "RS", "é"]  # made up for the test
+    df = spark.createDataFrame([(text, "R") for text in texts], "`A.B` string, PEN string")
+    assert [r[0] for r in df.select(surveillance.result_letters(["A.B", "PEN"])).collect()] == ["RR", "SR", "IR", *["-R"] * 7]
+    assert spark.range(1).select(surveillance.result_letters([])).collect()[0][0] == ""
